@@ -74,7 +74,7 @@ def sale_date(c: Column | str) -> Column:
     """Year-month-day from the first ten characters; null when they are not a real date."""
     head = F.substring(_col(c), 1, 10)
     ok = head.rlike(_DATE_TEXT) & (F.substring(head, 1, 4) != F.lit("0000"))
-    return F.when(ok, F.try_to_date(head, F.lit("yyyy-M-d")))
+    return F.when(ok, F.try_to_date(head, "yyyy-M-d"))
 
 
 def _plain_number(text: Column) -> Column:
