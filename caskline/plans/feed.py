@@ -9,7 +9,7 @@ from caskline.operators import feed as FD
 from caskline.operators.collapse import collapse_duplicate_keys as _collapse
 from caskline.operators.normalize import date_window_filter as _window
 from caskline.operators.normalize import normalize_records as _normalize
-from caskline.plans import params
+from caskline.plans import params, sales_sql
 from caskline.plans.tables import read
 
 
@@ -160,3 +160,16 @@ def sales_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.load_reconciliation(_raw(spark, tables_dir), read(spark, tables_dir, "sales_history"))
+
+
+NORMALIZE_RECORDS_SQL = f"""
+SELECT {sales_sql.typed()}, TIMESTAMP '{params.RUN_TS.isoformat(sep=' ')}' AS _loaded_at FROM sale_records
+"""
+
+GEOJSON_TO_WKT_SQL = f"""
+SELECT DISTINCT store_location AS raw_text, {sales_sql.wkt('store_location')} AS wkt FROM sale_records
+"""
+
+DATE_WINDOW_FILTER_SQL = f"SELECT * FROM {sales_sql.window_rows(params.WINDOW_SINCE, params.WINDOW_UNTIL)}"
+
+COLLAPSE_DUPLICATE_KEYS_SQL = sales_sql.collapsed("sale_records", params.RUN_TS)

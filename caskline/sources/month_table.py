@@ -113,7 +113,8 @@ class MonthTable:
         if tagged:
             out = out.drop("_action")
         (out.sortWithinPartitions(part, "commit", date)
-         .write.mode("append").partitionBy(part, "commit").parquet(f"{self.root}/data"))
+         .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy(part, "commit").parquet(f"{self.root}/data"))
         got = dict(obs.get)
         got["months"] = [None if m == _NULL_PARTITION else m for m in got["months"]]
         return got

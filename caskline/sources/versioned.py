@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caskline.sources.workspace import path_exists
+
 _MARK = "_row"   # 'data' rows carry content; one 'marker' row makes empty versions visible
 
 
@@ -28,13 +30,9 @@ class VersionedTable:
         return T.StructType(fields)
 
     def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except Exception as exc:   # no version written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
-                    or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        if not path_exists(self.spark, self.path):
+            return None
+        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
 
     def latest_version(self) -> int | None:
         df = self._all()
