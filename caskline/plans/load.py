@@ -139,6 +139,29 @@ def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmar
     return summary
 
 
+def load_records(spark: SparkSession, records: DataFrame, table: MonthTable, bookmarks: BookmarkStore,
+                 pipeline: str, until: dt.date, order: Column, run_ts: dt.datetime | None = None,
+                 stop_at: str | None = None) -> dict:
+    """Load already-selected raw records (any dates) in the given arrival ``order``.
+
+    Used for records that came from landed API pages: the pages were chosen by
+    the day they asked for, and records dated elsewhere still load. The
+    bookmark moves to ``until`` after the table write.
+    """
+    t0 = time.monotonic()
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    workspace = new_workspace(spark, "load-records")
+    raw = stage(spark, records.select(*table.table.raw_fields, order.alias("_order")), f"{workspace}/raw")
+    health = checks.batch_health(raw, table=table.table)
+    checks.gate(health, table.table)
+    result = merge_batch(spark, raw, table, run_ts, workspace, order=F.col("_order"), stop_at=stop_at,
+                         batch_rows=health["total"])
+    _stop(stop_at, BEFORE_BOOKMARK)
+    bookmarks.set(pipeline, until, health["total"], run_ts)
+    return {"status": "success", "records_loaded": health["total"],
+            "elapsed_seconds": time.monotonic() - t0, **result}
+
+
 def summary_frame(spark: SparkSession, summary: dict) -> DataFrame:
     """The run summary as a one-row DataFrame."""
     return spark.createDataFrame(
