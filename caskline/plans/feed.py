@@ -173,3 +173,95 @@ SELECT DISTINCT store_location AS raw_text, {sales_sql.wkt('store_location')} AS
 DATE_WINDOW_FILTER_SQL = f"SELECT * FROM {sales_sql.window_rows(params.WINDOW_SINCE, params.WINDOW_UNTIL)}"
 
 COLLAPSE_DUPLICATE_KEYS_SQL = sales_sql.collapsed("sale_records", params.RUN_TS)
+
+ENFORCE_CONTRACT_SQL = sales_sql.contract_report()
+
+BAD_NUMBER_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, concat_ws(',',
+    CASE WHEN NOT ({sales_sql.integer('pack')} IS NOT NULL OR pack IS NULL OR pack = '') THEN 'pack' END,
+    CASE WHEN NOT ({sales_sql.integer('bottle_volume_ml')} IS NOT NULL OR bottle_volume_ml IS NULL
+                   OR bottle_volume_ml = '') THEN 'bottle_volume_ml' END,
+    CASE WHEN NOT ({sales_sql.decimal('state_bottle_cost', 12)} IS NOT NULL OR state_bottle_cost IS NULL
+                   OR state_bottle_cost = '') THEN 'state_bottle_cost' END,
+    CASE WHEN NOT ({sales_sql.decimal('state_bottle_retail', 12)} IS NOT NULL OR state_bottle_retail IS NULL
+                   OR state_bottle_retail = '') THEN 'state_bottle_retail' END,
+    CASE WHEN NOT ({sales_sql.integer('sale_bottles')} IS NOT NULL OR sale_bottles IS NULL
+                   OR sale_bottles = '') THEN 'sale_bottles' END,
+    CASE WHEN NOT ({sales_sql.decimal('sale_dollars', 12)} IS NOT NULL OR sale_dollars IS NULL
+                   OR sale_dollars = '') THEN 'sale_dollars' END,
+    CASE WHEN NOT ({sales_sql.decimal('sale_liters', 12)} IS NOT NULL OR sale_liters IS NULL
+                   OR sale_liters = '') THEN 'sale_liters' END,
+    CASE WHEN NOT ({sales_sql.decimal('sale_gallons', 12)} IS NOT NULL OR sale_gallons IS NULL
+                   OR sale_gallons = '') THEN 'sale_gallons' END) AS reason
+  FROM sale_records) WHERE reason <> ''
+"""
+
+NULL_RATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {f} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {f} = '') AS empties, "
+    f"count(*) FILTER (WHERE {f} IS NULL) / count(*) AS null_rate, "
+    f"count(*) FILTER (WHERE {f} = '') / count(*) AS empty_rate FROM sale_records"
+    for f in [c.source for c in __import__("caskline.spec", fromlist=["SALES"]).SALES.columns])
+
+BAD_DATE_REPORT_SQL = f"""
+SELECT strftime(timezone('UTC', landed_at), '%Y-%m') AS landed_month, count(*) AS rows,
+       count(*) FILTER (WHERE {sales_sql.sale_date('date')} IS NULL) AS bad_dates,
+       count(*) FILTER (WHERE {sales_sql.sale_date('date')} IS NULL) / count(*) AS bad_share
+FROM sale_records GROUP BY 1
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH r AS (SELECT {sales_sql.sale_date('date')} AS d,
+                  CAST(timezone('UTC', landed_at) AS DATE) - {sales_sql.sale_date('date')} AS lag
+           FROM sale_records)
+SELECT strftime(d, '%Y-%m') AS sale_month, count(*) AS rows, count(*) FILTER (WHERE lag <= 2) AS on_time,
+       count(*) FILTER (WHERE lag BETWEEN 3 AND 40) AS late, count(*) FILTER (WHERE lag > 40) AS very_late,
+       CAST(max(lag) AS INTEGER) AS max_lag
+FROM r WHERE d IS NOT NULL GROUP BY 1
+"""
+
+DAILY_VOLUME_ANOMALY_SQL = f"""
+WITH c AS (SELECT {sales_sql.sale_date('date')} AS sale_date, count(*) AS records FROM sale_records
+           WHERE {sales_sql.sale_date('date')} IS NOT NULL GROUP BY 1),
+a AS (SELECT c.sale_date, c.records,
+             (SELECT avg(p.records) FROM c p WHERE p.sale_date BETWEEN c.sale_date - 30 AND c.sale_date - 1) AS avg_prior
+      FROM c)
+SELECT sale_date, records, avg_prior, records / avg_prior AS ratio FROM a
+WHERE avg_prior IS NOT NULL AND records > 3 * avg_prior
+"""
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT DISTINCT invoice_line_no AS k, {sales_sql.sale_date('date')} AS sale_date FROM sale_records
+           WHERE invoice_line_no IS NOT NULL AND invoice_line_no <> '' AND {sales_sql.sale_date('date')} IS NOT NULL),
+fp AS (SELECT sale_date, count(*) AS feed_keys,
+              count(*) FILTER (WHERE k NOT IN (SELECT invoice_item_number FROM sales_history)) AS missing_in_table
+       FROM f GROUP BY 1),
+tp AS (SELECT sale_date, count(DISTINCT invoice_item_number) AS table_keys FROM sales_history
+       WHERE sale_date IS NOT NULL GROUP BY 1)
+SELECT coalesce(fp.sale_date, tp.sale_date) AS sale_date, coalesce(feed_keys, 0) AS feed_keys,
+       coalesce(table_keys, 0) AS table_keys, coalesce(missing_in_table, 0) AS missing_in_table
+FROM fp FULL OUTER JOIN tp ON fp.sale_date = tp.sale_date
+"""
+
+SALES_AS_OF_SQL = f"""
+WITH src AS (SELECT * FROM sale_records WHERE landed_at <= TIMESTAMPTZ '{params.AS_OF.isoformat()}'),
+c AS ({sales_sql.collapsed('src', params.RUN_TS)}),
+l AS (SELECT invoice_line_no AS invoice_item_number, max(landed_at) AS landed_at FROM src
+      WHERE invoice_line_no IS NOT NULL AND invoice_line_no <> '' GROUP BY 1)
+SELECT c.* EXCLUDE (_loaded_at), l.landed_at FROM c JOIN l USING (invoice_item_number)
+"""
+
+ORDERED_PAGE_SQL = f"""
+WITH w AS (SELECT *, {sales_sql.sale_date('date')} AS d FROM sale_records
+           WHERE {sales_sql.sale_date('date')} BETWEEN DATE '{params.WINDOW_SINCE}' AND DATE '{params.WINDOW_UNTIL}'),
+o AS (SELECT row_number() OVER (ORDER BY d, invoice_line_no NULLS FIRST, landed_at NULLS FIRST,
+        date NULLS FIRST, store NULLS FIRST, name NULLS FIRST, address NULLS FIRST, city NULLS FIRST,
+        zipcode NULLS FIRST, store_location NULLS FIRST, county_number NULLS FIRST, county NULLS FIRST,
+        category NULLS FIRST, category_name NULLS FIRST, vendor_no NULLS FIRST, vendor_name NULLS FIRST,
+        itemno NULLS FIRST, im_desc NULLS FIRST, pack NULLS FIRST, bottle_volume_ml NULLS FIRST,
+        state_bottle_cost NULLS FIRST, state_bottle_retail NULLS FIRST, sale_bottles NULLS FIRST,
+        sale_dollars NULLS FIRST, sale_liters NULLS FIRST, sale_gallons NULLS FIRST) - 1 AS position, * EXCLUDE (d)
+      FROM w)
+SELECT * FROM o WHERE position >= {params.PAGE_OFFSET} AND position < {params.PAGE_OFFSET + params.PAGE_LIMIT}
+"""

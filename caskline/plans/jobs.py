@@ -180,3 +180,6 @@ SELECT sale_date,
        count(*) AS transaction_count
 FROM ({INCREMENTAL_LOAD_SQL}) GROUP BY sale_date ORDER BY sale_date DESC NULLS LAST
 """
+
+FULL_HISTORY_LOAD_SQL = sales_sql.collapsed(f"(SELECT * FROM sale_records WHERE NOT {sales_sql.flagged()})",
+                                            params.RUN_TS)

@@ -96,7 +96,8 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: MonthTable, ru
     new_live.update({m: commit for m in got["months"]})
     table.publish(new_live)
     return {"inserted": got.get("inserted", 0), "updated": got.get("updated", 0),
-            "months_rewritten": len(affected), "commit": commit}
+            "months_rewritten": len(affected), "affected_months": sorted(affected, key=lambda m: m or ""),
+            "commit": commit}
 
 
 def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmarks: BookmarkStore,

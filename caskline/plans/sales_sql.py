@@ -118,3 +118,41 @@ def upserted(batch_sql: str, run_ts: dt.datetime, table: S.TableSpec = S.SALES)
 SELECT {', '.join(cols)}
 FROM sales_history t FULL OUTER JOIN ({batch_sql}) b ON t.{key} = b.{key}
 """
+
+
+def breaches(table: S.TableSpec = S.SALES) -> list[tuple[str, str, str]]:
+    """(raw field, rule, SQL condition) for every contract rule."""
+    out = []
+    for c in table.columns:
+        x = c.source
+        present = f"({x} IS NOT NULL AND {x} <> '')"
+        t = f"trim({x}, ' ')"
+        if c.on_match == S.KEY:
+            out.append((x, "missing", f"({x} IS NULL OR {x} = '')"))
+        if c.max_length is not None:
+            text = wkt(x) if c.conversion == S.GEOJSON else x
+            out.append((x, "too_long", f"coalesce(length({text}) > {c.max_length}, false)"))
+        if c.conversion == S.INTEGER:
+            is_int = f"regexp_full_match({t}, '[+-]?[0-9]+')"
+            wide = f"TRY_CAST({t} AS DECIMAL(38,0))"
+            out.append((x, "not_integer", f"({present} AND NOT {is_int})"))
+            out.append((x, "out_of_range",
+                        f"({present} AND {is_int} AND ({wide} IS NULL OR abs({wide}) >= {10 ** c.precision}))"))
+        if c.conversion == S.DECIMAL:
+            numeric = f"regexp_full_match({t}, '{_DEC}')"
+            out.append((x, "not_decimal", f"({present} AND NOT {numeric})"))
+            out.append((x, "out_of_range", f"({present} AND {numeric} AND {decimal(x, c.precision)} IS NULL)"))
+    return out
+
+
+def flagged(table: S.TableSpec = S.SALES) -> str:
+    """SQL condition: the row breaks some rule."""
+    return "(" + " OR ".join(cond for _, _, cond in breaches(table)) + ")"
+
+
+def contract_report(source: str = "sale_records", table: S.TableSpec = S.SALES) -> str:
+    key = table.key.source
+    parts = [f"SELECT '{f}' AS column_name, '{rule}' AS rule, count(*) AS violations, "
+             f"count(DISTINCT {key}) AS keys FROM {source} WHERE {cond} HAVING count(*) > 0"
+             for f, rule, cond in breaches(table)]
+    return "\nUNION ALL\n".join(parts)
