@@ -8,6 +8,7 @@ from caskline import spec as S
 from caskline.operators import analytics as A
 from caskline.operators import sketches as K
 from caskline.plans.tables import read
+from caskline.sources.workspace import shared_root
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
@@ -205,3 +206,24 @@ SELECT category, count(sale_dollars) AS lines, median(CAST(sale_dollars AS DOUBL
        CAST(quantile_disc(sale_dollars, 0.9) AS DECIMAL(12,2)) AS p90_dollars
 FROM sales_history WHERE sale_dollars IS NOT NULL GROUP BY category
 """
+
+
+def store_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from caskline.operators.graph import store_identity_groups as groups
+    shared_root(spark)
+    return groups(_sales(spark, tables_dir))
+
+
+def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from caskline.operators.learning import category_from_description as infer
+    return infer(_sales(spark, tables_dir))
+
+
+def store_clusters_by_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from caskline.operators.learning import category_mix_clusters
+    return category_mix_clusters(_sales(spark, tables_dir))
+
+
+def store_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from caskline.operators.learning import store_demand_forecast as forecast
+    return forecast(_sales(spark, tables_dir))
