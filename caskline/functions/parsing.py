@@ -77,12 +77,35 @@ def sale_date(c: Column | str) -> Column:
     return F.when(ok, F.try_to_date(head, "yyyy-M-d"))
 
 
-def _plain_number(text: Column) -> Column:
-    """Shortest exact decimal text of a JSON number: no exponent, no trailing zeros."""
+def plain_number(text: Column) -> Column:
+    """Shortest exact decimal text of a JSON number: no exponent, no trailing zeros; null if not a number."""
     d = text.try_cast(_WIDE_DECIMAL)
-    s = d.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
-    return F.when(d.isNotNull(), F.when(trimmed == F.lit("-0"), F.lit("0")).otherwise(trimmed))
+    trimmed = F.rtrim(F.rtrim(d.cast("string"), F.lit("0")), F.lit("."))
+    return F.when(trimmed == F.lit("-0"), F.lit("0")).otherwise(trimmed)
+
+
+def geojson_coordinates(c: Column | str) -> Column:
+    """The ``coordinates`` member of a JSON object, each element as its JSON text."""
+    return F.from_json(_col(c), "coordinates array<string>").getField("coordinates")
+
+
+def point_parts(xy: Column) -> tuple[Column, Column, Column]:
+    """(x text, y text, has exactly two numbers) of parsed coordinates."""
+    x = plain_number(F.get(xy, 0))
+    y = plain_number(F.get(xy, 1))
+    return x, y, (F.size(xy) == 2) & x.isNotNull() & y.isNotNull()
+
+
+def wkt_from_parts(c: Column | str, x: Column, y: Column, ok: Column) -> Column:
+    """WKT for text ``c`` from its coordinate parts (see ``point_parts``)."""
+    c = _col(c)
+    point = F.when(ok, F.concat(F.lit("POINT ("), x, F.lit(" "), y, F.lit(")")))
+    return F.when(c.startswith("{"), point).otherwise(c)
+
+
+def wkt_from_coordinates(c: Column | str, xy: Column) -> Column:
+    """WKT for text ``c`` whose parsed coordinates are ``xy``."""
+    return wkt_from_parts(c, *point_parts(xy))
 
 
 def geojson_to_wkt(c: Column | str) -> Column:
@@ -90,17 +113,11 @@ def geojson_to_wkt(c: Column | str) -> Column:
 
     An object whose ``coordinates`` holds exactly two numbers gives
     ``POINT (x y)``; any other object gives null; text that is not an object
-    (WKT, empty) passes through unchanged.
+    (WKT, empty) passes through unchanged. The ``type`` member is not read.
+    Over many rows, ``caskline.operators.normalize.to_typed`` computes the
+    parse and the two numbers once each, in separate projections.
     """
-    c = _col(c)
-    xy = F.from_json(c, "coordinates array<string>").getField("coordinates")
-    x = _plain_number(F.get(xy, 0))
-    y = _plain_number(F.get(xy, 1))
-    point = F.when(
-        (F.size(xy) == 2) & x.isNotNull() & y.isNotNull(),
-        F.concat(F.lit("POINT ("), x, F.lit(" "), y, F.lit(")")),
-    )
-    return F.when(c.startswith("{"), point).otherwise(c)
+    return wkt_from_coordinates(c, geojson_coordinates(c))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -37,8 +37,13 @@ def _breaches(col: S.Column) -> list[tuple[str, Column]]:
     if col.on_match == S.KEY:
         rules.append((MISSING, P.is_blank_or_null(raw)))
     if col.max_length is not None:
-        text = P.geojson_to_wkt(raw) if col.conversion == S.GEOJSON else raw
-        rules.append((TOO_LONG, F.coalesce(F.length(text) > col.max_length, F.lit(False))))
+        long = F.length(raw) > col.max_length
+        if col.conversion == S.GEOJSON:
+            # An object converts to "POINT (x y)" with two numbers of at most
+            # 38 digits each, far below any declared limit, or to null; so
+            # only text kept as it is can be too long.
+            long = long & ~raw.startswith("{")
+        rules.append((TOO_LONG, F.coalesce(long, F.lit(False))))
     if col.conversion == S.INTEGER:
         trimmed = F.trim(raw)
         is_int = trimmed.rlike(_INTEGER_TEXT)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from caskline import spec as S
 from caskline.operators.checks import missing_key
-from caskline.operators.normalize import stamp, typed_columns
+from caskline.operators.normalize import stamp, to_typed
 
 
 def arrival_order(table: S.TableSpec = S.SALES) -> Column:
@@ -59,4 +59,4 @@ def collapse_duplicate_keys(raw: DataFrame, run_ts: dt.datetime, order: Column |
                             table: S.TableSpec = S.SALES) -> DataFrame:
     """Typed rows, one per key, stamped with the run time."""
     collapsed = collapse_raw(raw, order, table)
-    return collapsed.select(*typed_columns(table), stamp(run_ts).alias(table.stamp_column))
+    return to_typed(collapsed, [stamp(run_ts).alias(table.stamp_column)], table)

@@ -16,8 +16,16 @@ from caskline import spec as S
 from caskline.functions import parsing as P
 
 
-def typed_column(col: S.Column, raw: Column | None = None) -> Column:
-    """The stored value of one raw field."""
+_COORDS = "_coords"
+_PARTS = ("_x", "_y", "_ok")
+
+
+def typed_column(col: S.Column, raw: Column | None = None, parts: tuple | None = None) -> Column:
+    """The stored value of one raw field.
+
+    For the GeoJSON field, ``parts`` may name already computed coordinate
+    parts (x text, y text, ok), so the JSON text is parsed once per row.
+    """
     raw = F.col(col.source) if raw is None else raw
     if col.conversion == S.INTEGER:
         value = P.integer_value(raw)
@@ -26,19 +34,34 @@ def typed_column(col: S.Column, raw: Column | None = None) -> Column:
     elif col.conversion == S.DATE:
         value = P.sale_date(raw)
     elif col.conversion == S.GEOJSON:
-        value = P.geojson_to_wkt(raw)
+        value = P.wkt_from_parts(raw, *parts) if parts is not None else P.geojson_to_wkt(raw)
     else:
         value = raw
     return value.cast(col.spark_type).alias(col.target)
 
 
-def typed_columns(table: S.TableSpec = S.SALES, prefix: str | None = None) -> list[Column]:
-    """One typed expression per spec column, reading raw fields (optionally inside a struct)."""
-    out = []
-    for c in table.columns:
-        raw = F.col(f"{prefix}.{c.source}") if prefix else F.col(c.source)
-        out.append(typed_column(c, raw))
-    return out
+def typed_columns(table: S.TableSpec = S.SALES, parts: tuple | None = None) -> list[Column]:
+    """One typed expression per spec column, reading the raw fields."""
+    return [typed_column(c, parts=parts) for c in table.columns]
+
+
+def to_typed(raw: DataFrame, extra: list[Column] | None = None, table: S.TableSpec = S.SALES) -> DataFrame:
+    """Raw rows typed into the stored columns, plus ``extra`` columns.
+
+    Three projections: the first parses the GeoJSON field once, the second
+    formats its two numbers once each, the third builds every typed column.
+    The optimizer keeps them apart because merging would repeat the parse.
+    """
+    geo = [c for c in table.columns if c.conversion == S.GEOJSON]
+    if not geo:
+        return raw.select(*typed_columns(table), *(extra or []))
+    parsed = raw.select("*", P.geojson_coordinates(geo[0].source).alias(_COORDS))
+    x, y, ok = P.point_parts(F.col(_COORDS))
+    parts = parsed.select("*", x.alias(_PARTS[0]), y.alias(_PARTS[1]))
+    parts = parts.select("*", ((F.size(_COORDS) == 2) & F.col(_PARTS[0]).isNotNull()
+                               & F.col(_PARTS[1]).isNotNull()).alias(_PARTS[2]))
+    cols = typed_columns(table, parts=tuple(F.col(p) for p in _PARTS))
+    return parts.select(*cols, *(extra or []))
 
 
 def stamp(run_ts: dt.datetime) -> Column:
@@ -48,7 +71,7 @@ def stamp(run_ts: dt.datetime) -> Column:
 
 def normalize_records(raw: DataFrame, run_ts: dt.datetime, table: S.TableSpec = S.SALES) -> DataFrame:
     """Rename and type the raw fields; text is copied unchanged, repeats are kept."""
-    return raw.select(*typed_columns(table), stamp(run_ts).alias(table.stamp_column))
+    return to_typed(raw, [stamp(run_ts).alias(table.stamp_column)], table)
 
 
 def date_window_filter(raw: DataFrame, since: dt.date, until: dt.date,

@@ -16,7 +16,7 @@ from caskline import spec as S
 from caskline.operators import checks as C
 from caskline.operators import reports as R
 from caskline.operators.collapse import collapse_raw
-from caskline.operators.normalize import stamp, typed_columns
+from caskline.operators.normalize import stamp, to_typed
 from caskline.plans import load as L
 from caskline.plans import params, sales_sql
 from caskline.plans.tables import read
@@ -149,7 +149,7 @@ def full_load(spark: SparkSession, feed: DataFrame, table: MonthTable, marks: Bo
     raw = feed.select(*S.SALES.raw_fields, S.SALES.arrival_column)
     clean, flagged = C.quarantine_split(raw)
     flagged.write.mode("errorifexists").parquet(quarantine_path)
-    typed = collapse_raw(clean).select(*typed_columns(), stamp(run_ts).alias(S.SALES.stamp_column))
+    typed = to_typed(collapse_raw(clean), [stamp(run_ts).alias(S.SALES.stamp_column)])
     got = table.create(typed)
     marks.set(pipeline, today - dt.timedelta(days=1), got["rows"], run_ts)
     return got

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from caskline import spec as S
 from caskline.operators import checks
 from caskline.operators.collapse import collapse_raw
-from caskline.operators.normalize import date_window_filter, stamp, typed_columns
+from caskline.operators.normalize import date_window_filter, stamp, to_typed
 from caskline.operators.upsert import matched_key_months, upsert
 from caskline.plans.window import Window, resolve
 from caskline.sources.bookmarks import BookmarkStore
@@ -74,7 +74,7 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: MonthTable, ru
     """
     spec = table.table
     collapsed = collapse_raw(raw_batch, order, spec)
-    typed = collapsed.select(*typed_columns(spec), stamp(run_ts).alias(spec.stamp_column))
+    typed = to_typed(collapsed, [stamp(run_ts).alias(spec.stamp_column)], spec)
     batch = stage(spark, typed, f"{workspace}/batch")
 
     live = table.live()
