@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,17 +22,30 @@ def category_label():
     return F.lower(F.trim("category_name"))
 
 
-def fit_category_model(labelled: DataFrame, features: int = 1 << 18, smoothing: float = 0.1):
-    """Multinomial naive Bayes on description words and bigrams -> category label.
+def description_labels(labelled: DataFrame) -> DataFrame:
+    """One row per distinct description with its most frequent label (ties: smallest label).
 
-    ``labelled`` has ``item_description`` and ``label``; each distinct
-    description is weighted by its line count through its repeated rows.
+    Training on distinct descriptions keeps a few very popular products from
+    outweighing the many descriptions of the other categories.
     """
+    counts = labelled.groupBy("item_description", "label").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("item_description").agg(
+        F.max_by("label", F.struct(F.col("n"), F.lit(0) - F.length("label"), F.col("label"))).alias("label"))
+
+
+def fit_category_model(labelled: DataFrame, features: int = 1 << 18, smoothing: float = 1.0):
+    """Complement naive Bayes on description words -> category label.
+
+    ``labelled`` has ``item_description`` and ``label``. The complement form
+    estimates each class from all other classes' words, which suits the very
+    uneven class sizes of a product catalogue.
+    """
+    labelled = description_labels(labelled)
     tok = RegexTokenizer(inputCol="item_description", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
                          toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
     idx = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep")
-    nb = NaiveBayes(featuresCol="features", labelCol="label_idx", smoothing=smoothing, modelType="multinomial")
+    nb = NaiveBayes(featuresCol="features", labelCol="label_idx", smoothing=smoothing, modelType="complement")
     model = Pipeline(stages=[tok, tf, idx, nb]).fit(labelled)
     labels = model.stages[2].labels
     return model, labels
@@ -54,28 +68,32 @@ def category_from_description(sales: DataFrame) -> DataFrame:
 
 
 def category_mix_clusters(sales: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
-    """Cluster stores by the share of their dollars in each category code.
+    """Cluster stores by the share of their dollars in each category code (k-means).
 
-    The category codes are a small reference set, so they become the columns
-    of a pivot (listed once, then passed explicitly to avoid a second pass).
+    Each store's shares become a dense vector indexed by category code; the
+    codes are a small reference set numbered once. Returns are clipped to
+    zero so a share is never negative.
     """
     per = (sales.where(F.col("store_number").isNotNull())
            .groupBy("store_number", F.coalesce("category", F.lit("(none)")).alias("cat"))
            .agg(F.greatest(F.coalesce(F.sum("sale_dollars"), F.lit(0)), F.lit(0)).cast("double").alias("d")))
-    cats = [r[0] for r in per.select("cat").distinct().orderBy("cat").collect()]
-    wide = per.groupBy("store_number").pivot("cat", cats).agg(F.first("d")).na.fill(0.0)
-    total = sum((F.col(f"`{c}`") for c in cats), F.lit(0.0))
-    names = [f"s{i}" for i in range(len(cats))]
-    shares = wide.select("store_number", total.alias("total_dollars"),
-                         *[F.when(total > 0, F.col(f"`{c}`") / total).otherwise(0.0).alias(n)
-                           for c, n in zip(cats, names)])
-    vec = VectorAssembler(inputCols=names, outputCol="features").transform(shares)
-    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+    codes = per.select("cat").distinct()
+    codes = codes.withColumn("idx", (F.row_number().over(Window.orderBy("cat")) - 1).cast("int"))
+    n_codes = codes.count()
+    shares = (per.join(F.broadcast(codes), "cat")
+              .withColumn("total", F.sum("d").over(Window.partitionBy("store_number")))
+              .withColumn("share", F.when(F.col("total") > 0, F.col("d") / F.col("total")).otherwise(0.0)))
+    stores = shares.groupBy("store_number").agg(
+        F.first("total").alias("total_dollars"),
+        F.map_from_entries(F.collect_list(F.struct("idx", "share"))).alias("m"),
+        F.max_by(F.struct("share", "cat"), F.struct("share", F.lit(0) - F.col("idx"))).alias("top"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(n_codes - 1)),
+                        lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
+    vec = stores.select("store_number", "total_dollars", "top", array_to_vector(dense).alias("features"))
+    km = KMeans(k=min(k, max(1, vec.count())), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     out = km.transform(vec)
-    top = F.array_max(F.array(*[F.struct(F.col(n).alias("share"), F.lit(c).alias("category"))
-                                for c, n in zip(cats, names)]))
     return out.select("store_number", F.col("cluster").cast("int").alias("cluster"), "total_dollars",
-                      top.getField("category").alias("top_category"), top.getField("share").alias("top_share"))
+                      F.col("top.cat").alias("top_category"), F.col("top.share").alias("top_share"))
 
 
 def weekly_store_dollars(sales: DataFrame) -> DataFrame:
