@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign and ASCII digits, after trimming spaces.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Optional sign, digits with an optional fraction, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Optional sign and ASCII digits, with spaces around.
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+# Optional sign, digits with an optional fraction, optional exponent, with spaces around.
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 # Four-digit year, one- or two-digit month and day.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-# Wide enough to hold any decimal of interest before rounding to two places.
+# Wide enough to hold any decimal of interest exactly.
 _WIDE_DECIMAL = "decimal(38,18)"
 
 
@@ -33,8 +33,8 @@ def is_blank_or_null(c: Column | str) -> Column:
 
 def integer_value(c: Column | str) -> Column:
     """The 64-bit integer written in the text, else null."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+    c = _col(c)
+    return F.when(c.rlike(INTEGER_TEXT), F.trim(c).try_cast("bigint"))
 
 
 def integer_valid(c: Column | str) -> Column:
@@ -42,21 +42,26 @@ def integer_valid(c: Column | str) -> Column:
     return is_blank_or_null(c) | integer_value(c).isNotNull()
 
 
-def _wide_decimal(c: Column | str) -> Column:
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast(_WIDE_DECIMAL))
+def integer_fits(c: Column | str, digits: int) -> Column:
+    """An integer of at most ``digits`` significant digits (leading zeros aside)."""
+    return _col(c).rlike(rf"^ *[+-]?0*[0-9]{{1,{digits}}} *$")
 
 
-def _rounded(c: Column | str) -> Column:
-    # round() on a decimal rounds half away from zero.
-    return F.round(_wide_decimal(c), 2)
+def decimal_numeric(c: Column | str) -> Column:
+    """True when the text reads as a number at all, whatever its size."""
+    return _col(c).rlike(DECIMAL_TEXT)
 
 
 def decimal_value(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
-    """The number rounded to ``scale`` places if it fits DECIMAL(precision, scale), else null."""
-    r = F.round(_wide_decimal(c), scale)
-    limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
-    return F.when(F.abs(r) < limit, r.cast(f"decimal({precision},{scale})"))
+    """The number rounded half away from zero to ``scale`` places, if it fits
+    DECIMAL(precision, scale); else null.
+
+    The cast parses the text exactly and rounds once, so no intermediate
+    rounding can move a value across a half-way point; a value too large for
+    the type gives null.
+    """
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast(f"decimal({precision},{scale})"))
 
 
 def decimal_valid(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
@@ -64,12 +69,6 @@ def decimal_valid(c: Column | str, precision: int = 12, scale: int = 2) -> Colum
     return is_blank_or_null(c) | decimal_value(c, precision, scale).isNotNull()
 
 
-def decimal_numeric(c: Column | str) -> Column:
-    """True when the text reads as a number at all, whatever its size."""
-    t = F.trim(_col(c))
-    return t.rlike(_DECIMAL_TEXT)
-
-
 def sale_date(c: Column | str) -> Column:
     """Year-month-day from the first ten characters; null when they are not a real date."""
     head = F.substring(_col(c), 1, 10)

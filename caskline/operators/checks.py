@@ -9,6 +9,7 @@ quarantine of a bulk load.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ NOT_INTEGER = "not_integer"
 NOT_DECIMAL = "not_decimal"
 OUT_OF_RANGE = "out_of_range"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
 class BatchRejected(ValueError):
     """A batch broke the key or contract rules; nothing was written."""
 
@@ -37,28 +35,52 @@ def _breaches(col: S.Column) -> list[tuple[str, Column]]:
     if col.on_match == S.KEY:
         rules.append((MISSING, P.is_blank_or_null(raw)))
     if col.max_length is not None:
-        long = F.length(raw) > col.max_length
-        if col.conversion == S.GEOJSON:
-            # An object converts to "POINT (x y)" with two numbers of at most
-            # 38 digits each, far below any declared limit, or to null; so
-            # only text kept as it is can be too long.
-            long = long & ~raw.startswith("{")
-        rules.append((TOO_LONG, F.coalesce(long, F.lit(False))))
+        rules.append((TOO_LONG, _too_long(col)))
     if col.conversion == S.INTEGER:
-        trimmed = F.trim(raw)
-        is_int = trimmed.rlike(_INTEGER_TEXT)
-        wide = trimmed.try_cast("decimal(38,0)")
-        limit = F.lit(10 ** col.precision).cast("decimal(38,0)")
+        is_int = raw.rlike(P.INTEGER_TEXT)
         rules.append((NOT_INTEGER, present & ~is_int))
-        rules.append((OUT_OF_RANGE, present & is_int & (wide.isNull() | (F.abs(wide) >= limit))))
+        rules.append((OUT_OF_RANGE, present & is_int & ~P.integer_fits(raw, col.precision)))
     if col.conversion == S.DECIMAL:
         numeric = P.decimal_numeric(raw)
-        value = P.decimal_value(raw, col.precision, col.scale)
         rules.append((NOT_DECIMAL, present & ~numeric))
-        rules.append((OUT_OF_RANGE, present & numeric & value.isNull()))
+        rules.append((OUT_OF_RANGE, present & numeric & P.decimal_value(raw, col.precision, col.scale).isNull()))
     return rules
 
 
+def _too_long(col: S.Column) -> Column:
+    raw = F.col(col.source)
+    long = F.length(raw) > col.max_length
+    if col.conversion == S.GEOJSON:
+        # An object converts to "POINT (x y)" with two numbers of at most
+        # 38 digits each, far below any declared limit, or to null; so only
+        # text kept as it is can be too long.
+        long = long & ~raw.startswith("{")
+    return F.coalesce(long, F.lit(False))
+
+
+def _any_breach(col: S.Column) -> Column | None:
+    """One condition per field for 'breaks some rule', cheaper than the rules one by one.
+
+    Whole-stage code generation compiles every condition of a projection into
+    one method; the fewer and simpler the conditions, the more likely the JVM
+    compiles that method instead of interpreting it.
+    """
+    raw = F.col(col.source)
+    present = ~P.is_blank_or_null(raw)
+    conds = []
+    if col.on_match == S.KEY:
+        conds.append(P.is_blank_or_null(raw))
+    if col.max_length is not None:
+        conds.append(_too_long(col))
+    if col.conversion == S.INTEGER:
+        conds.append(present & ~P.integer_fits(raw, col.precision))
+    if col.conversion == S.DECIMAL:
+        conds.append(present & P.decimal_value(raw, col.precision, col.scale).isNull())
+    if not conds:
+        return None
+    return reduce(lambda a, b: a | b, conds)
+
+
 def breach_list(table: S.TableSpec = S.SALES) -> Column:
     """Array of 'field:rule' labels, in raw column order, for every breach of one row."""
     labels = [F.when(cond, F.lit(f"{c.source}:{rule}"))
@@ -68,11 +90,8 @@ def breach_list(table: S.TableSpec = S.SALES) -> Column:
 
 def is_flagged(table: S.TableSpec = S.SALES) -> Column:
     """True when a row breaks any key or contract rule."""
-    conds = [cond for c in table.columns for _, cond in _breaches(c)]
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    conds = [c for c in (_any_breach(col) for col in table.columns) if c is not None]
+    return reduce(lambda a, b: a | b, conds)
 
 
 def missing_key(table: S.TableSpec = S.SALES) -> Column:
@@ -104,7 +123,7 @@ def enforce_contract(raw: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
     exploded and shuffled.
     """
     key = table.key.source
-    flagged = raw.select(F.col(key).alias("_key"), breach_list(table).alias("_b")).where(F.size("_b") > 0)
+    flagged = raw.where(is_flagged(table)).select(F.col(key).alias("_key"), breach_list(table).alias("_b"))
     exploded = flagged.select("_key", F.explode("_b").alias("_label"))
     parts = F.split("_label", ":")
     return (exploded
@@ -148,8 +167,7 @@ def bad_number_quarantine(raw: DataFrame, table: S.TableSpec = S.SALES) -> DataF
 
 def quarantine_split(raw: DataFrame, table: S.TableSpec = S.SALES) -> tuple[DataFrame, DataFrame]:
     """(clean rows, flagged rows with a 'reasons' column) of a raw batch."""
-    labelled = raw.withColumn("_reasons", breach_list(table))
-    clean = labelled.where(F.size("_reasons") == 0).drop("_reasons")
-    flagged = (labelled.where(F.size("_reasons") > 0)
-               .withColumn("reasons", F.array_join("_reasons", ",")).drop("_reasons"))
+    flag = is_flagged(table)
+    clean = raw.where(~flag)
+    flagged = raw.where(flag).withColumn("reasons", F.array_join(breach_list(table), ","))
     return clean, flagged

@@ -4,7 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Raw text tables whose rows need CPU-heavy parsing (regular expressions, JSON).
+RAW_TABLES = ("sale_records", "feed_pages")
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``<tables_dir>/<name>.parquet``.
+
+    Raw text tables are spread over all cores when the files offer fewer
+    splits than that (a few large row groups): the parsing that follows is
+    per-row CPU work, worth one round-robin exchange. With as many splits as
+    cores, as on any large input, the table is returned as scanned.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if name in RAW_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores if it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df
