@@ -35,9 +35,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MANIFEST = T.StructType([T.StructField("sale_month", T.StringType()),
                           T.StructField("commit", T.StringType())])
 
-# Target rows per write task; sets the write's partition count. Range
-# partitioning on (month, date, key) lets one huge month or date spread over
-# many tasks.
+# Target rows per write task when the caller knows the row count; otherwise
+# the write uses spark.sql.shuffle.partitions tasks. Range partitioning on
+# (month, date, key) lets one huge month or date spread over many tasks.
 ROWS_PER_FILE = 2_000_000
 
 
@@ -101,8 +101,10 @@ class MonthTable:
         if expected_rows is not None:
             out = out.repartitionByRange(max(1, -(-expected_rows // ROWS_PER_FILE)), part, date, key)
         else:
+            # Range boundaries come from a sample, so a large month (or date)
+            # spreads over several tasks and small months share one.
             out = out.repartitionByRange(part, date, key)
-        # Observed after the range exchange, so the sampling pass is not counted.
+        # Observed after the exchange, so the range-sampling pass is not counted.
         obs = Observation(f"write-{commit}")
         metrics = [F.collect_set(F.coalesce(F.col(part), F.lit(_NULL_PARTITION))).alias("months"),
                    F.count(F.lit(1)).alias("rows")]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caskline.sources.workspace import path_exists
+from caskline.sources.workspace import list_names
 
 _MARK = "_row"   # 'data' rows carry content; one 'marker' row makes empty versions visible
 
@@ -29,25 +29,24 @@ class VersionedTable:
                                              T.StructField("v", T.LongType())]
         return T.StructType(fields)
 
-    def _all(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-
     def latest_version(self) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        return df.agg(F.max("v")).collect()[0][0]
+        """Highest version written, from the folder names alone (no data is read).
+
+        A version folder appears when its single file has been committed.
+        """
+        versions = [int(n[2:]) for n in list_names(self.spark, self.path)
+                    if n.startswith("v=") and n[2:].isdigit()]
+        return max(versions) if versions else None
 
     def read(self) -> DataFrame:
         """The current content (empty with the table's schema before the first write)."""
         v = self.latest_version()
         if v is None:
             return self.spark.createDataFrame([], self.schema)
-        df = self._all()
-        return (df.where((F.col("v") == F.lit(v)) & (F.col(_MARK) == F.lit("data")))
-                .select(*self.schema.names))
+        loose = T.StructType([T.StructField(f.name, f.dataType, True) for f in self.schema.fields]
+                             + [T.StructField(_MARK, T.StringType())])
+        df = self.spark.read.schema(loose).parquet(f"{self.path}/v={v}")
+        return df.where(F.col(_MARK) == F.lit("data")).select(*self.schema.names)
 
     def write(self, content: DataFrame) -> int:
         """Store ``content`` (same columns as the schema) as the next version."""
@@ -56,6 +55,6 @@ class VersionedTable:
         loose = T.StructType([T.StructField(f.name, f.dataType, True) for f in self.schema.fields])
         marker = self.spark.createDataFrame([(None,) * len(self.schema.names)], loose) \
             .withColumn(_MARK, F.lit("marker"))
-        out = data.unionByName(marker).withColumn("v", F.lit(v).cast("long"))
-        out.coalesce(1).write.mode("append").partitionBy("v").parquet(self.path)
+        out = data.unionByName(marker)
+        out.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/v={v}")
         return v
