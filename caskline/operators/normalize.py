@@ -76,9 +76,17 @@ def normalize_records(raw: DataFrame, run_ts: dt.datetime, table: S.TableSpec =
 
 def date_window_filter(raw: DataFrame, since: dt.date, until: dt.date,
                        table: S.TableSpec = S.SALES) -> DataFrame:
-    """Raw records whose parsed date lies in the inclusive window [since, until]."""
-    d = P.sale_date(F.col(table.date.source))
-    return raw.where(d.between(F.lit(since), F.lit(until)))
+    """Raw records whose parsed date lies in the inclusive window [since, until].
+
+    The parsed-date test cannot reach the Parquet reader, so a looser test on
+    the text goes with it: a date that parses starts with its four-digit year,
+    so its text sorts between the first year and the year after the last.
+    That test is pushed to the scan and skips row groups by their min/max.
+    """
+    text = F.col(table.date.source)
+    d = P.sale_date(text)
+    year_bounds = (text >= F.lit(f"{since.year:04d}")) & (text < F.lit(f"{until.year + 1:04d}"))
+    return raw.where(year_bounds & d.between(F.lit(since), F.lit(until)))
 
 
 def with_sale_month(df: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
