@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from caskline import spec as S
 from caskline.operators import checks as C
-from caskline.operators import reports as R
 from caskline.operators.collapse import collapse_raw
 from caskline.operators.normalize import stamp, to_typed
 from caskline.plans import load as L
 from caskline.plans import params, sales_sql
 from caskline.plans.tables import read
+from caskline.plans.views import register_views
 from caskline.sources.bookmarks import BookmarkStore
 from caskline.sources.month_table import MonthTable
 from caskline.sources.workspace import new_workspace
@@ -84,7 +84,8 @@ def nightly_refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, marks = seeded(spark, tables_dir, "nightly")
     L.load_window(spark, read(spark, tables_dir, "sale_records"), table, marks,
                   today=params.TODAY, run_ts=params.RUN_TS)
-    return R.daily_sales(table.read())
+    register_views(spark, table.read().select(*S.SALES.stored_columns))
+    return spark.table("v_daily_sales")
 
 
 def replay_window_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,10 +150,11 @@ def full_load(spark: SparkSession, feed: DataFrame, table: MonthTable, marks: Bo
     raw = feed.select(*S.SALES.raw_fields, S.SALES.arrival_column)
     clean, flagged = C.quarantine_split(raw)
     flagged.write.mode("errorifexists").parquet(quarantine_path)
+    source_rows = raw.count()
     typed = to_typed(collapse_raw(clean), [stamp(run_ts).alias(S.SALES.stamp_column)])
     got = table.create(typed)
-    marks.set(pipeline, today - dt.timedelta(days=1), got["rows"], run_ts)
-    return got
+    marks.set(pipeline, today - dt.timedelta(days=1), source_rows, run_ts)
+    return {**got, "source_rows": source_rows}
 
 
 def _loaded_sql(since: dt.date, until: dt.date) -> str:
