@@ -4,7 +4,6 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from caskline.operators import graph as G
