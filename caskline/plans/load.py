@@ -36,7 +36,7 @@ from caskline.operators import checks
 from caskline.operators.collapse import collapse_raw
 from caskline.operators.normalize import date_window_filter, stamp, to_typed
 from caskline.operators.upsert import matched_key_months, upsert
-from caskline.plans.window import Window, resolve
+from caskline.plans.window import EPOCH, Window, resolve
 from caskline.sources.bookmarks import BookmarkStore
 from caskline.sources.month_table import MonthTable, new_commit_id
 from caskline.sources.workspace import new_workspace
@@ -53,6 +53,17 @@ class StoppedRun(RuntimeError):
     """The run was told to stop at a given point."""
 
 
+class GapRejected(ValueError):
+    """A forward-only pipeline was asked to load a window that would skip days."""
+
+
+# Bookmark policies: "overwrite" sets the bookmark to the window's end, even
+# backwards; "forward_only" refuses a window starting after the day following
+# the bookmark and never moves the bookmark backwards.
+OVERWRITE = "overwrite"
+FORWARD_ONLY = "forward_only"
+
+
 def _stop(stop_at: str | None, point: str) -> None:
     if stop_at == point:
         raise StoppedRun(point)
@@ -104,17 +115,20 @@ def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmar
                 pipeline: str = S.DEFAULT_PIPELINE, since: dt.date | None = None,
                 until: dt.date | None = None, today: dt.date | None = None,
                 run_ts: dt.datetime | None = None, read_bookmark: bool = True,
-                overlap_days: int = 0, stop_at: str | None = None) -> dict:
+                overlap_days: int = 0, stop_at: str | None = None, policy: str = OVERWRITE) -> dict:
     """Load the raw feed's records dated inside the resolved window; returns the run summary.
 
     ``read_bookmark=False`` is a backfill: the window must be explicit and the
-    bookmark is set to its end whatever it was.
+    bookmark is set to its end whatever it was. With ``policy=FORWARD_ONLY``
+    the bookmark is always read, a window that would leave a gap after it is
+    rejected before anything is read, and the bookmark only moves forwards.
     """
     t0 = time.monotonic()
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     today = today or dt.datetime.now(dt.timezone.utc).date()
-    mark = bookmarks.get(pipeline) if read_bookmark and since is None else None
-    window: Window = resolve(mark, today, since, until, overlap_days)
+    forward = policy == FORWARD_ONLY
+    mark = bookmarks.get(pipeline) if forward or (read_bookmark and since is None) else None
+    window: Window = resolve(mark if since is None else None, today, since, until, overlap_days)
     summary = {"status": "skipped", "since_date": window.since.isoformat(),
                "until_date": window.until.isoformat(), "records_loaded": 0}
     if window.skip:
@@ -122,6 +136,13 @@ def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmar
         summary["elapsed_seconds"] = time.monotonic() - t0
         return summary
 
+    new_mark = window.until
+    if forward:
+        base = mark if mark is not None else EPOCH - dt.timedelta(days=1)
+        if window.since > base + dt.timedelta(days=1):
+            raise GapRejected(f"{pipeline}: {window.since} starts after {base + dt.timedelta(days=1)}")
+        new_mark = max(base, window.until)
+
     workspace = new_workspace(spark, "load")
     raw = stage(spark, date_window_filter(feed.select(*table.table.raw_fields, table.table.arrival_column),
                                           window.since, window.until, table.table),
@@ -134,7 +155,7 @@ def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmar
     result = merge_batch(spark, raw, table, run_ts, workspace, stop_at=stop_at,
                          batch_rows=health["total"])
     _stop(stop_at, BEFORE_BOOKMARK)
-    bookmarks.set(pipeline, window.until, health["total"], run_ts)
+    bookmarks.set(pipeline, new_mark, health["total"], run_ts)
     summary.update(status="success", records_loaded=health["total"], **result)
     summary["elapsed_seconds"] = time.monotonic() - t0
     return summary

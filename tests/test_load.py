@@ -100,3 +100,27 @@ def test_emptied_month_drops_out(spark, small):
     assert set(table.live()) == {"2019-02"}
     rows = table.read().collect()
     assert [(r.invoice_item_number, r.sale_month) for r in rows] == [("K1", "2019-02")]
+
+
+def test_forward_only_policy(spark, small):
+    table, marks = seeded(spark, small, "t-forward")
+    with pytest.raises(L.GapRejected):
+        L.load_window(spark, _feed(spark, small), table, marks, since=dt.date(2025, 7, 5),
+                      until=dt.date(2025, 7, 9), run_ts=RUN, policy=L.FORWARD_ONLY)
+    assert marks.get(S.DEFAULT_PIPELINE) == dt.date(2025, 6, 30)
+    L.load_window(spark, _feed(spark, small), table, marks, since=dt.date(2025, 6, 1),
+                  until=dt.date(2025, 6, 10), run_ts=RUN, policy=L.FORWARD_ONLY)
+    assert marks.get(S.DEFAULT_PIPELINE) == dt.date(2025, 6, 30)
+
+
+def test_stream_restart_reprocesses_nothing(spark, small):
+    from caskline.sources.workspace import new_workspace
+    from caskline.streaming import feeds as ST
+
+    table, _ = seeded(spark, small, "t-restart-stream")
+    ws = new_workspace(spark, "t-restart-stream-ws")
+    ST.catch_up(spark, small, table, ws, name_glob="sale_records.parquet", clock=lambda: RUN)
+    version = table.manifest.latest_version()
+    snap = _snapshot(table)
+    ST.catch_up(spark, small, table, ws, name_glob="sale_records.parquet", clock=lambda: RUN)
+    assert table.manifest.latest_version() == version and _snapshot(table) == snap
