@@ -71,7 +71,7 @@ def category_mix_clusters(sales: DataFrame, k: int = 8, seed: int = 42) -> DataF
     """Cluster stores by the share of their dollars in each category code (k-means).
 
     Each store's shares become a dense vector indexed by category code; the
-    codes are a small reference set numbered once. Returns are clipped to
+    codes are a small code table numbered once. Returns are clipped to
     zero so a share is never negative.
     """
     per = (sales.where(F.col("store_number").isNotNull())
