@@ -92,9 +92,10 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: MonthTable, ru
     keys = table.keys(live)
     matched = stage(spark, matched_key_months(keys, batch, spec, batch_rows), f"{workspace}/matched")
     part = spec.partition_column
-    batch_months = {r[0] for r in batch.select(F.date_format(spec.date.target, "yyyy-MM")).distinct().collect()}
-    target_months = {r[0] for r in matched.select(part).distinct().collect()}
-    affected = (batch_months | target_months)
+    # Both month lists in one small job; bounded by the number of months.
+    months = (batch.select(F.date_format(spec.date.target, "yyyy-MM").alias(part))
+              .unionByName(matched.select(part)).distinct().collect())
+    affected = {r[0] for r in months}
 
     _stop(stop_at, BEFORE_WRITE)
     target = table.read(months=affected, live=live)
