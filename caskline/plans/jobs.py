@@ -89,24 +89,27 @@ def nightly_refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_window_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load a window at t1, again at t2; report the second run and what changed."""
+    """Load a window at t1, again at t2; report the second run and what changed.
+
+    Months the second run did not rewrite are the same folders in both
+    versions, so only the rewritten months are compared.
+    """
     table, marks = seeded(spark, tables_dir, "replay")
     feed = read(spark, tables_dir, "sale_records")
     kw = dict(since=params.WINDOW_SINCE, until=params.WINDOW_UNTIL, read_bookmark=False)
     L.load_window(spark, feed, table, marks, run_ts=params.RUN_TS, **kw)
-    first = table.read()
     first_live = table.live()
     second = L.load_window(spark, feed, table, marks, run_ts=params.SECOND_RUN_TS, **kw)
-    after = table.read()
+    months = set(second.get("affected_months", []))
+    after = table.read(months=months)
     key = S.SALES.key.target
     compared = [c for c in S.SALES.targets if c != key]
-    before = table.read(live=first_live).alias("a")
+    before = table.read(months=months, live=first_live).alias("a")
     diff = after.alias("b").join(before, key, "full_outer")
     differs = F.lit(False)
     for c in compared:
         differs = differs | ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
     changed = diff.agg(F.count_if(differs).alias("changed_rows"))
-    del first
     return changed.select(F.lit(second["inserted"]).cast("bigint").alias("inserted"),
                           F.lit(second["updated"]).cast("bigint").alias("updated"),
                           F.lit(second["records_loaded"]).cast("bigint").alias("source_rows"),
@@ -185,3 +188,11 @@ FROM ({INCREMENTAL_LOAD_SQL}) GROUP BY sale_date ORDER BY sale_date DESC NULLS L
 
 FULL_HISTORY_LOAD_SQL = sales_sql.collapsed(f"(SELECT * FROM sale_records WHERE NOT {sales_sql.flagged()})",
                                             params.RUN_TS)
+
+REPLAY_WINDOW_LOAD_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS inserted,
+       (SELECT count(*) FROM ({sales_sql.collapsed(sales_sql.window_rows(params.WINDOW_SINCE, params.WINDOW_UNTIL),
+                                                    params.RUN_TS)})) AS updated,
+       (SELECT count(*) FROM {sales_sql.window_rows(params.WINDOW_SINCE, params.WINDOW_UNTIL)}) AS source_rows,
+       CAST(0 AS BIGINT) AS changed_rows
+"""
