@@ -15,9 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    """The folder jobs write under: ``spark.checkpoint.dir`` as the session names it."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.conf.get("spark.checkpoint.dir")
@@ -26,8 +29,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="caskline-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app)
+        if root is None:
+            root = _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="caskline-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
