@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskline import spec as S
 from caskline.operators import checks as C
 from caskline.operators import feed as FD
 from caskline.operators.collapse import collapse_duplicate_keys as _collapse
@@ -202,7 +203,7 @@ NULL_RATE_REPORT_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {f} = '') AS empties, "
     f"count(*) FILTER (WHERE {f} IS NULL) / count(*) AS null_rate, "
     f"count(*) FILTER (WHERE {f} = '') / count(*) AS empty_rate FROM sale_records"
-    for f in [c.source for c in __import__("caskline.spec", fromlist=["SALES"]).SALES.columns])
+    for f in S.SALES.raw_fields)
 
 BAD_DATE_REPORT_SQL = f"""
 SELECT strftime(timezone('UTC', landed_at), '%Y-%m') AS landed_month, count(*) AS rows,
@@ -265,3 +266,16 @@ o AS (SELECT row_number() OVER (ORDER BY d, invoice_line_no NULLS FIRST, landed_
       FROM w)
 SELECT * FROM o WHERE position >= {params.PAGE_OFFSET} AND position < {params.PAGE_OFFSET + params.PAGE_LIMIT}
 """
+
+
+_OTHER_FIELDS = [f for f in S.SALES.raw_fields if f != "invoice_line_no"]
+
+CONFLICTING_KEY_VERSIONS_SQL = f"""
+SELECT invoice_line_no,
+       count(DISTINCT struct_pack({', '.join(_OTHER_FIELDS)})) AS versions,
+       count(*) AS rows, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       concat_ws(',', {', '.join(f"CASE WHEN count(DISTINCT {f}) + CAST(count(*) FILTER (WHERE {f} IS NULL) > 0 AS INTEGER) > 1 THEN '{f}' END" for f in _OTHER_FIELDS)}) AS changed_fields
+FROM sale_records WHERE invoice_line_no IS NOT NULL AND invoice_line_no <> ''
+GROUP BY invoice_line_no
+HAVING count(DISTINCT struct_pack({', '.join(_OTHER_FIELDS)})) >= 2
+"""
