@@ -74,9 +74,19 @@ def _order(desc: bool, table: S.TableSpec = S.SALES) -> str:
     return ", ".join(f"{f} ASC NULLS FIRST" for f in fields)
 
 
-def collapsed(source: str, run_ts: dt.datetime, table: S.TableSpec = S.SALES) -> str:
-    """SELECT of the typed, collapsed rows of ``source`` (a table or parenthesised query)."""
+def collapsed(source: str, run_ts: dt.datetime, table: S.TableSpec = S.SALES,
+              order_columns: list[str] | None = None) -> str:
+    """SELECT of the typed, collapsed rows of ``source`` (a table or parenthesised query).
+
+    Rows of a key are ranked by ``order_columns`` (default: arrival time, then
+    the raw fields as text, nulls first).
+    """
     key = table.key.source
+    if order_columns:
+        first_order = ", ".join(f"{c} ASC NULLS FIRST" for c in order_columns)
+        last_order = ", ".join(f"{c} DESC NULLS LAST" for c in order_columns)
+    else:
+        first_order, last_order = _order(False, table), _order(True, table)
     mixed = []
     for c in table.columns:
         side = "l" if c.on_match == S.UPDATE else "f"
@@ -86,9 +96,9 @@ SELECT {typed('m', table)},
   TIMESTAMP '{run_ts.isoformat(sep=' ')}' AS {table.stamp_column}
 FROM (
   SELECT {', '.join(mixed)}
-  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {_order(False, table)}) AS rn
+  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {first_order}) AS rn
                        FROM {source} WHERE {key} IS NOT NULL AND {key} <> '') WHERE rn = 1) f
-  JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {_order(True, table)}) AS rn
+  JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {last_order}) AS rn
                        FROM {source} WHERE {key} IS NOT NULL AND {key} <> '') WHERE rn = 1) l
   USING ({key})
 ) m
@@ -156,3 +166,13 @@ def contract_report(source: str = "sale_records", table: S.TableSpec = S.SALES)
              f"count(DISTINCT {key}) AS keys FROM {source} WHERE {cond} HAVING count(*) > 0"
              for f, rule, cond in breaches(table)]
     return "\nUNION ALL\n".join(parts)
+
+
+def page_records(where: str = "TRUE", table: S.TableSpec = S.SALES) -> str:
+    """SELECT of the records of status-200 pages: page_id, fetched_at, record_pos and the raw fields."""
+    fields = ", ".join(f"json_extract_string(p.l[i], '$.{f}') AS {f}" for f in table.raw_fields)
+    return f"""
+(SELECT p.page_id, p.fetched_at, CAST(i - 1 AS BIGINT) AS record_pos, {fields}
+ FROM (SELECT *, CAST(json(body) AS JSON[]) AS l FROM feed_pages WHERE status_code = 200 AND {where}) p,
+      LATERAL (SELECT unnest(generate_series(1, len(p.l))) AS i))
+"""
