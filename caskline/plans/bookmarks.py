@@ -80,3 +80,51 @@ def run_request_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forward_only_bookmark_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.run_request_replay(read(spark, tables_dir, "run_requests"),
                                 read(spark, tables_dir, "load_watermarks"), forward_only=True)
+
+
+def _replay_sql(forward_only: bool) -> str:
+    since = ("CASE WHEN r.mode = 'run' THEN coalesce(r.since_date, CAST(m.mark + INTERVAL 1 DAY AS DATE), "
+             "DATE '2012-01-01') WHEN r.mode = 'backfill' THEN r.since_date END")
+    until = ("CASE WHEN r.mode = 'run' THEN coalesce(r.until_date, CAST(r.today - INTERVAL 1 DAY AS DATE)) "
+             "WHEN r.mode = 'backfill' THEN r.until_date END")
+    base = "coalesce(m.mark, DATE '2011-12-31')"
+    if forward_only:
+        status = (f"CASE WHEN r.mode = 'status' THEN 'status' WHEN x.since IS NULL OR x.until IS NULL "
+                  f"OR x.since > x.until THEN 'skipped' WHEN x.since > CAST({base} + INTERVAL 1 DAY AS DATE) "
+                  f"THEN 'rejected' ELSE 'success' END")
+        after = f"CASE WHEN {status} = 'success' THEN greatest({base}, x.until) ELSE m.mark END"
+    else:
+        status = ("CASE WHEN r.mode = 'status' THEN 'status' WHEN x.since IS NULL OR x.until IS NULL "
+                  "OR x.since > x.until THEN 'skipped' ELSE 'success' END")
+        after = f"CASE WHEN {status} = 'success' THEN x.until ELSE m.mark END"
+    step = f"""
+      SELECT r.pipeline_name, r.n, r.request_id, {status} AS status, x.since, x.until,
+             m.mark AS bookmark_before, {after} AS bookmark_after
+      FROM r JOIN m ON r.pipeline_name = m.pipeline_name AND r.n = m.n
+      CROSS JOIN LATERAL (SELECT {since} AS since, {until} AS until) x"""
+    return f"""
+WITH RECURSIVE r AS (
+  SELECT q.*, CAST(timezone('UTC', q.requested_at) AS DATE) AS today,
+         row_number() OVER (PARTITION BY q.pipeline_name ORDER BY q.requested_at, q.request_id) AS n
+  FROM run_requests q),
+s AS (
+  SELECT * FROM (
+    WITH m AS (SELECT r.pipeline_name, 1 AS n, w.last_loaded_date AS mark
+               FROM r LEFT JOIN load_watermarks w USING (pipeline_name) WHERE r.n = 1)
+    {step})
+  UNION ALL
+  SELECT * FROM (
+    WITH m AS (SELECT pipeline_name, n + 1 AS n, bookmark_after AS mark FROM s)
+    {step})
+)
+SELECT request_id, pipeline_name, status,
+       CASE WHEN status = 'status' THEN NULL ELSE since END AS since,
+       CASE WHEN status = 'status' THEN NULL ELSE until END AS until,
+       bookmark_before, bookmark_after
+FROM s
+"""
+
+
+RUN_REQUEST_REPLAY_SQL = _replay_sql(False)
+
+FORWARD_ONLY_BOOKMARK_REPLAY_SQL = _replay_sql(True)
