@@ -227,3 +227,9 @@ def store_clusters_by_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from caskline.operators.learning import store_demand_forecast as forecast
     return forecast(_sales(spark, tables_dir))
+
+APPROX_TOP_ITEMS_SQL = """
+WITH n AS (SELECT count(*) AS n FROM sale_records WHERE itemno IS NOT NULL)
+SELECT itemno, count(*) AS est_rows, count(*) / any_value(n.n) AS est_share
+FROM sale_records, n WHERE itemno IS NOT NULL GROUP BY itemno HAVING count(*) >= 0.005 * any_value(n.n)
+"""
