@@ -21,57 +21,75 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_rank_in_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.store_rank_in_county(_sales(spark, tables_dir))
 
+
 def rolling_7day_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rolling_7day_sales(_sales(spark, tables_dir))
 
+
 def category_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.category_yoy_growth(_sales(spark, tables_dir))
 
+
 def sales_rollup_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sales_rollup_cube(_sales(spark, tables_dir))
 
+
 def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.weekday_profile(_sales(spark, tables_dir))
 
+
 def returns_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.returns_by_store(_sales(spark, tables_dir))
 
+
 def item_markup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.item_markup_stats(_sales(spark, tables_dir))
 
+
 def store_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.store_directory(_sales(spark, tables_dir))
 
+
 def item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.item_catalog(_sales(spark, tables_dir))
 
+
 def store_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.store_name_history(_sales(spark, tables_dir))
 
+
 def retail_price_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.retail_price_intervals(_sales(spark, tables_dir))
 
+
 def store_activity_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.store_activity_monthly(_sales(spark, tables_dir))
 
+
 def new_item_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.new_item_launches(_sales(spark, tables_dir))
 
+
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.coverage_gaps(_sales(spark, tables_dir))
 
+
 def volume_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.volume_consistency_check(_sales(spark, tables_dir))
 
+
 def approx_distinct_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.approx_distinct_monthly(_sales(spark, tables_dir))
 
+
 def approx_sale_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.approx_sale_quantiles(_sales(spark, tables_dir))
 
+
 def median_sale_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.exact_median_p90(_sales(spark, tables_dir))
 
+
 def approx_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.heavy_items(read(spark, tables_dir, "sale_records"))
 
