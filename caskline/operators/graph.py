@@ -1,11 +1,10 @@
-"""Store identity: store numbers that are one site, linked through shared addresses.
-
-Stores and normalised (address, zip5) keys form a bipartite graph; groups are
-its connected components, found by min-label propagation with DataFrame
-joins and aggregates. Each round halves nothing in the worst case, but real
-address graphs have a small diameter; every round is checkpointed to the
-shared checkpoint folder so lineage stays short and a lost executor only
-repeats one round.
+"""Connected components of a graph given as a table of links.
+
+Each round every node hooks to its smallest neighbour, chains of hooks are cut short
+by pointer jumping, and the links are redrawn between the remaining roots. At least
+half of the nodes with links disappear in a round, so a chain of any length settles in
+a number of rounds that grows with its logarithm. Rounds are checkpointed to the
+shared checkpoint folder: lineage stays short and a lost executor repeats one step.
 """
 
 from __future__ import annotations
@@ -13,11 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from caskline.sources.workspace import shared_root
+
+
+def _mapped(frame: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
+    """``frame`` with ``column`` replaced by the node it hooks to, if any."""
+    to = hooks.select(F.col("node").alias("_from"), F.col("parent").alias("_to"))
+    return (frame.join(to, frame[column] == to["_from"], "left")
+            .withColumn(column, F.coalesce("_to", column)).drop("_from", "_to"))
 
 
-class NotConverged(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a, b); the root is the smallest node of the component.
+
+    Null ends are ignored; links may repeat and may join a node to itself.
+    """
+    shared_root(links.sparkSession)     # makes sure that a checkpoint folder is set
+    ends = links.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b")
+    labels = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node")).checkpoint()
+    while True:
+        ends = (ends.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                .distinct().checkpoint())
+        if ends.isEmpty():
+            return labels
+        hooks = ends.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")).checkpoint()
+        while True:
+            further = hooks.select(F.col("node").alias("_from"), F.col("parent").alias("_to"))
+            jumped = (hooks.join(further, hooks["parent"] == further["_from"], "left")
+                      .select("node", F.coalesce("_to", "parent").alias("parent"), F.col("_to").isNotNull().alias("moved"))
+                      .checkpoint())
+            hooks = jumped.drop("moved")
+            if jumped.where("moved").isEmpty():
+                break
+        labels = _mapped(labels, "root", hooks).checkpoint()
+        ends = _mapped(_mapped(ends, "a", hooks), "b", hooks)
 
 
 def address_links(sales: DataFrame) -> DataFrame:
@@ -28,30 +56,17 @@ def address_links(sales: DataFrame) -> DataFrame:
             .select("store_number", site.alias("site")).distinct())
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, group) where group is the smallest node id (text order) of its component.
+def store_identity_groups(sales: DataFrame) -> DataFrame:
+    """(store_number, group_id, group_size): store numbers linked through shared addresses.
 
-    ``nodes`` has column ``node``; ``links`` has ``node`` and ``site``.
+    The group is named by its smallest store number in text order.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        site_min = links.join(labels, "node").groupBy("site").agg(F.min("label").alias("site_label"))
-        proposed = links.join(site_min, "site").groupBy("node").agg(F.min("site_label").alias("cand"))
-        new = (labels.join(proposed, "node", "left")
-               .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                       (F.coalesce("cand", "label") < F.col("label")).alias("_moved")))
-        new = new.checkpoint()
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "group")
-    raise NotConverged(f"store groups did not settle in {max_rounds} rounds")
-
-
-def store_identity_groups(sales: DataFrame) -> DataFrame:
-    nodes = sales.where(F.col("store_number").isNotNull()).select(F.col("store_number").alias("node"))
-    links = address_links(sales).withColumnRenamed("store_number", "node")
-    groups = connected_groups(nodes, links)
-    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "group").select(F.col("node").alias("store_number"),
-                                              F.col("group").alias("group_id"), "group_size")
+    sites = address_links(sales)
+    # All stores of a site are one group, so a link to the first of them says it all.
+    first = sites.groupBy("site").agg(F.min("store_number").alias("b"))
+    groups = connected_components(sites.join(first, "site").select(F.col("store_number").alias("a"), "b"))
+    stores = sales.where(F.col("store_number").isNotNull()).select("store_number").distinct()
+    labelled = stores.join(groups, stores["store_number"] == groups["node"], "left").select(
+        "store_number", F.coalesce("root", "store_number").alias("group_id"))
+    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labelled.join(sizes, "group_id").select("store_number", "group_id", "group_size")
