@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskline.llm.byte_pairs import BytePairs
+from caskline.llm.licence_digests import find_licences, known_digests
 from caskline.llm.line_repeats import drop_repeated_lines
+from caskline.llm.near_copies import copy_classes
 from caskline.llm.outlier_rules import STATISTICS, judge, with_statistics
 from caskline.llm.personal_data import KINDS, personal_data
 from caskline.llm.quality_votes import fit_quality, quality_score
@@ -53,6 +55,11 @@ def outlier_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge(spark.read.parquet(path)).select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return copy_classes(_table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that a mix by source weights takes."""
     mixed = mix_sources(_table(spark, tables_dir, "documents"))
@@ -89,3 +96,8 @@ def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def licence_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known licences and licence notices in the documents."""
+    return find_licences(_table(spark, tables_dir, "documents"), known_digests(spark))
