@@ -227,8 +227,11 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     (first.where("bands IS NOT NULL").select(F.col("doc_id").alias("text_id"), F.explode("bands").alias("band"))
      .distinct().write.parquet(f"{path}/bands"))
     bands = spark.read.parquet(f"{path}/bands")
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    bands.join(shared, "band").write.parquet(f"{path}/shared")
+    # Small sides of joins are stored first: Spark then knows their size, and splits the bands and
+    # digests that many rows share instead of joining them where they were counted.
+    (bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+     .write.parquet(f"{path}/shared_bands"))
+    bands.join(spark.read.parquet(f"{path}/shared_bands"), "band").write.parquet(f"{path}/shared")
 
     similar = F.arrow_udf(lambda a, b: pa.array([weighted_jaccard(x, y, idf.value) for x, y in
                                                  zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64()), "double")
@@ -244,8 +247,10 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     while True:
         # The leader of a band changes with every turn; only members of other classes are held against it.
         order = F.xxhash64("text_id", F.lit(turn))
-        leaders = members.groupBy("band").agg(F.min_by(F.struct("text_id", "root"), order).alias("leader"),
-                                              F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        (members.groupBy("band").agg(F.min_by(F.struct("text_id", "root"), order).alias("leader"),
+                                     F.min("root").alias("low"), F.max("root").alias("high"))
+         .where("low < high").select("band", "leader").write.parquet(f"{path}/leaders/{turn}"))
+        leaders = spark.read.parquet(f"{path}/leaders/{turn}")
         pairs = (members.join(leaders, "band").where(F.col("root") != F.col("leader.root"))
                  .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct())
         compared(pairs).write.parquet(f"{path}/links/turn={turn}")
