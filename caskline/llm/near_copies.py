@@ -6,10 +6,12 @@ copies when their weighted Jaccard similarity is at least 0.8.
 * A signature of each document is drawn by improved consistent weighted sampling: two
   documents share a sample with a probability equal to their weighted similarity.
 * Samples are banded. Documents that share a band are candidates; in every shared band
-  each document is held against one leader, so a group of any size costs one comparison
+  each document is held against a leader, so a group of any size costs one comparison
   a member, and the true similarity is computed from the shingles.
+  Two neighbouring bands together make a narrow band, which hardly any but near copies
+  share; it finds those whose own bands are crowded by documents with a common passage.
 * Documents linked so far form one class. Bands whose documents still belong to several
-  classes get another leader, until a round finds nothing new.
+  classes get other leaders, until a turn finds nothing new.
 
 Exact copies (the same words) are one text to all of this and join at the end.
 
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.operators.graph import connected_components
@@ -33,7 +35,8 @@ from caskline.sources.workspace import new_workspace
 
 WORDS = 5               # in a shingle
 SIMILARITY = 0.8
-BANDS, BAND_SAMPLES = 12, 3     # a pair at the least similarity shares a band with probability 0.9998
+BANDS, BAND_SAMPLES = 16, 4     # a pair at the least similarity shares a band with probability 0.9998
+LEADERS = 4             # of a band in each turn after the first
 FREQUENCY_BUCKETS = 1 << 16     # shingles that share a bucket share their document frequency
 BLOCK_BYTES = 1 << 20           # text handled at a time
 
@@ -186,6 +189,7 @@ def _described(idf) -> object:
                     samples = sampler(distinct, times * idf.value[_bucket(distinct)], firsts[some]).astype(np.uint64)
                     for k in range(BAND_SAMPLES):
                         keys = _scrambled(keys + samples[:, k::BAND_SAMPLES] + np.arange(1, BANDS + 1, dtype=np.uint64))
+                keys = np.hstack([keys, _scrambled(keys * _BASE + np.roll(keys, 1, axis=1))])
                 bands: list[np.ndarray | None] = [None] * len(block)
                 for row, key in zip(some, keys.view(np.int64), strict=True):
                     bands[row] = key
@@ -235,25 +239,32 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     similar = F.arrow_udf(lambda a, b: pa.array([weighted_jaccard(x, y, idf.value) for x, y in
                                                  zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64()), "double")
-    shingles = first.select(F.col("doc_id").alias("_id"), "shingles")
+    shingles = first.select(F.col("doc_id").alias("text_id"), "shingles")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar enough."""
-        ours, theirs = shingles.withColumnsRenamed({"_id": "a", "shingles": "x"}), shingles.withColumnsRenamed({"_id": "b", "shingles": "y"})
-        return pairs.join(ours, "a").join(theirs, "b").where(similar("x", "y") >= similarity).select("a", "b")
+        """The pairs (a, b) that are similar enough. Each text's shingles go to its pairs, and no others move."""
+        sides = pairs.select(F.explode(F.array("a", "b")).alias("text_id"), "a", "b")
+        return (shingles.join(sides, "text_id").groupBy("a", "b")
+                .agg(F.min_by("shingles", "text_id").alias("x"), F.max_by("shingles", "text_id").alias("y"))
+                .where(similar("x", "y") >= similarity).select("a", "b"))
 
     members = spark.read.parquet(f"{path}/shared").withColumn("root", F.col("text_id"))
     links, turn = None, 0
     while True:
-        # The leader of a band changes with every turn; only members of other classes are held against it.
-        order = F.xxhash64("text_id", F.lit(turn))
-        (members.groupBy("band").agg(F.min_by(F.struct("text_id", "root"), order).alias("leader"),
-                                     F.min("root").alias("low"), F.max("root").alias("high"))
-         .where("low < high").select("band", "leader").write.parquet(f"{path}/leaders/{turn}"))
+        # One leader, the same in as many bands as possible, joins most families at little cost. What is
+        # left is then held against several leaders a turn, others in every band.
+        order = F.xxhash64("text_id") if turn == 0 else F.xxhash64("text_id", "band", F.lit(turn))
+        place = F.row_number().over(Window.partitionBy("band").orderBy(order, "text_id"))
+        mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        mixed.select("band").write.parquet(f"{path}/mixed/{turn}")
+        members = members.join(spark.read.parquet(f"{path}/mixed/{turn}"), "band")
+        (members.withColumn("place", place).where(F.col("place") <= (1 if turn == 0 else LEADERS))
+         .select("band", F.struct("text_id", "root").alias("leader")).write.parquet(f"{path}/leaders/{turn}"))
         leaders = spark.read.parquet(f"{path}/leaders/{turn}")
-        pairs = (members.join(leaders, "band").where(F.col("root") != F.col("leader.root"))
-                 .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct())
-        compared(pairs).write.parquet(f"{path}/links/turn={turn}")
+        (members.join(leaders, "band").where(F.col("root") != F.col("leader.root"))
+         .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
+         .distinct().write.parquet(f"{path}/pairs/{turn}"))
+        compared(spark.read.parquet(f"{path}/pairs/{turn}")).write.parquet(f"{path}/links/turn={turn}")
         if spark.read.parquet(f"{path}/links/turn={turn}").isEmpty():
             break
         links = spark.read.parquet(f"{path}/links").select("a", "b")
