@@ -113,10 +113,12 @@ def repeated_line_owners(docs: DataFrame, min_chars: int = MIN_CHARS, min_docume
 
     path = new_workspace(spark, "line-suspects")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts.mapInArrow(suspects, f"doc_id {id_type}, key binary").write.parquet(path)
-    found = spark.read.parquet(path)
-    repeated = (found.groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-                .where(F.col("documents") >= min_documents).select("key", "keeper"))
+    texts.mapInArrow(suspects, f"doc_id {id_type}, key binary").write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found")
+    # Stored before the join, so that Spark can split a key that very many documents share.
+    (found.groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
+     .where(F.col("documents") >= min_documents).select("key", "keeper").write.parquet(f"{path}/repeated"))
+    repeated = spark.read.parquet(f"{path}/repeated")
     return (found.join(repeated, "key").where(F.col("doc_id") < F.col("keeper"))
             .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
 
