@@ -163,8 +163,10 @@ def fit_estimates(rates: DataFrame, path: str) -> DataFrame:
     for step in range(1, STEPS + 1):
         distances = (rates.join(spark.read.parquet(f"{path}/{step - 1}"), "_group")
                      .select("_group", *RATES, _distance({rate: F.col(rate) for rate in RATES}).alias("distance")))
-        reach = distances.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("reach"))
-        core = distances.join(reach, "_group").where("distance <= reach")
+        # Stored before the join, or a large group's documents would be joined where its reach was found.
+        (distances.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("reach"))
+         .write.parquet(f"{path}/reach/{step}"))
+        core = distances.join(spark.read.parquet(f"{path}/reach/{step}"), "_group").where("distance <= reach")
         moments = core.groupBy("_group").agg(
             *(F.avg(rate).alias(f"_m{i}") for i, rate in enumerate(RATES)),
             *((F.covar_pop(RATES[i], RATES[j]) / within + (LEAST_DEVIATION[i] ** 2 if i == j else 0.0)).alias(f"_c{i}{j}")
