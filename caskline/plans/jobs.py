@@ -30,7 +30,7 @@ def seeded(spark: SparkSession, tables_dir: str, label: str, with_history: bool
     root = new_workspace(spark, label)
     table = MonthTable(spark, f"{root}/sales")
     if with_history:
-        table.create(read(spark, tables_dir, "sales_history"))
+        table.adopt(f"{tables_dir.rstrip('/')}/sales_history.parquet")
     else:
         table.publish({})
     marks = BookmarkStore(spark, root)

@@ -12,6 +12,8 @@ Readers list only the folders the latest manifest names, so
 * a load that stops before publishing leaves the table exactly as it was (its
   files are never referenced, so nothing has to be cleaned up first);
 * a month whose last row moved away simply drops out of the manifest;
+* a table that exists already can be adopted where it lies: the manifest then
+  names its path instead of a commit for the months no load has rewritten;
 * a rerun writes a new commit id and never mixes with a stopped run's files.
 
 Rows are range-partitioned on (month, date) before the write, so a large month
@@ -22,6 +24,7 @@ Parquet row-group statistics prune date predicates inside a month.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +77,17 @@ class MonthTable:
         cols = self.table.stored_columns + [self.table.partition_column]
         if not chosen:
             return self.spark.createDataFrame([], self._schema()).select(*cols)
-        paths = [self._path(m, c) for m, c in chosen]
-        df = (self.spark.read.schema(self._schema())
-              .option("basePath", f"{self.root}/data").parquet(*paths))
-        return df.select(*cols)
+        rows = [self._adopted_rows(path, [m for m, c in chosen if c == path])
+                for path in sorted({c for _, c in chosen if "/" in c})]
+        if paths := [self._path(m, c) for m, c in chosen if "/" not in c]:
+            rows.append(self.spark.read.schema(self._schema()).option("basePath", f"{self.root}/data").parquet(*paths))
+        return reduce(DataFrame.unionByName, (df.select(*cols) for df in rows))
+
+    def _adopted_rows(self, path: str, months: list) -> DataFrame:
+        """Rows of an adopted table that still count: those of the months no load has rewritten."""
+        part = F.col(self.table.partition_column)
+        named = part.isin([m for m in months if m is not None])
+        return self.spark.read.parquet(path).where(named | part.isNull() if None in months else named)
 
     def keys(self, live: dict | None = None) -> DataFrame:
         """(key, month) of every current row; Parquet reads only the key column."""
@@ -126,6 +136,15 @@ class MonthTable:
         items = sorted(live.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))
         return self.manifest.write(self.spark.createDataFrame(items, _MANIFEST))
 
+    def adopt(self, path: str) -> None:
+        """Start from the stored table at ``path``, which carries the month column, without copying it.
+
+        The manifest names that table for every month it holds. A load then writes only
+        the months it changes; the adopted files are never altered.
+        """
+        months = self.spark.read.parquet(path).select(self.table.partition_column).distinct().collect()
+        self.publish({row[0]: _absolute(path) for row in months})
+
     def create(self, rows: DataFrame, expected_rows: int | None = None) -> dict:
         """First write: all rows in one commit, then publish their months."""
         commit = new_commit_id()
@@ -134,5 +153,9 @@ class MonthTable:
         return got
 
 
+def _absolute(path: str) -> str:
+    return path if "/" in path else f"./{path}"
+
+
 def new_commit_id() -> str:
     return "c" + uuid.uuid4().hex[:16]

@@ -2,7 +2,8 @@
 
 Each write adds folder ``v=<n>`` holding the whole new content in one file and
 never touches earlier versions, so a reader sees either the old or the new
-content, and a writer that dies half-way leaves the current version intact.
+content. A version counts once its ``_SUCCESS`` mark is there, so a write that dies
+half-way, and the folder it leaves behind, change nothing.
 Only for tables whose size is bounded independently of the data (manifests,
 bookmarks): the content passes through the Spark driver.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caskline.sources.workspace import list_names
+from caskline.sources.workspace import list_names, path_exists
 
 _MARK = "_row"   # 'data' rows carry content; one 'marker' row makes empty versions visible
 
@@ -29,14 +30,14 @@ class VersionedTable:
                                              T.StructField("v", T.LongType())]
         return T.StructType(fields)
 
-    def latest_version(self) -> int | None:
-        """Highest version written, from the folder names alone (no data is read).
+    def _versions(self) -> list[int]:
+        """Every version begun, newest first, finished or not."""
+        return sorted((int(n[2:]) for n in list_names(self.spark, self.path)
+                       if n.startswith("v=") and n[2:].isdigit()), reverse=True)
 
-        A version folder appears when its single file has been committed.
-        """
-        versions = [int(n[2:]) for n in list_names(self.spark, self.path)
-                    if n.startswith("v=") and n[2:].isdigit()]
-        return max(versions) if versions else None
+    def latest_version(self) -> int | None:
+        """Highest version whose write finished (no data is read)."""
+        return next((v for v in self._versions() if path_exists(self.spark, f"{self.path}/v={v}/_SUCCESS")), None)
 
     def read(self) -> DataFrame:
         """The current content (empty with the table's schema before the first write)."""
@@ -50,7 +51,7 @@ class VersionedTable:
 
     def write(self, content: DataFrame) -> int:
         """Store ``content`` (same columns as the schema) as the next version."""
-        v = (self.latest_version() or 0) + 1
+        v = max(self._versions(), default=0) + 1
         data = content.select(*self.schema.names).withColumn(_MARK, F.lit("data"))
         loose = T.StructType([T.StructField(f.name, f.dataType, True) for f in self.schema.fields])
         marker = self.spark.createDataFrame([(None,) * len(self.schema.names)], loose) \
