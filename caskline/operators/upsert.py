@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 from caskline import spec as S
 from caskline.functions.parsing import month_of
 
-# Row-count limit under which a batch (or its key set) is broadcast. A typed
-# sales row is well under 1 KiB, so this keeps a broadcast below ~1 GiB.
-BROADCAST_ROWS = 1_000_000
-
 INSERT = "insert"
 UPDATE = "update"
 KEEP = "keep"
@@ -53,59 +49,47 @@ def _merged_columns(table: S.TableSpec, matched, t: str, b: str):
 
 
 def upsert(target: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES,
-           batch_rows: int | None = None, matched_keys: DataFrame | None = None) -> DataFrame:
+           matched_keys: DataFrame | None = None) -> DataFrame:
     """Merged rows with an ``_action`` tag (insert, update or keep).
 
     ``target`` and ``batch`` both carry the stored columns, ``batch`` one row
-    per key. ``batch_rows``, when given and under ``BROADCAST_ROWS``, selects
-    the broadcast form; ``matched_keys`` (batch keys present in the target)
-    may be supplied when already known, saving a pass over the target.
+    per key. The target is on the outer side of its join, so Spark may broadcast
+    the batch when its measured size allows that, and shuffles both otherwise.
+    ``matched_keys`` (batch keys present in the target) may be supplied when
+    already known, saving a pass over the target.
     """
     key = table.key.target
     cols = table.stored_columns
     t = target.select(*cols).withColumn("_present", F.lit(True)).alias("t")
     b = batch.select(*cols).withColumn("_present", F.lit(True)).alias("b")
-    small = batch_rows is not None and batch_rows <= BROADCAST_ROWS
-    if not small:
-        joined = t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full_outer")
-        return joined.select(*_merged_columns(table, None, "t", "b"))
-    updated = t.join(F.broadcast(b), F.col(f"t.{key}") == F.col(f"b.{key}"), "left")
-    kept_or_updated = updated.select(*_merged_columns(table, None, "t", "b"))
+    kept_or_updated = (t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "left")
+                       .select(*_merged_columns(table, None, "t", "b")))
     if matched_keys is None:
-        matched_keys = target.select(key).join(F.broadcast(batch.select(key)), key, "left_semi")
-    inserted = (batch.select(*cols)
-                .join(F.broadcast(matched_keys.select(key)), key, "left_anti")
-                .withColumn("_action", F.lit(INSERT)))
+        matched_keys = target.select(key).join(batch.select(key), key, "left_semi")
+    inserted = batch.select(*cols).join(matched_keys.select(key), key, "left_anti").withColumn("_action", F.lit(INSERT))
     return kept_or_updated.unionByName(inserted)
 
 
-def upsert_rows(target: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES,
-                batch_rows: int | None = None) -> DataFrame:
+def upsert_rows(target: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
     """The stored table after the upsert: one row per key, stored columns only."""
-    return upsert(target, batch, table, batch_rows).drop("_action")
+    return upsert(target, batch, table).drop("_action")
 
 
-def matched_key_months(target_keys: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES,
-                       batch_rows: int | None = None) -> DataFrame:
+def matched_key_months(target_keys: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
     """(key, stored month) of batch keys present in the target.
 
-    Only the key and month columns of the target are read; with a small batch
-    the batch keys are broadcast, so the target is scanned without a shuffle.
+    Only the key and month columns of the target are read.
     """
     key = table.key.target
-    keys = batch.select(key)
-    if batch_rows is not None and batch_rows <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
-    return target_keys.select(key, table.partition_column).join(keys, key, "left_semi")
+    return target_keys.select(key, table.partition_column).join(batch.select(key), key, "left_semi")
 
 
-def affected_months(target_keys: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES,
-                    batch_rows: int | None = None) -> DataFrame:
+def affected_months(target_keys: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
     """Months the upsert rewrites: the batch's months plus the months its keys live in now."""
     part = table.partition_column
     in_batch = batch.select(month_of(table.date.target).alias(part)).distinct() \
         .withColumn("in_batch", F.lit(True))
-    in_target = matched_key_months(target_keys, batch, table, batch_rows).select(part).distinct() \
+    in_target = matched_key_months(target_keys, batch, table).select(part).distinct() \
         .withColumn("in_target", F.lit(True))
     return (in_batch.join(in_target, in_batch[part].eqNullSafe(in_target[part]), "full_outer")
             .select(F.coalesce(in_batch[part], in_target[part]).alias(part),
@@ -114,23 +98,22 @@ def affected_months(target_keys: DataFrame, batch: DataFrame, table: S.TableSpec
 
 
 def merge_metrics(target_keys: DataFrame, batch: DataFrame, source_rows: int,
-                  table: S.TableSpec = S.SALES, batch_rows: int | None = None) -> DataFrame:
+                  table: S.TableSpec = S.SALES) -> DataFrame:
     """One row: batch keys inserted, batch keys updated, and source rows read."""
     key = table.key.target
-    matched = matched_key_months(target_keys, batch, table, batch_rows).select(key)
+    matched = matched_key_months(target_keys, batch, table).select(key)
     flagged = batch.select(key).join(matched.withColumn("_m", F.lit(True)), key, "left")
     counts = flagged.agg(F.count_if(F.col("_m").isNull()).alias("inserted"),
                          F.count_if(F.col("_m")).alias("updated"))
     return counts.withColumn("source_rows", F.lit(source_rows).cast("bigint"))
 
 
-def moved_keys(target: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES,
-               batch_rows: int | None = None) -> DataFrame:
+def moved_keys(target: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
     """Batch keys whose stored month differs from the month of their new sale date."""
     key = table.key.target
     part = table.partition_column
     old = matched_key_months(target.select(key, month_of(table.date.target).alias(part)),
-                             batch, table, batch_rows)
+                             batch, table)
     new = batch.select(key, month_of(table.date.target).alias("new_month"))
     return (old.join(new, key)
             .where(~F.col(part).eqNullSafe(F.col("new_month")))

@@ -5,16 +5,39 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskline import spec as S
 from caskline.operators import bookmarks as B
 from caskline.plans import params
 from caskline.plans.tables import read
 from caskline.sources.bookmarks import upsert_bookmark
+from caskline.sources.workspace import path_exists
+
+
+def _bookmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bookmark table, empty before the first load has made one."""
+    if path_exists(spark, f"{tables_dir.rstrip('/')}/load_watermarks.parquet"):
+        return read(spark, tables_dir, "load_watermarks")
+    return spark.createDataFrame([], S.BOOKMARK_SCHEMA)
 
 
 def watermark_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.watermark_status(read(spark, tables_dir, "load_watermarks"))
+    return B.watermark_status(_bookmarks(spark, tables_dir))
+
+
+def status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer to every status request: the pipeline's bookmark, if any, and its next start."""
+    asked = read(spark, tables_dir, "run_requests").where(F.col("mode") == "status")
+    return B.status_of(asked, _bookmarks(spark, tables_dir)).select(
+        "request_id", "pipeline_name", "last_loaded_date", "next_since")
+
+
+STATUS_REQUESTS_SQL = """
+SELECT request_id, r.pipeline_name, last_loaded_date,
+       CAST(coalesce(last_loaded_date + INTERVAL 1 DAY, DATE '2012-01-01') AS DATE) AS next_since
+FROM run_requests r LEFT JOIN load_watermarks USING (pipeline_name) WHERE mode = 'status'
+"""
 
 
 WATERMARK_STATUS_SQL = """

@@ -76,8 +76,7 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: MonthTable, run_ts: dt.datetime,
-                workspace: str, order: Column | None = None, stop_at: str | None = None,
-                batch_rows: int | None = None) -> dict:
+                workspace: str, order: Column | None = None, stop_at: str | None = None) -> dict:
     """Collapse, type and upsert checked raw rows into the table; publish a new version.
 
     Returns counts observed while writing: inserted and updated keys, months
@@ -90,7 +89,7 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: MonthTable, ru
 
     live = table.live()
     keys = table.keys(live)
-    matched = stage(spark, matched_key_months(keys, batch, spec, batch_rows), f"{workspace}/matched")
+    matched = stage(spark, matched_key_months(keys, batch, spec), f"{workspace}/matched")
     part = spec.partition_column
     # Both month lists in one small job; bounded by the number of months.
     months = (batch.select(F.date_format(spec.date.target, "yyyy-MM").alias(part))
@@ -98,8 +97,10 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: MonthTable, ru
     affected = {r[0] for r in months}
 
     _stop(stop_at, BEFORE_WRITE)
+    if not affected:    # an empty batch changes nothing
+        return {"inserted": 0, "updated": 0, "months_rewritten": 0, "affected_months": [], "commit": None}
     target = table.read(months=affected, live=live)
-    merged = upsert(target, batch, spec, batch_rows=batch_rows, matched_keys=matched)
+    merged = upsert(target, batch, spec, matched_keys=matched)
     commit = new_commit_id()
     got = table.write_months(merged, commit)
     _stop(stop_at, DURING_WRITE)
@@ -153,8 +154,7 @@ def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmar
     if health.get("outside"):
         log.warning("%d records are outside the requested window (%s to %s)",
                     health["outside"], window.since, window.until)
-    result = merge_batch(spark, raw, table, run_ts, workspace, stop_at=stop_at,
-                         batch_rows=health["total"])
+    result = merge_batch(spark, raw, table, run_ts, workspace, stop_at=stop_at)
     _stop(stop_at, BEFORE_BOOKMARK)
     bookmarks.set(pipeline, new_mark, health["total"], run_ts)
     summary.update(status="success", records_loaded=health["total"], **result)
@@ -177,8 +177,7 @@ def load_records(spark: SparkSession, records: DataFrame, table: MonthTable, boo
     raw = stage(spark, records.select(*table.table.raw_fields, order.alias("_order")), f"{workspace}/raw")
     health = checks.batch_health(raw, table=table.table)
     checks.gate(health, table.table)
-    result = merge_batch(spark, raw, table, run_ts, workspace, order=F.col("_order"), stop_at=stop_at,
-                         batch_rows=health["total"])
+    result = merge_batch(spark, raw, table, run_ts, workspace, order=F.col("_order"), stop_at=stop_at)
     _stop(stop_at, BEFORE_BOOKMARK)
     bookmarks.set(pipeline, until, health["total"], run_ts)
     return {"status": "success", "records_loaded": health["total"],

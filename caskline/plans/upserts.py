@@ -1,8 +1,7 @@
 """Named queries about a windowed upsert, computed without writing anything.
 
 The batch is the raw feed's window, collapsed per key and typed; the target is
-the stored sales table. Batch-sized sides are broadcast once their row count
-has been checked, so the target is scanned without being shuffled.
+the stored sales table.
 """
 
 from __future__ import annotations
@@ -19,11 +18,10 @@ from caskline.plans import params, sales_sql
 from caskline.plans.tables import read
 
 
-def _batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, int]:
-    """(window rows as delivered, collapsed typed batch, number of window rows)."""
+def _batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(window rows as delivered, collapsed typed batch)."""
     raw = date_window_filter(read(spark, tables_dir, "sale_records"), params.WINDOW_SINCE, params.WINDOW_UNTIL)
-    rows = raw.count()
-    return raw, collapse_duplicate_keys(raw, params.RUN_TS), rows
+    return raw, collapse_duplicate_keys(raw, params.RUN_TS)
 
 
 def _target(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,27 +29,27 @@ def _target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, batch, rows = _batch(spark, tables_dir)
-    return U.upsert_rows(_target(spark, tables_dir), batch, batch_rows=rows)
+    _, batch = _batch(spark, tables_dir)
+    return U.upsert_rows(_target(spark, tables_dir), batch)
 
 
 def affected_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, batch, rows = _batch(spark, tables_dir)
+    _, batch = _batch(spark, tables_dir)
     target = _target(spark, tables_dir)
     keys = target.select(S.SALES.key.target, month_of("sale_date").alias(S.SALES.partition_column))
-    return U.affected_months(keys, batch, batch_rows=rows)
+    return U.affected_months(keys, batch)
 
 
 def merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, batch, rows = _batch(spark, tables_dir)
+    raw, batch = _batch(spark, tables_dir)
     target = _target(spark, tables_dir)
     keys = target.select(S.SALES.key.target, month_of("sale_date").alias(S.SALES.partition_column))
-    return U.merge_metrics(keys, batch, rows, batch_rows=rows)
+    return U.merge_metrics(keys, batch, raw.count())
 
 
 def moved_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, batch, rows = _batch(spark, tables_dir)
-    return U.moved_keys(_target(spark, tables_dir), batch, batch_rows=rows)
+    _, batch = _batch(spark, tables_dir)
+    return U.moved_keys(_target(spark, tables_dir), batch)
 
 
 def changed_rows_since_load(spark: SparkSession, tables_dir: str) -> DataFrame:

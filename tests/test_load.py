@@ -96,7 +96,7 @@ def test_emptied_month_drops_out(spark, small):
     assert set(table.live()) == {"2019-01"}
     moved = [("K1", "2019-02-01") + (None,) * 22 + (dt.datetime(2019, 2, 2),)]
     ws = new_workspace(spark, "t-empty-ws")
-    L.merge_batch(spark, spark.createDataFrame(moved, raw.schema), table, RUN, ws, batch_rows=1)
+    L.merge_batch(spark, spark.createDataFrame(moved, raw.schema), table, RUN, ws)
     assert set(table.live()) == {"2019-02"}
     rows = table.read().collect()
     assert [(r.invoice_item_number, r.sale_month) for r in rows] == [("K1", "2019-02")]

@@ -53,30 +53,30 @@ EXPECTED = {
 
 
 def test_broadcast_and_shuffle_forms_agree(spark):
-    small = U.upsert_rows(_target(spark), _batch(spark), batch_rows=3)
-    big = U.upsert_rows(_target(spark), _batch(spark), batch_rows=None)
+    small = U.upsert_rows(_target(spark), F.broadcast(_batch(spark)))
+    big = U.upsert_rows(_target(spark), _batch(spark).hint("merge"))
     assert _by_key(small) == EXPECTED
     assert _by_key(big) == EXPECTED
 
 
 def test_actions_and_metrics(spark):
-    merged = U.upsert(_target(spark), _batch(spark), batch_rows=3)
+    merged = U.upsert(_target(spark), _batch(spark))
     counts = {r[0]: r[1] for r in merged.groupBy("_action").count().collect()}
     assert counts == {"insert": 1, "update": 2, "keep": 1}
     keys = _target(spark).select("invoice_item_number", F.date_format("sale_date", "yyyy-MM").alias("sale_month"))
-    m = U.merge_metrics(keys, _batch(spark), 3, batch_rows=3).collect()[0]
+    m = U.merge_metrics(keys, _batch(spark), 3).collect()[0]
     assert (m.inserted, m.updated, m.source_rows) == (1, 2, 3)
 
 
 def test_replay_changes_only_the_stamp(spark):
-    once = U.upsert_rows(_target(spark), _batch(spark), batch_rows=3)
-    twice = U.upsert_rows(once, _batch(spark), batch_rows=3)
+    once = U.upsert_rows(_target(spark), _batch(spark))
+    twice = U.upsert_rows(once, _batch(spark))
     assert _by_key(once) == _by_key(twice)
 
 
 def test_null_kept_column_stays_null(spark):
     target = _rows(spark, [("C", dt.date(2019, 1, 6), "Old", None, "30", T0)])
-    out = _by_key(U.upsert_rows(target, _batch(spark), batch_rows=3))
+    out = _by_key(U.upsert_rows(target, _batch(spark)))
     assert out["C"][2] is None
 
 
