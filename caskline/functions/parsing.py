@@ -12,13 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and ASCII digits, with spaces around.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Optional sign, digits with an optional fraction, optional exponent, with spaces around.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # Four-digit year, one- or two-digit month and day.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-# Wide enough to hold any decimal of interest exactly.
-_WIDE_DECIMAL = "decimal(38,18)"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,3})?"
+# The coordinates member of a JSON object, if it is an array of exactly two numbers.
+_TWO_NUMBERS = rf'"coordinates"\s*:\s*\[\s*({_JSON_NUMBER})\s*,\s*({_JSON_NUMBER})\s*\]'
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +45,7 @@ def integer_valid(c: Column | str) -> Column:
 
 def integer_fits(c: Column | str, digits: int) -> Column:
     """An integer of at most ``digits`` significant digits (leading zeros aside)."""
-    return _col(c).rlike(rf"^ *[+-]?0*[0-9]{{1,{digits}}} *$")
+    return _col(c).rlike(rf"^ *[+-]?0*[0-9]{{1,{digits}}} *\z")
 
 
 def decimal_numeric(c: Column | str) -> Column:
@@ -77,15 +78,33 @@ def sale_date(c: Column | str) -> Column:
 
 
 def plain_number(text: Column) -> Column:
-    """Shortest exact decimal text of a JSON number: no exponent, no trailing zeros; null if not a number."""
-    d = text.try_cast(_WIDE_DECIMAL)
-    trimmed = F.rtrim(F.rtrim(d.cast("string"), F.lit("0")), F.lit("."))
-    return F.when(trimmed == F.lit("-0"), F.lit("0")).otherwise(trimmed)
+    """Shortest exact decimal text of a JSON number: no exponent, no trailing zeros; null if not a number.
+
+    Works on the digits, so none is lost however many there are.
+    """
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]{1,3}))?\z", group)
+
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))       # digits before the point
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), digits,
+                      F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    whole = F.regexp_replace(F.substring(padded, F.lit(1), F.greatest(point, F.lit(0))), r"^0+(?=.)", "")
+    fraction = F.rtrim(F.substring(padded, F.greatest(point, F.lit(0)) + 1, F.length(padded)), F.lit("0"))
+    value = F.concat(F.when(whole == "", F.lit("0")).otherwise(whole), F.when(fraction != "", F.concat(F.lit("."), fraction))
+                     .otherwise(F.lit("")))
+    return F.when(digits != "", F.when(value == "0", value).otherwise(F.concat(part(1), value)))
 
 
 def geojson_coordinates(c: Column | str) -> Column:
-    """The ``coordinates`` member of a JSON object, each element as its JSON text."""
-    return F.from_json(_col(c), "coordinates array<string>").getField("coordinates")
+    """The two numbers of the ``coordinates`` member of a JSON object, as written; null for anything else.
+
+    Quoted numbers are text and don't count.
+    """
+    parsed = F.from_json(_col(c), "coordinates array<string>").getField("coordinates")
+    return F.when(
+        (F.size(parsed) == 2) & _col(c).rlike(_TWO_NUMBERS),
+        F.array(F.regexp_extract(_col(c), _TWO_NUMBERS, 1), F.regexp_extract(_col(c), _TWO_NUMBERS, 2)))
 
 
 def point_parts(xy: Column) -> tuple[Column, Column, Column]:

@@ -59,3 +59,17 @@ def test_utc_date_ignores_session_zone(spark):
 
 def test_county_leading_zeros(spark):
     assert _one(spark, ["007", "7", "0", "00", None, "70"], P.strip_leading_zeros) == ["7", "7", "0", "0", None, "70"]
+
+
+def test_numbers_end_with_the_text(spark):
+    row = spark.range(1).select(P.integer_valid(F.lit("12\n")).alias("i"), P.decimal_valid(F.lit("1.5\n")).alias("d")).first()
+    assert not row.i and not row.d
+
+
+def test_geojson_numbers_are_exact_and_unquoted(spark):
+    cases = {'{"coordinates": ["1", "2"]}': None, '{"coordinates": [1, "2"]}': None, '{"coordinates": [1, 2, 3]}': None,
+             '{"coordinates": [-93.12345678901234567, 41.50]}': "POINT (-93.12345678901234567 41.5)",
+             '{"coordinates": [1e-20, 1.25E2]}': "POINT (0.00000000000000000001 125)",
+             '{"coordinates": [-0.0, 100]}': "POINT (0 100)", "POINT (1 2)": "POINT (1 2)"}
+    got = spark.createDataFrame([(k,) for k in cases], "c string").select("c", P.geojson_to_wkt("c").alias("w")).collect()
+    assert {r.c: r.w for r in got} == cases
