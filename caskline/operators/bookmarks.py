@@ -28,6 +28,16 @@ def watermark_status(bookmarks: DataFrame) -> DataFrame:
                             F.date_add("last_loaded_date", 1).alias("next_since"))
 
 
+def status_of(requests: DataFrame, bookmarks: DataFrame) -> DataFrame:
+    """``requests`` with the last loaded date of each ``pipeline_name`` and where its next run starts.
+
+    A name without a bookmark, compared exactly, has no date and starts at the first day of the data.
+    """
+    marks = bookmarks.select("pipeline_name", "last_loaded_date")
+    return requests.join(marks, "pipeline_name", "left").withColumn(
+        "next_since", F.coalesce(F.date_add("last_loaded_date", 1), F.lit(EPOCH)))
+
+
 def watermark_lag(bookmarks: DataFrame, today: dt.date) -> DataFrame:
     behind = F.datediff(F.date_sub(F.lit(today), 1), F.col("last_loaded_date")).cast("int")
     state = F.when(behind == 0, "current").when(behind > 0, "behind").otherwise("ahead")

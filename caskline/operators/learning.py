@@ -103,41 +103,44 @@ def weekly_store_dollars(sales: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("sale_dollars"), F.lit(0)).cast("double").alias("dollars")))
 
 
-def forecast_weekly(weekly: DataFrame, horizon: int = 4, history_weeks: int = 26,
-                    as_of: dt.date | None = None) -> DataFrame:
-    """Per store, a linear trend fitted to its last ``history_weeks`` weeks, projected ``horizon`` weeks on.
+def last_full_week(day: dt.date) -> dt.date:
+    """Monday of the newest week whose working days are over by ``day``."""
+    monday = day - dt.timedelta(days=day.weekday())
+    return monday if day.weekday() >= 4 else monday - dt.timedelta(weeks=1)
 
-    Weeks inside the store's active span with no sales count as zero. The fit
-    is closed-form least squares from five sums per store, so it is one
-    aggregation, whatever the number of stores. Forecasts are floored at zero.
+
+def forecast_weekly(weekly: DataFrame, last: dt.date | None, horizon: int = 4,
+                    half_life_weeks: float = 104) -> DataFrame:
+    """Per store, a linear trend over its whole history up to week ``last``, projected ``horizon`` weeks on.
+
+    A week counts half as much as one ``half_life_weeks`` later. Weeks without sales since
+    the store's first week count as zero. The fit is closed-form least squares from five
+    sums per store. A store that has only sold after ``last`` is forecast from those weeks.
+    Forecasts are floored at zero.
     """
-    last = weekly.agg(F.max("week_start")).collect()[0][0] if as_of is None else as_of
     if last is None:
         return weekly.sparkSession.createDataFrame(
             [], "store_number string, week_start date, horizon int, forecast_dollars double")
-    start = last - dt.timedelta(weeks=history_weeks - 1)
-    recent = weekly.where(F.col("week_start").between(F.lit(start), F.lit(last)))
-    spans = recent.groupBy("store_number").agg(F.min("week_start").alias("first"))
-    grid = spans.select("store_number", F.explode(F.sequence("first", F.lit(last), F.expr("INTERVAL 7 DAYS")))
-                        .alias("week_start"))
-    filled = grid.join(recent, ["store_number", "week_start"], "left").fillna({"dollars": 0.0})
+    first = weekly.groupBy("store_number").agg(F.min("week_start").alias("first"))
+    grid = first.select("store_number", F.explode(F.sequence("first", F.greatest("first", F.lit(last)),
+                                                             F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    filled = grid.join(weekly, ["store_number", "week_start"], "left").fillna({"dollars": 0.0})
     x = (F.datediff("week_start", F.lit(last)) / 7).cast("double")
+    w = F.pow(F.lit(0.5), -x / half_life_weeks)
     fit = filled.groupBy("store_number").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum("dollars").alias("sy"),
-        F.sum(x * F.col("dollars")).alias("sxy"), F.sum(x * x).alias("sxx"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("s"), F.sum(w * x).alias("sx"), F.sum(w * F.col("dollars")).alias("sy"),
+        F.sum(w * x * F.col("dollars")).alias("sxy"), F.sum(w * x * x).alias("sxx"))
+    slope = F.when(F.col("n") > 1, (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy"))
+                   / F.nullif(F.col("s") * F.col("sxx") - F.col("sx") * F.col("sx"), F.lit(0.0))).otherwise(0.0)
+    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("s"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    out = fit.select("store_number", "slope", "intercept", steps)
-    return out.select("store_number",
-                      F.date_add(F.lit(last), F.col("horizon") * 7).alias("week_start"),
-                      F.col("horizon").cast("int").alias("horizon"),
-                      F.greatest(F.col("intercept") + F.col("slope") * F.col("horizon"), F.lit(0.0))
-                      .alias("forecast_dollars"))
+    return fit.select("store_number", "slope", "intercept", steps).select(
+        "store_number", F.date_add(F.lit(last), F.col("horizon") * 7).alias("week_start"),
+        F.col("horizon").cast("int").alias("horizon"),
+        F.greatest(F.col("intercept") + F.col("slope") * F.col("horizon"), F.lit(0.0)).alias("forecast_dollars"))
 
 
 def store_demand_forecast(sales: DataFrame, horizon: int = 4) -> DataFrame:
-    return forecast_weekly(weekly_store_dollars(sales), horizon)
-
-
+    """Weekly dollars of every store for the weeks after the newest full week."""
+    newest = sales.agg(F.max("sale_date")).first()[0]
+    return forecast_weekly(weekly_store_dollars(sales), newest and last_full_week(newest), horizon)

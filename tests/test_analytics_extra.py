@@ -10,7 +10,7 @@ from caskline.operators import graph as G
 from caskline.operators import learning as ML
 from caskline.operators import sketches as K
 from caskline.operators import bookmarks as B
-from caskline.plans import analytics
+from caskline.plans import analytics, bookmarks
 from caskline.plans.tables import read
 from caskline.sources.workspace import shared_root
 
@@ -137,7 +137,7 @@ def test_forecast_follows_a_linear_trend(spark):
     start = dt.date(2024, 1, 1)
     rows = [("S1", start + dt.timedelta(weeks=i), float(100 + 10 * i)) for i in range(30)]
     weekly = spark.createDataFrame(rows, "store_number string, week_start date, dollars double")
-    out = {r.horizon: r.forecast_dollars for r in ML.forecast_weekly(weekly, horizon=2).collect()}
+    out = {r.horizon: r.forecast_dollars for r in ML.forecast_weekly(weekly, start + dt.timedelta(weeks=29), horizon=2).collect()}
     assert abs(out[1] - 400.0) < 1e-6 and abs(out[2] - 410.0) < 1e-6
 
 
@@ -179,3 +179,32 @@ def test_request_replay(spark):
     assert fwd[4] == ("success", d(2020, 1, 5))
     assert fwd[5] == ("success", d(2020, 1, 7))
     assert fwd[6] == ("success", d(2020, 1, 7))
+
+
+def test_identity_groups_follow_a_long_chain(spark):
+    """150 made-up stores, each sharing one address with the next."""
+    rows = [(f"{i:03}", f"{i + side} Main St", "50001") for i in range(150) for side in (0, 1)]
+    sales = spark.createDataFrame(rows, "store_number string, address string, zip_code string")
+    assert {(r.group_id, r.group_size) for r in G.store_identity_groups(sales).collect()} == {("000", 150)}
+
+
+def test_forecast_beats_the_recent_mean(spark, tables):
+    """Four held-out weeks, forecast from everything before them."""
+    sales = read(spark, tables, "sales_history")
+    weekly = ML.weekly_store_dollars(sales).cache()
+    last = dt.date(2025, 5, 26)
+    before = weekly.where(F.col("week_start") <= F.lit(last))
+    ours = ML.forecast_weekly(before, last)
+    recent = before.where(F.col("week_start") > F.lit(last - dt.timedelta(weeks=4))).groupBy("store_number") \
+        .agg((F.sum("dollars") / 4).alias("mean"))
+    both = (ours.join(weekly, ["store_number", "week_start"], "left").join(recent, "store_number", "left")
+            .fillna(0.0, ["dollars", "mean"]))
+    error = both.agg(F.avg((F.col("forecast_dollars") - F.col("dollars")) ** 2).alias("ours"),
+                     F.avg((F.col("mean") - F.col("dollars")) ** 2).alias("recent")).first()
+    assert error.ours < error.recent
+    stores = sales.where("store_number IS NOT NULL AND sale_date IS NOT NULL").select("store_number").distinct().count()
+    assert ML.store_demand_forecast(sales).select("store_number").distinct().count() == stores
+
+
+def test_status_of_a_missing_bookmark_table(spark, tmp_path):
+    assert bookmarks.watermark_status(spark, str(tmp_path)).count() == 0
