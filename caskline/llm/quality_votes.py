@@ -77,14 +77,16 @@ def _profiles(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([trigram_profile(text).tobytes() for text in batch.to_pylist()], pa.binary())
 
 
-def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityVotes:
-    """Fit on (doc_id, text, quality), the label being 0 or 1; other rows don't count.
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityVotes:
+    """Fit on the texts of ``docs`` (doc_id, text) with ``labels`` (doc_id, quality), the quality being 0 or 1.
 
-    At most ``sample_rows`` rows are used, those with the smallest hashes of their
-    doc_id, so the driver holds as much for any corpus. At least one is needed.
+    At most ``sample_rows`` labels are used, those with the smallest hashes of their
+    doc_id, so the driver holds as much for any corpus, and only their texts are moved.
+    Labels of other values don't count. At least one labelled document is needed.
     """
-    chosen = (labelled.where(F.col("quality").isin(0, 1)).select("doc_id", "text", "quality")
+    sample = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     rows = chosen.select(F.arrow_udf(_profiles, "binary")("text").alias("profile"), "quality").toArrow()
     if not rows.num_rows:
         raise ValueError("no labelled documents to learn from")

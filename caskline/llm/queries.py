@@ -36,7 +36,7 @@ def quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labelled = _table(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out)
-    model = fit_quality(docs.join(labelled, "doc_id"))
+    model = fit_quality(docs, labelled)
     return (docs.select("doc_id", held_out.alias("held_out"), quality_score(spark, model, "text").alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
 
