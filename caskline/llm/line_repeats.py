@@ -15,6 +15,7 @@ for them only shuffles more hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def _filter_positions(min_chars: int, bits: int, segment_bits: int):
             where, times = np.unique(hashes % np.uint64(bits), return_counts=True)
             segment, inside = where // segment_bits, (where % segment_bits).astype(np.int32)
             starts = np.flatnonzero(np.diff(segment, prepend=-1.0))
-            groups = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(where)], strict=True)]
+            groups = [slice(a, b) for a, b in pairwise([*starts, len(where)])]
             yield pa.record_batch([pa.array([int(segment[g.start]) for g in groups], pa.int32()),
                                    pa.array([inside[g][times[g] == 1] for g in groups], pa.list_(pa.int32())),
                                    pa.array([inside[g][times[g] > 1] for g in groups], pa.list_(pa.int32()))],
