@@ -239,16 +239,24 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     similar = F.arrow_udf(lambda a, b: pa.array([weighted_jaccard(x, y, idf.value) for x, y in
                                                  zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64()), "double")
-    shingles = first.select(F.col("doc_id").alias("text_id"), "shingles")
+    # Only texts that share a band are ever compared: their shingles are picked out once.
+    shared = spark.read.parquet(f"{path}/shared")
+    (shared.select("text_id").distinct().join(texts, "text_id").select("text_id", "digest")
+     .write.parquet(f"{path}/candidates"))
+    candidates = spark.read.parquet(f"{path}/candidates")
+    (documents.join(candidates, (documents["doc_id"] == candidates["text_id"]) & (documents["digest"] == candidates["digest"]),
+                    "left_semi")
+     .select(F.col("doc_id").alias("text_id"), "shingles").write.parquet(f"{path}/shingles"))
+    shingles = spark.read.parquet(f"{path}/shingles")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar enough. Each text's shingles go to its pairs, and no others move."""
+        """The pairs (a, b) that are similar enough. Each text's shingles go to its pairs."""
         sides = pairs.select(F.explode(F.array("a", "b")).alias("text_id"), "a", "b")
         return (shingles.join(sides, "text_id").groupBy("a", "b")
                 .agg(F.min_by("shingles", "text_id").alias("x"), F.max_by("shingles", "text_id").alias("y"))
                 .where(similar("x", "y") >= similarity).select("a", "b"))
 
-    members = spark.read.parquet(f"{path}/shared").withColumn("root", F.col("text_id"))
+    members = shared.withColumn("root", F.col("text_id"))
     links, turn = None, 0
     while True:
         # One leader, the same in as many bands as possible, joins most families at little cost. What is
@@ -261,16 +269,19 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         (members.withColumn("place", place).where(F.col("place") <= (1 if turn == 0 else LEADERS))
          .select("band", F.struct("text_id", "root").alias("leader")).write.parquet(f"{path}/leaders/{turn}"))
         leaders = spark.read.parquet(f"{path}/leaders/{turn}")
-        (members.join(leaders, "band").where(F.col("root") != F.col("leader.root"))
-         .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
-         .distinct().write.parquet(f"{path}/pairs/{turn}"))
-        compared(spark.read.parquet(f"{path}/pairs/{turn}")).write.parquet(f"{path}/links/turn={turn}")
+        pairs = (members.join(leaders, "band").where(F.col("root") != F.col("leader.root"))
+                 .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
+                 .distinct())
+        if turn:        # each pair is compared once
+            pairs = pairs.join(spark.read.parquet(f"{path}/pairs").select("a", "b"), ["a", "b"], "left_anti")
+        pairs.write.parquet(f"{path}/pairs/turn={turn}")
+        compared(spark.read.parquet(f"{path}/pairs/turn={turn}")).write.parquet(f"{path}/links/turn={turn}")
         if spark.read.parquet(f"{path}/links/turn={turn}").isEmpty():
             break
         links = spark.read.parquet(f"{path}/links").select("a", "b")
         connected_components(links).write.parquet(f"{path}/classes/{turn}")
         classes = spark.read.parquet(f"{path}/classes/{turn}")
-        members = (spark.read.parquet(f"{path}/shared").join(classes, F.col("text_id") == F.col("node"), "left")
+        members = (shared.join(classes, F.col("text_id") == F.col("node"), "left")
                    .select("text_id", "band", F.coalesce("root", "text_id").alias("root")))
         turn += 1
     named = texts.select("digest", F.col("text_id").alias("class_id"))
