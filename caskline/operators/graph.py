@@ -3,16 +3,18 @@
 Each round every node hooks to its smallest neighbour, chains of hooks are cut short
 by pointer jumping, and the links are redrawn between the remaining roots. At least
 half of the nodes with links disappear in a round, so a chain of any length settles in
-a number of rounds that grows with its logarithm. Rounds are checkpointed to the
-shared checkpoint folder: lineage stays short and a lost executor repeats one step.
+a number of rounds that grows with its logarithm. Each step is stored in the shared
+checkpoint folder: lineage stays short and a lost executor repeats one step.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskline.sources.workspace import shared_root
+from caskline.sources.workspace import new_workspace
 
 
 def _mapped(frame: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
@@ -27,24 +29,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Null ends are ignored; links may repeat and may join a node to itself.
     """
-    shared_root(links.sparkSession)     # makes sure that a checkpoint folder is set
-    ends = links.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b")
-    labels = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node")).checkpoint()
+    path, steps = new_workspace(links.sparkSession, "components"), count()
+
+    def stored(frame: DataFrame) -> DataFrame:
+        step = f"{path}/{next(steps)}"
+        frame.write.parquet(step)
+        return links.sparkSession.read.parquet(step)
+
+    ends = stored(links.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b"))
+    labels = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
     while True:
-        ends = (ends.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                .distinct().checkpoint())
+        ends = stored(ends.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if ends.isEmpty():
             return labels
-        hooks = ends.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")).checkpoint()
+        hooks = stored(ends.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
         while True:
             further = hooks.select(F.col("node").alias("_from"), F.col("parent").alias("_to"))
-            jumped = (hooks.join(further, hooks["parent"] == further["_from"], "left")
-                      .select("node", F.coalesce("_to", "parent").alias("parent"), F.col("_to").isNotNull().alias("moved"))
-                      .checkpoint())
+            jumped = stored(hooks.join(further, hooks["parent"] == further["_from"], "left")
+                            .select("node", F.coalesce("_to", "parent").alias("parent"), F.col("_to").isNotNull().alias("moved")))
             hooks = jumped.drop("moved")
             if jumped.where("moved").isEmpty():
                 break
-        labels = _mapped(labels, "root", hooks).checkpoint()
+        labels = stored(_mapped(labels, "root", hooks))
         ends = _mapped(_mapped(ends, "a", hooks), "b", hooks)
 
 
