@@ -6,12 +6,14 @@ copies when their weighted Jaccard similarity is at least 0.8.
 * A signature of each document is drawn by improved consistent weighted sampling: two
   documents share a sample with a probability equal to their weighted similarity.
 * Samples are banded. Documents that share a band are candidates; in every shared band
-  each document is held against a leader, so a group of any size costs one comparison
-  a member, and the true similarity is computed from the shingles.
+  each document is held against leaders, so the cost of a group grows with its members,
+  not with their pairs. A sketch of four bits a sample rules out most of these pairs
+  inside the join; for the others the true similarity is computed from the shingles.
   Two neighbouring bands together make a narrow band, which hardly any but near copies
   share; it finds those whose own bands are crowded by documents with a common passage.
 * Documents linked so far form one class. Bands whose documents still belong to several
-  classes get other leaders, until a turn finds nothing new.
+  classes get many leaders, in most bands every member, and other ones each turn, until
+  a turn finds nothing new.
 
 Exact copies (the same words) are one text to all of this and join at the end.
 
@@ -23,11 +25,12 @@ of the corpus is still recognised by what its members share.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.operators.graph import connected_components
@@ -36,7 +39,9 @@ from caskline.sources.workspace import new_workspace
 WORDS = 5               # in a shingle
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 16, 4     # a pair at the least similarity shares a band with probability 0.9998
-LEADERS = 4             # of a band in each turn after the first
+LEADERS = 64            # of a band in each turn after the first
+SKETCH_BITS = 4         # of each sample
+SKETCH_DIFFERENCES = 28     # samples of 64 that may differ: at the least similarity 12 do, with a deviation of 3
 FREQUENCY_BUCKETS = 1 << 16     # shingles that share a bucket share their document frequency
 BLOCK_BYTES = 1 << 20           # text handled at a time
 
@@ -173,8 +178,9 @@ class WeightedSampler:
 
 
 def _described(idf) -> object:
-    """Per document: a digest of its words, its shingles, and a key for each band."""
-    schema = pa.schema([("digest", pa.binary()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64()))])
+    """Per document: a digest of its words, its shingles, a key for each band, and the sketch of its samples."""
+    schema = pa.schema([("digest", pa.binary()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64())),
+                        ("sketch", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, sampler = Shingler(), WeightedSampler()
@@ -184,20 +190,23 @@ def _described(idf) -> object:
                 hashes, starts = shingler(block)
                 distinct, times, firsts = _counted(hashes, starts)
                 some = np.flatnonzero(np.diff(firsts) > 0)
-                keys = np.zeros((len(some), BANDS), np.uint64)
+                keys, sketch = np.zeros((len(some), BANDS), np.uint64), np.zeros((len(some), SKETCH_BITS), np.int64)
                 if len(some):
                     samples = sampler(distinct, times * idf.value[_bucket(distinct)], firsts[some]).astype(np.uint64)
+                    for k in range(SKETCH_BITS):
+                        sketch[:, k] = np.packbits(samples >> np.uint64(31 - k) & np.uint64(1), axis=1).view(np.int64)[:, 0]
                     for k in range(BAND_SAMPLES):
                         keys = _scrambled(keys + samples[:, k::BAND_SAMPLES] + np.arange(1, BANDS + 1, dtype=np.uint64))
                 keys = np.hstack([keys, _scrambled(keys * _BASE + np.roll(keys, 1, axis=1))])
                 bands: list[np.ndarray | None] = [None] * len(block)
-                for row, key in zip(some, keys.view(np.int64), strict=True):
-                    bands[row] = key
+                sketches: list[np.ndarray | None] = [None] * len(block)
+                for row, key, bits in zip(some, keys.view(np.int64), sketch, strict=True):
+                    bands[row], sketches[row] = key, bits
                 digests = [xxhash.xxh3_128_digest(" ".join((text or "").lower().split())) for text in block]
                 yield pa.record_batch([batch.column("doc_id").slice(at, len(block)), pa.array(digests, pa.binary()),
                                        pa.array([hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)],
                                                 pa.binary()),
-                                       pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", *schema.names])
+                                       pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))], names=["doc_id", *schema.names])
                 at += len(block)
     return describe
 
@@ -211,6 +220,12 @@ def weighted_jaccard(a: bytes, b: bytes, idf: np.ndarray) -> float:
     return float(common / every) if every else 0.0
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether two sketches differ in so few samples that their documents may be near copies."""
+    differing = reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(SKETCH_BITS)))
+    return F.bit_count(differing) <= SKETCH_DIFFERENCES
+
+
 def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id): the class of each row of ``docs`` (doc_id, text), named by its smallest doc_id.
 
@@ -222,7 +237,8 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     spark, path = docs.sparkSession, new_workspace(docs.sparkSession, "near-copies")
     idf = spark.sparkContext.broadcast(inverse_document_frequency(docs))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    (docs.select("doc_id", "text").mapInArrow(_described(idf), f"doc_id {id_type}, digest binary, shingles binary, bands array<long>")
+    (docs.select("doc_id", "text").mapInArrow(_described(idf), f"doc_id {id_type}, digest binary, shingles binary, "
+                                              "bands array<long>, sketch array<long>")
      .write.parquet(f"{path}/documents"))
     documents = spark.read.parquet(f"{path}/documents")
     documents.groupBy("digest").agg(F.min("doc_id").alias("text_id")).write.parquet(f"{path}/texts")
@@ -246,13 +262,15 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     candidates = spark.read.parquet(f"{path}/candidates")
     (documents.join(candidates, (documents["doc_id"] == candidates["text_id"]) & (documents["digest"] == candidates["digest"]),
                     "left_semi")
-     .select(F.col("doc_id").alias("text_id"), "shingles").write.parquet(f"{path}/shingles"))
+     .select(F.col("doc_id").alias("text_id"), "shingles", "sketch").write.parquet(f"{path}/shingles"))
     shingles = spark.read.parquet(f"{path}/shingles")
+    shared.join(shingles.select("text_id", "sketch"), "text_id").write.parquet(f"{path}/members")
+    shared = spark.read.parquet(f"{path}/members")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough. Each text's shingles go to its pairs."""
         sides = pairs.select(F.explode(F.array("a", "b")).alias("text_id"), "a", "b")
-        return (shingles.join(sides, "text_id").groupBy("a", "b")
+        return (shingles.select("text_id", "shingles").join(sides, "text_id").groupBy("a", "b")
                 .agg(F.min_by("shingles", "text_id").alias("x"), F.max_by("shingles", "text_id").alias("y"))
                 .where(similar("x", "y") >= similarity).select("a", "b"))
 
@@ -267,9 +285,9 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         mixed.select("band").write.parquet(f"{path}/mixed/{turn}")
         members = members.join(spark.read.parquet(f"{path}/mixed/{turn}"), "band")
         (members.withColumn("place", place).where(F.col("place") <= (1 if turn == 0 else LEADERS))
-         .select("band", F.struct("text_id", "root").alias("leader")).write.parquet(f"{path}/leaders/{turn}"))
+         .select("band", F.struct("text_id", "root", "sketch").alias("leader")).write.parquet(f"{path}/leaders/{turn}"))
         leaders = spark.read.parquet(f"{path}/leaders/{turn}")
-        pairs = (members.join(leaders, "band").where(F.col("root") != F.col("leader.root"))
+        pairs = (members.join(leaders, "band").where((F.col("root") != F.col("leader.root")) & _alike("sketch", "leader.sketch"))
                  .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
                  .distinct())
         if turn:        # each pair is compared once
@@ -282,7 +300,7 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         connected_components(links).write.parquet(f"{path}/classes/{turn}")
         classes = spark.read.parquet(f"{path}/classes/{turn}")
         members = (shared.join(classes, F.col("text_id") == F.col("node"), "left")
-                   .select("text_id", "band", F.coalesce("root", "text_id").alias("root")))
+                   .select("text_id", "band", "sketch", F.coalesce("root", "text_id").alias("root")))
         turn += 1
     named = texts.select("digest", F.col("text_id").alias("class_id"))
     if links is not None:
