@@ -4,14 +4,15 @@ A run request names a pipeline and a mode: ``status`` reads the bookmark,
 ``run`` loads from the day after it (or explicit dates) up to yesterday, and
 ``backfill`` loads explicit dates. Replaying requests in order is a running
 fold over each pipeline's requests: a request's bookmark depends on every
-earlier one. Spark expresses that as a grouped map over pipeline names, so
-pipelines replay in parallel and each group holds only one pipeline's
-requests (a few per day, bounded by the calendar).
+earlier one. Spark brings each pipeline's requests together and sorts them, spilling
+to disk if need be; the fold then passes over them batch by batch and remembers
+nothing but the bookmark. Pipelines replay in parallel.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -65,46 +66,43 @@ REPLAY_SCHEMA = ("request_id bigint, pipeline_name string, status string, since
                  "bookmark_before date, bookmark_after date")
 
 
-def _replay_group(pdf: pd.DataFrame, forward_only: bool) -> pd.DataFrame:
-    pdf = pdf.sort_values(["requested_at", "request_id"], kind="mergesort")
-    mark = pdf["_mark"].iloc[0]
-    mark = None if pd.isna(mark) else mark
-    out = []
-    for r in pdf.itertuples(index=False):
-        before = mark
-        since = until = None
-        if r.mode == "status":
-            status = "status"
-        else:
-            if r.mode == "run":
-                since = r.since_date if not pd.isna(r.since_date) else (
-                    mark + dt.timedelta(days=1) if mark is not None else EPOCH)
-                until = r.until_date if not pd.isna(r.until_date) else r.today - dt.timedelta(days=1)
-            else:
-                since = None if pd.isna(r.since_date) else r.since_date
-                until = None if pd.isna(r.until_date) else r.until_date
-            if since is None or until is None or since > until:
-                status = "skipped"
-            elif forward_only:
-                base = mark if mark is not None else EPOCH - dt.timedelta(days=1)
-                if since > base + dt.timedelta(days=1):
-                    status = "rejected"
-                else:
-                    status = "success"
-                    mark = max(base, until)
-            else:
-                status = "success"
-                mark = until
-        out.append((r.request_id, r.pipeline_name, status, since, until, before, mark))
-    return pd.DataFrame(out, columns=["request_id", "pipeline_name", "status", "since", "until",
-                                      "bookmark_before", "bookmark_after"])
+def _resolved(r, mark: dt.date | None, forward_only: bool) -> tuple[str, dt.date | None, dt.date | None, dt.date | None]:
+    """(status, since, until, new bookmark) of one request made when the bookmark was ``mark``."""
+    if r.mode == "status":
+        return "status", None, None, mark
+    since, until = (None if pd.isna(d) else d for d in (r.since_date, r.until_date))
+    if r.mode == "run":
+        since = since or (mark + dt.timedelta(days=1) if mark else EPOCH)
+        until = until or r.today - dt.timedelta(days=1)
+    if since is None or until is None or since > until:
+        return "skipped", since, until, mark
+    if not forward_only:
+        return "success", since, until, until
+    base = mark or EPOCH - dt.timedelta(days=1)
+    if since > base + dt.timedelta(days=1):
+        return "rejected", since, until, mark
+    return "success", since, until, max(base, until)
 
 
 def run_request_replay(requests: DataFrame, bookmarks: DataFrame, forward_only: bool = False) -> DataFrame:
     """Every request in order per pipeline: resolved window, status, bookmark before and after."""
-    marks = F.broadcast(bookmarks.select("pipeline_name", F.col("last_loaded_date").alias("_mark")))
-    r = (requests.join(marks, "pipeline_name", "left")
-         .select("request_id", "pipeline_name", "requested_at", "mode", "since_date", "until_date",
-                 utc_date("requested_at").alias("today"), "_mark"))
-    return r.groupBy("pipeline_name").applyInPandas(lambda pdf: _replay_group(pdf, forward_only),
-                                                    REPLAY_SCHEMA)
+    marks = bookmarks.select("pipeline_name", F.col("last_loaded_date").alias("bookmark"))
+    ordered = (requests.join(marks, "pipeline_name", "left")
+               .select("request_id", "pipeline_name", "requested_at", "mode", "since_date", "until_date",
+                       utc_date("requested_at").alias("today"), "bookmark")
+               .repartition("pipeline_name").sortWithinPartitions("pipeline_name", "requested_at", "request_id"))
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pipeline = mark = None
+        for batch in batches:
+            out = []
+            for r in batch.itertuples(index=False):
+                if r.pipeline_name != pipeline:
+                    pipeline, mark = r.pipeline_name, None if pd.isna(r.bookmark) else r.bookmark
+                before = mark
+                status, since, until, mark = _resolved(r, mark, forward_only)
+                out.append((r.request_id, pipeline, status, since, until, before, mark))
+            yield pd.DataFrame(out, columns=["request_id", "pipeline_name", "status", "since", "until",
+                                             "bookmark_before", "bookmark_after"])
+
+    return ordered.mapInPandas(replay, REPLAY_SCHEMA)
