@@ -59,3 +59,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def finished_writes(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` whose write finished."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
