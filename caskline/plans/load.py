@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,6 +185,25 @@ def load_records(spark: SparkSession, records: DataFrame, table: MonthTable, boo
             "elapsed_seconds": time.monotonic() - t0, **result}
 
 
+def load_from_api(spark: SparkSession, fetch: Callable[[dt.date, dt.date], DataFrame], table: MonthTable,
+                  bookmarks: BookmarkStore, pipeline: str = S.DEFAULT_PIPELINE, since: dt.date | None = None,
+                  until: dt.date | None = None, today: dt.date | None = None, run_ts: dt.datetime | None = None) -> dict:
+    """Load the pending window from the sales API, then move the bookmark; returns the run summary.
+
+    ``fetch(since, until)`` gives the records of these days (slice_date, record_pos and the raw
+    fields), as ``read_paged_api`` does. It is read once. If a page fails for good or a record
+    fails the checks, the table and the bookmark stay as they are.
+    """
+    today = today or dt.datetime.now(dt.timezone.utc).date()
+    window = resolve(bookmarks.get(pipeline) if since is None else None, today, since, until)
+    summary = {"status": "skipped", "since_date": window.since.isoformat(), "until_date": window.until.isoformat(),
+               "records_loaded": 0, "elapsed_seconds": 0.0}
+    if window.skip:
+        return summary
+    return summary | load_records(spark, fetch(window.since, window.until), table, bookmarks, pipeline, window.until,
+                                  F.struct("slice_date", "record_pos"), run_ts)
+
+
 def summary_frame(spark: SparkSession, summary: dict) -> DataFrame:
     """The run summary as a one-row DataFrame."""
     return spark.createDataFrame(

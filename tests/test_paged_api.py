@@ -7,7 +7,11 @@ import tempfile
 
 import pytest
 
+from caskline.plans import load as L
 from caskline.sources import paged_api as A
+from caskline.sources.bookmarks import BookmarkStore
+from caskline.sources.month_table import MonthTable
+from caskline.sources.workspace import new_workspace
 
 
 def _record(folder, day, offset, attempt, status, body):
@@ -86,3 +90,27 @@ def test_data_source_reads_days_in_parallel(spark):
     assert rows == [("2019-01-07", 0, "K0", "6", loc), ("2019-01-07", 1, "K1", "6", loc),
                     ("2019-01-07", 2, "K2", "6", loc), ("2019-01-09", 0, "K10", "6", loc)]
     assert df.rdd.getNumPartitions() == 3
+
+
+def test_load_from_the_api_and_a_page_that_fails(spark):
+    """Made-up answers: the first window loads; the next one fails on its second day and changes nothing."""
+    folder, root = tempfile.mkdtemp(), new_workspace(spark, "t-api")
+    table, marks = MonthTable(spark, f"{root}/sales"), BookmarkStore(spark, root)
+    table.publish({})
+    marks.set("p", dt.date(2019, 1, 6), 1, dt.datetime(2019, 1, 7))
+    _record(folder, "2019-01-07", 0, 1, 200, _recs(2))
+    _record(folder, "2019-01-07", 2, 1, 503, None)
+    _record(folder, "2019-01-07", 2, 2, 200, _recs(1, 2))
+    _record(folder, "2019-01-08", 0, 1, 200, _recs(1, 10))
+    _record(folder, "2019-01-09", 0, 1, 404, None)
+
+    def fetch(since, until):
+        return A.read_paged_api(spark, since, until, transport=f"recorded:{folder}", page_size=2, sleep="none")
+
+    summary = L.load_from_api(spark, fetch, table, marks, "p", today=dt.date(2019, 1, 8))
+    assert (summary["status"], summary["since_date"], summary["records_loaded"]) == ("success", "2019-01-07", 3)
+    assert marks.get("p") == dt.date(2019, 1, 7)
+    with pytest.raises(Exception, match="status 404"):
+        L.load_from_api(spark, fetch, table, marks, "p", today=dt.date(2019, 1, 10))
+    assert {r.invoice_item_number for r in table.read().collect()} == {"K0", "K1", "K2"}
+    assert marks.get("p") == dt.date(2019, 1, 7)
