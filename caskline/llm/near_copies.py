@@ -12,8 +12,9 @@ copies when their weighted Jaccard similarity is at least 0.8.
   Two neighbouring bands together make a narrow band, which hardly any but near copies
   share; it finds those whose own bands are crowded by documents with a common passage.
 * Documents linked so far form one class. Bands whose documents still belong to several
-  classes get many leaders, in most bands every member, and other ones each turn, until
-  a turn finds nothing new.
+  classes get more leaders, and other ones each turn, until a turn finds nothing new. One
+  link joins two classes, so a turn compares only the pairs of two classes whose sketches
+  are most alike.
 
 Exact copies (the same words) are one text to all of this and join at the end.
 
@@ -39,8 +40,9 @@ from caskline.sources.workspace import new_workspace
 WORDS = 5               # in a shingle
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 16, 4     # a pair at the least similarity shares a band with probability 0.9998
-LEADERS = 64            # of a band in each turn after the first
+LEADERS = 16            # of a band in each turn after the first
 SKETCH_BITS = 4         # of each sample
+CLASS_PAIRS = 4         # pairs of documents that stand for two classes in a turn
 SKETCH_DIFFERENCES = 28     # samples of 64 that may differ: at the least similarity 12 do, with a deviation of 3
 FREQUENCY_BUCKETS = 1 << 16     # shingles that share a bucket share their document frequency
 BLOCK_BYTES = 1 << 20           # text handled at a time
@@ -220,10 +222,10 @@ def weighted_jaccard(a: bytes, b: bytes, idf: np.ndarray) -> float:
     return float(common / every) if every else 0.0
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether two sketches differ in so few samples that their documents may be near copies."""
+def _differences(a: str, b: str) -> Column:
+    """In how many samples two sketches differ."""
     differing = reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(SKETCH_BITS)))
-    return F.bit_count(differing) <= SKETCH_DIFFERENCES
+    return F.bit_count(differing)
 
 
 def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -287,9 +289,11 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         (members.withColumn("place", place).where(F.col("place") <= (1 if turn == 0 else LEADERS))
          .select("band", F.struct("text_id", "root", "sketch").alias("leader")).write.parquet(f"{path}/leaders/{turn}"))
         leaders = spark.read.parquet(f"{path}/leaders/{turn}")
-        pairs = (members.join(leaders, "band").where((F.col("root") != F.col("leader.root")) & _alike("sketch", "leader.sketch"))
-                 .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
-                 .distinct())
+        apart = _differences("sketch", "leader.sketch")
+        a, b = F.least("text_id", "leader.text_id"), F.greatest("text_id", "leader.text_id")
+        pairs = (members.join(leaders, "band").where((F.col("root") != F.col("leader.root")) & (apart <= SKETCH_DIFFERENCES))
+                 .groupBy(F.least("root", "leader.root"), F.greatest("root", "leader.root"), F.pmod(F.xxhash64(a, b), F.lit(CLASS_PAIRS)))
+                 .agg(F.min(F.struct(apart.alias("apart"), a.alias("a"), b.alias("b"))).alias("best")).select("best.a", "best.b"))
         if turn:        # each pair is compared once
             pairs = pairs.join(spark.read.parquet(f"{path}/pairs").select("a", "b"), ["a", "b"], "left_anti")
         pairs.write.parquet(f"{path}/pairs/turn={turn}")
