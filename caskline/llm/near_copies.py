@@ -5,16 +5,15 @@ copies when their weighted Jaccard similarity is at least 0.8.
 
 * A signature of each document is drawn by improved consistent weighted sampling: two
   documents share a sample with a probability equal to their weighted similarity.
-* Samples are banded. Documents that share a band are candidates; in every shared band
-  each document is held against leaders, so the cost of a group grows with its members,
-  not with their pairs. A sketch of four bits a sample rules out most of these pairs
+* Samples are banded. Documents that share a band are candidates. Two neighbouring bands
+  together make a narrow band, which hardly any but near copies share.
+* First every document is held against one leader in each of its bands, which joins most
+  families at little cost. A sketch of four bits a sample rules out most of these pairs
   inside the join; for the others the true similarity is computed from the shingles.
-  Two neighbouring bands together make a narrow band, which hardly any but near copies
-  share; it finds those whose own bands are crowded by documents with a common passage.
-* Documents linked so far form one class. Bands whose documents still belong to several
-  classes get more leaders, and other ones each turn, until a turn finds nothing new. One
-  link joins two classes, so a turn compares only the pairs of two classes whose sketches
-  are most alike.
+* Then all candidates that still belong to different classes are compared completely. The
+  members of a band are dealt into parts, and every two parts that may hold such a pair
+  meet in a task of their own. Pairs within the largest class of a band need no comparing,
+  so a family costs as much as the documents in its bands that do not belong to it.
 
 Exact copies (the same words) are one text to all of this and join at the end.
 
@@ -40,12 +39,11 @@ from caskline.sources.workspace import new_workspace
 WORDS = 5               # in a shingle
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 16, 4     # a pair at the least similarity shares a band with probability 0.9998
-LEADERS = 16            # of a band in each turn after the first
 SKETCH_BITS = 4         # of each sample
-CLASS_PAIRS = 4         # pairs of documents that stand for two classes in a turn
 SKETCH_DIFFERENCES = 28     # samples of 64 that may differ: at the least similarity 12 do, with a deviation of 3
 FREQUENCY_BUCKETS = 1 << 16     # shingles that share a bucket share their document frequency
 BLOCK_BYTES = 1 << 20           # text handled at a time
+PART_TEXTS, PART_BYTES = 256, 1 << 22       # of a band's members and their shingles that meet another part at once
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -222,6 +220,40 @@ def weighted_jaccard(a: bytes, b: bytes, idf: np.ndarray) -> float:
     return float(common / every) if every else 0.0
 
 
+def _linked(idf, similarity: float) -> object:
+    """Links between the classes in two parts of a band (the same part twice: within it)."""
+
+    def link(table: pa.Table) -> pa.Table:
+        band, low, high = (table[name][0].as_py() for name in ("band", "low", "high"))
+        table = table.take(pa.array(np.argsort(table["part"].to_numpy(), kind="stable"))).combine_chunks()
+        others = 0 if low == high else int((table["part"].to_numpy() == low).sum())      # where the second part begins
+        root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        bands = np.array(table["bands"].to_pylist(), np.int64)
+        packed = [np.frombuffer(shingles, np.uint32) for shingles in table["shingles"].to_pylist()]
+        hashes, times, starts = _counted(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
+        weight, (names, name) = idf.value[_bucket(hashes)], np.unique(hashes, return_inverse=True)
+        total, own, left, right = np.add.reduceat(times * weight, starts[:-1]), np.zeros(len(names), np.int64), [], []
+        for x in range(others or len(root)):
+            y = max(x + 1, others)
+            # A pair that shares several bands is compared in the one with the least key.
+            open_ = np.flatnonzero(root[y:] != root[x])
+            open_ = open_[~((bands[y + open_] == bands[x]) & (bands[x] < band)).any(axis=1)]
+            if not len(open_):
+                continue
+            mine, theirs = slice(starts[x], starts[x + 1]), slice(starts[y], None)
+            own[name[mine]] = times[mine]
+            common = np.add.reduceat(np.minimum(times[theirs], own[name[theirs]]) * weight[theirs], starts[y:-1] - starts[y])
+            own[name[mine]] = 0
+            alike = y + open_[(common / (total[x] + total[y:] - common))[open_] >= similarity]
+            classes, first = np.unique(root[alike], return_index=True)
+            left += [x] * len(first)
+            right += alike[first].tolist()
+            root[np.isin(root, classes)] = root[x]
+        texts = table["text_id"]
+        return pa.table({"a": texts.take(pa.array(left, pa.int64())), "b": texts.take(pa.array(right, pa.int64()))})
+    return link
+
+
 def _differences(a: str, b: str) -> Column:
     """In how many samples two sketches differ."""
     differing = reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(SKETCH_BITS)))
@@ -264,50 +296,48 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     candidates = spark.read.parquet(f"{path}/candidates")
     (documents.join(candidates, (documents["doc_id"] == candidates["text_id"]) & (documents["digest"] == candidates["digest"]),
                     "left_semi")
-     .select(F.col("doc_id").alias("text_id"), "shingles", "sketch").write.parquet(f"{path}/shingles"))
+     .select(F.col("doc_id").alias("text_id"), "shingles", "sketch", "bands").write.parquet(f"{path}/shingles"))
     shingles = spark.read.parquet(f"{path}/shingles")
-    shared.join(shingles.select("text_id", "sketch"), "text_id").write.parquet(f"{path}/members")
-    shared = spark.read.parquet(f"{path}/members")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar enough. Each text's shingles go to its pairs."""
-        sides = pairs.select(F.explode(F.array("a", "b")).alias("text_id"), "a", "b")
-        return (shingles.select("text_id", "shingles").join(sides, "text_id").groupBy("a", "b")
-                .agg(F.min_by("shingles", "text_id").alias("x"), F.max_by("shingles", "text_id").alias("y"))
-                .where(similar("x", "y") >= similarity).select("a", "b"))
-
-    members = shared.withColumn("root", F.col("text_id"))
-    links, turn = None, 0
-    while True:
-        # One leader, the same in as many bands as possible, joins most families at little cost. What is
-        # left is then held against several leaders a turn, others in every band.
-        order = F.xxhash64("text_id") if turn == 0 else F.xxhash64("text_id", "band", F.lit(turn))
-        place = F.row_number().over(Window.partitionBy("band").orderBy(order, "text_id"))
-        mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        mixed.select("band").write.parquet(f"{path}/mixed/{turn}")
-        members = members.join(spark.read.parquet(f"{path}/mixed/{turn}"), "band")
-        (members.withColumn("place", place).where(F.col("place") <= (1 if turn == 0 else LEADERS))
-         .select("band", F.struct("text_id", "root", "sketch").alias("leader")).write.parquet(f"{path}/leaders/{turn}"))
-        leaders = spark.read.parquet(f"{path}/leaders/{turn}")
-        apart = _differences("sketch", "leader.sketch")
-        a, b = F.least("text_id", "leader.text_id"), F.greatest("text_id", "leader.text_id")
-        pairs = (members.join(leaders, "band").where((F.col("root") != F.col("leader.root")) & (apart <= SKETCH_DIFFERENCES))
-                 .groupBy(F.least("root", "leader.root"), F.greatest("root", "leader.root"), F.pmod(F.xxhash64(a, b), F.lit(CLASS_PAIRS)))
-                 .agg(F.min(F.struct(apart.alias("apart"), a.alias("a"), b.alias("b"))).alias("best")).select("best.a", "best.b"))
-        if turn:        # each pair is compared once
-            pairs = pairs.join(spark.read.parquet(f"{path}/pairs").select("a", "b"), ["a", "b"], "left_anti")
-        pairs.write.parquet(f"{path}/pairs/turn={turn}")
-        compared(spark.read.parquet(f"{path}/pairs/turn={turn}")).write.parquet(f"{path}/links/turn={turn}")
-        if spark.read.parquet(f"{path}/links/turn={turn}").isEmpty():
-            break
-        links = spark.read.parquet(f"{path}/links").select("a", "b")
-        connected_components(links).write.parquet(f"{path}/classes/{turn}")
-        classes = spark.read.parquet(f"{path}/classes/{turn}")
-        members = (shared.join(classes, F.col("text_id") == F.col("node"), "left")
-                   .select("text_id", "band", "sketch", F.coalesce("root", "text_id").alias("root")))
-        turn += 1
+    shared.join(shingles.select("text_id", "sketch", F.length("shingles").alias("size")), "text_id").write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+
+    # The same leader in as many bands as possible.
+    leaders = members.groupBy("band").agg(F.min_by(F.struct("text_id", "sketch"), F.struct(F.xxhash64("text_id"), "text_id")).alias("leader"))
+    leaders.write.parquet(f"{path}/leaders")
+    (members.join(spark.read.parquet(f"{path}/leaders"), "band")
+     .where((F.col("text_id") != F.col("leader.text_id")) & (_differences("sketch", "leader.sketch") <= SKETCH_DIFFERENCES))
+     .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
+     .distinct().write.parquet(f"{path}/pairs"))
+    # Each text's shingles go to its pairs.
+    sides = spark.read.parquet(f"{path}/pairs").select(F.explode(F.array("a", "b")).alias("text_id"), "a", "b")
+    (shingles.select("text_id", "shingles").join(sides, "text_id").groupBy("a", "b")
+     .agg(F.min_by("shingles", "text_id").alias("x"), F.max_by("shingles", "text_id").alias("y"))
+     .where(similar("x", "y") >= similarity).select("a", "b").write.parquet(f"{path}/links/turn=0"))
+    connected_components(spark.read.parquet(f"{path}/links/turn=0")).write.parquet(f"{path}/families")
+    families = spark.read.parquet(f"{path}/families")
+    (members.join(families, F.col("text_id") == F.col("node"), "left")
+     .select("text_id", "band", "size", F.coalesce("root", "text_id").alias("root")).write.parquet(f"{path}/rooted"))
+    rooted = spark.read.parquet(f"{path}/rooted")
+
+    # The largest class of each band, and into how many parts its members and all others are dealt.
+    def parts(texts: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(texts / PART_TEXTS), F.ceil(size / PART_BYTES)).cast("int")
+
+    largest = F.max(F.struct("n", "root", "size"))
+    (rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+     .groupBy("band").agg(largest.alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size")).where("n > most.n")
+     .select("band", F.col("most.root").alias("main"), parts(F.col("most.n"), F.col("most.size")).alias("main_parts"),
+             parts(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("other_parts"))
+     .write.parquet(f"{path}/mixed"))
+    in_main, place = F.col("root") == F.col("main"), F.xxhash64("text_id")
+    dealt = (rooted.join(spark.read.parquet(f"{path}/mixed"), "band")
+             .withColumn("part", F.when(in_main, F.col("other_parts") + F.pmod(place, "main_parts")).otherwise(F.pmod(place, "other_parts")))
+             .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1 + F.when(in_main, 0).otherwise(F.col("main_parts")))))
+             .select("text_id", "band", "root", "part", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")))
+    (dealt.join(shingles.select("text_id", "shingles", "bands"), "text_id").groupBy("band", "low", "high")
+     .applyInArrow(_linked(idf, similarity), f"a {id_type}, b {id_type}").write.parquet(f"{path}/links/turn=1"))
+    connected_components(spark.read.parquet(f"{path}/links").select("a", "b")).write.parquet(f"{path}/classes")
+    classes = spark.read.parquet(f"{path}/classes")
     named = texts.select("digest", F.col("text_id").alias("class_id"))
-    if links is not None:
-        named = named.join(classes, named["class_id"] == classes["node"], "left").select(
-            "digest", F.coalesce("root", "class_id").alias("class_id"))
+    named = named.join(classes, named["class_id"] == classes["node"], "left").select("digest", F.coalesce("root", "class_id").alias("class_id"))
     return documents.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", "class_id")

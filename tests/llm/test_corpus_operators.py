@@ -159,6 +159,18 @@ def test_near_copies_agree_with_brute_force(spark, tables, odd_docs):
     assert len(odd) == odd_docs.count() and {r.class_id for r in odd if r.doc_id in (1, 2, 3)} == {1}
 
 
+def test_one_pair_joins_two_families(spark):
+    """Made-up families; of the 3,600 pairs between them only the two originals are near copies."""
+    first, draw = _prose(12, 200).split(), random.Random(11)
+    second, texts = first[:90] + _prose(13, 13).split() + first[103:], []
+    for original in (first, second):
+        texts.append(original)
+        for at in draw.sample([*range(5, 80), *range(115, 195)], 59):
+            texts.append(original[:at] + [f"new{len(texts)}"] + original[at + 1:])
+    docs = _docs(spark, *((i, " ".join(words), "a") for i, words in enumerate(texts)))
+    assert {r.class_id for r in near_copies.copy_classes(docs).collect()} == {0}
+
+
 def test_licences_by_canonical_text(spark):
     text = "The MIT Licence (MIT)\nCopyright (c) 2001 Made Up\n" + licence_digests.KNOWN_LICENCES[0][1].upper().replace(",", " ,")
     docs = _docs(spark, (1, text, "a"), (2, "Some words.\n* licensed under the Apache Licence version 2.0", "a"), (3, None, "a"))
