@@ -16,16 +16,22 @@ from pyspark.sql import functions as F
 from caskline.llm.licence_texts import KNOWN_LICENCES
 
 # Words that licences spell in several ways, and the form they are given. Punctuation is gone by then.
-SPELLINGS = (("licen[cs]e", "license"), ("licen[cs]ed", "licensed"), ("sub licen[cs]e", "sublicense"),
-             ("non infringement", "noninfringement"), ("copyright owners?", "copyright holders"),
-             ("copyright holder", "copyright holders"), ("https?", "http"), ("v(?:ersion)? ?([0-9])", "version $1"))
+# A line may end between two of them.
+SPELLINGS = (("licen[cs]e", "license"), ("licen[cs]ed", "licensed"), ("sublicen[cs]e", "sub license"),
+             ("noninfringement", "non infringement"), (r"copyright([ \n]+)(?:owners?|holder)", "copyright$1holders"),
+             ("https?", "http"), ("v(?:ersion)?([0-9])", "version $1"), (r"v([ \n]+[0-9])", "version$1"))
 
-_COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*(?:copyright|\(c\)|©)[^\n]*$|^[ \t#*/;-]*all rights reserved\.?[ \t]*$"
+# Notices whose end is known, wherever they stand: those of the licence texts themselves, and blanks to fill in.
+_OWN_NOTICE = (r"(?i)copyright\s+(?:\(c\)\s*)?(?:[0-9][0-9,\s-]*free\s+software\s+foundation,\s+inc\.(?:\s*<http[^>]*>)?"
+               r"|[<\[{](?:year|yyyy)[>\]}]\s+[<\[{][^>\]}]*[>\]}]|year\s+name\s+of\s+author)")
+# Other notices fill their line. "Copyright" alone may also start a line of the licence: a sign, a year or a name must follow.
+_COPYRIGHT_LINE = (r"(?m)^[ \t#*/;-]*(?:(?i:copyright)[ \t]*(?:(?i:\(c\))|©|[0-9]{4})|(?i:\(c\))[ \t]*[0-9]{4}|©"
+                   r"|Copyright:?[ \t]+(?!Holder|Owner|Notice|Licen|Law)\p{Lu})[^\n]*$|^[ \t#*/;-]*(?i:all rights reserved)\.?[ \t]*$")
 
 
 def canonical_lines(text: Column | str) -> Column:
     """The lines of a text in canonical form; one without words is empty."""
-    text = F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, ""))
+    text = F.lower(F.regexp_replace(F.regexp_replace(text, _OWN_NOTICE, ""), _COPYRIGHT_LINE, ""))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, common in SPELLINGS:
         text = F.regexp_replace(text, rf"\b{spelling}\b", common)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -178,6 +179,15 @@ def test_licences_by_canonical_text(spark):
     assert {tuple(r) for r in found} == {(1, 0, "MIT"), (2, 2, "Apache-2.0")}
 
 
+def test_licences_however_they_are_wrapped(spark):
+    texts = [text for _, text in licence_digests.KNOWN_LICENCES]
+    wrapped = [(i, "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text)), "a")
+               for i, text in enumerate(texts) for width in (70, 72, 76, 79, 80, 100, 118)]
+    docs = _docs(spark, *wrapped, *((i, " ".join(text.split()), "a") for i, text in enumerate(texts)))
+    found = licence_digests.find_licences(docs, licence_digests.known_digests(spark)).where("line = 0").groupBy("doc_id", "licence").count()
+    assert {tuple(r) for r in found.collect()} == {(i, name, 8) for i, (name, _) in enumerate(licence_digests.KNOWN_LICENCES)}
+
+
 def test_pipeline_round_trips(spark, odd_tables):
     out = corpus_pipeline.run(spark, odd_tables)
     assert out.where("NOT round_trip").count() == 0 and out.count() > 500
