@@ -1,4 +1,6 @@
-"""Known licences: full texts of short ones, and the notices by which others are named."""
+"""Known licences: their full texts, the longer ones in the folder beside, and the notices by which they are named."""
+
+from pathlib import Path
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -39,11 +41,34 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+
+MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Each licence of the folder, also without the advice on its use that may follow the terms."""
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+    terms = [(name, text[:text.index(_END)]) for name, text in texts if _END in text]
+    return texts + terms + [(name, text + _END) for name, text in terms]
+
+
 # (licence, text), the licences by their SPDX names. Titles may precede the text or not.
 KNOWN_LICENCES = (
     ("MIT", MIT), ("MIT", f"MIT License\n{MIT}"), ("MIT", f"The MIT License (MIT)\n{MIT}"),
     ("ISC", ISC), ("ISC", f"ISC License\n{ISC}"),
     ("BSD-2-Clause", BSD_2_CLAUSE), ("BSD-2-Clause", f"BSD 2-Clause License\n{BSD_2_CLAUSE}"),
+    *_long_texts(), ("Apache-2.0", APACHE_NOTICE), ("MPL-2.0", MPL_NOTICE),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),

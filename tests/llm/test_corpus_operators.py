@@ -186,6 +186,7 @@ def test_licences_however_they_are_wrapped(spark):
     docs = _docs(spark, *wrapped, *((i, " ".join(text.split()), "a") for i, text in enumerate(texts)))
     found = licence_digests.find_licences(docs, licence_digests.known_digests(spark)).where("line = 0").groupBy("doc_id", "licence").count()
     assert {tuple(r) for r in found.collect()} == {(i, name, 8) for i, (name, _) in enumerate(licence_digests.KNOWN_LICENCES)}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"} <= {r.licence for r in found.collect()}
 
 
 def test_pipeline_round_trips(spark, odd_tables):
