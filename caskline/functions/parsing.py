@@ -8,6 +8,8 @@ not a number does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # Four-digit year, one- or two-digit month and day.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,3})?"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # The coordinates member of a JSON object, if it is an array of exactly two numbers.
 _TWO_NUMBERS = rf'"coordinates"\s*:\s*\[\s*({_JSON_NUMBER})\s*,\s*({_JSON_NUMBER})\s*\]'
 
+LONGEST_NUMBER = 100_000    # digits of a coordinate written without its exponent
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -77,23 +81,44 @@ def sale_date(c: Column | str) -> Column:
     return F.when(ok, F.try_to_date(head, "yyyy-M-d"))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _without_exponent(text: Column) -> Column:
+    """A JSON number with an exponent, written with its point where the exponent puts it."""
+
+    def read(parts: Column) -> Column:
+        digits = F.regexp_replace(parts[0], "[-.]", "")
+        # Zero stays zero whatever its exponent.
+        exponent = F.when(digits.rlike("[1-9]"), parts[1].try_cast("int")).otherwise(F.lit(0))
+        return F.struct(digits.alias("digits"), (F.length(F.regexp_extract(parts[0], "[0-9]+", 0)) + exponent).alias("point"))
+
+    def write(number: Column) -> Column:
+        digits, point = number["digits"], number["point"]
+        padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
+        whole = F.greatest(point, F.lit(1))
+        return _bound(padded, lambda p: F.concat(F.regexp_replace(F.substring(p, F.lit(1), whole), "^0+(?=.)", ""), F.lit("."),
+                                                 F.substring(p, whole + 1, F.length(p))))
+
+    number = _bound(F.split(text, "[eE]"), read)
+    return F.concat(F.regexp_extract(text, "^-?", 0),
+                    _bound(number, lambda n: F.when(F.abs(n["point"]) <= LONGEST_NUMBER, write(n))))
+
+
 def plain_number(text: Column) -> Column:
-    """Shortest exact decimal text of a JSON number: no exponent, no trailing zeros; null if not a number.
+    """Shortest exact decimal text of a JSON number: no exponent, no trailing zeros.
 
-    Works on the digits, so none is lost however many there are.
+    Works on the digits, so none is lost however many there are. Null for a number that
+    takes more than ``LONGEST_NUMBER`` digits to write out.
     """
-    def part(group: int) -> Column:
-        return F.regexp_extract(text, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]{1,3}))?\z", group)
-
-    digits = F.concat(part(2), part(3))
-    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))       # digits before the point
-    padded = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), digits,
-                      F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
-    whole = F.regexp_replace(F.substring(padded, F.lit(1), F.greatest(point, F.lit(0))), r"^0+(?=.)", "")
-    fraction = F.rtrim(F.substring(padded, F.greatest(point, F.lit(0)) + 1, F.length(padded)), F.lit("0"))
-    value = F.concat(F.when(whole == "", F.lit("0")).otherwise(whole), F.when(fraction != "", F.concat(F.lit("."), fraction))
-                     .otherwise(F.lit("")))
-    return F.when(digits != "", F.when(value == "0", value).otherwise(F.concat(part(1), value)))
+    def trimmed(decimal: Column) -> Column:
+        return F.rtrim(F.rtrim(decimal, F.lit("0")), F.lit("."))
+
+    short = (F.when(text.rlike("[eE]"), trimmed(_without_exponent(text)))
+             .when(text.contains("."), trimmed(text)).otherwise(text))
+    return F.regexp_replace(short, r"^-0\z", "0")
 
 
 def geojson_coordinates(c: Column | str) -> Column:

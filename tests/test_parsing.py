@@ -73,3 +73,17 @@ def test_geojson_numbers_are_exact_and_unquoted(spark):
              '{"coordinates": [-0.0, 100]}': "POINT (0 100)", "POINT (1 2)": "POINT (1 2)"}
     got = spark.createDataFrame([(k,) for k in cases], "c string").select("c", P.geojson_to_wkt("c").alias("w")).collect()
     assert {r.c: r.w for r in got} == cases
+
+
+def test_coordinates_of_any_exponent(spark):
+    cases = {"-1.50e-3": "-0.0015", "0.5e1": "5", "12.5E-1": "1.25", "1e0005": "100000", "-12e+3": "-12000",
+             "0e99999999999": "0", "-0": "0", "10.050": "10.05", "-93.00": "-93", "1e-120": "0." + "0" * 119 + "1",
+             "1e999999999": None}
+    assert dict(zip(cases, _one(spark, cases, P.plain_number))) == cases
+
+
+def test_number_text_is_worked_out_once(spark):
+    """Every load types its rows with this expression, so it must stay small."""
+    plan = spark.createDataFrame([], "s string").select(P.plain_number(F.col("s")).alias("n"))
+    text = plan._jdf.queryExecution().analyzed().toString()
+    assert text.count("regexp_") + text.count("RLIKE") < 20
