@@ -16,20 +16,27 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-# The split pattern the byte-level rank files were made with, its contractions in one group.
-SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern the byte-level rank files were made with.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD_END = regex.compile(r"(?<=\S)(?=\s)")
 
 CACHED_PIECES = 400_000     # pre-tokens kept per worker before the cache starts anew
 CACHED_LENGTH = 48          # longer pre-tokens are rare and not kept
+LONG_PIECE = 10_000         # bytes from which a pre-token's links are held in typed arrays
+PART = 1 << 18              # characters of a text, or bytes of its ids, in work at a time
+BATCH_BYTES = 4 << 20       # text in one batch of results, unless a single text is longer
 
 
 class RankQueue:
@@ -78,12 +85,13 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
     if (whole := rank_of(piece)) is not None:
         return [whole]
     n = len(piece)
-    after = list(range(1, n + 2))       # where the token that starts here ends and the next begins
-    before = list(range(-1, n))         # where the previous token starts
-    pair = [rank_of(piece[i:i + 2]) for i in range(n - 1)]  # rank of the token here joined with the next
-    pair += None, None
+    held = list if n < LONG_PIECE else partial(array, "i")      # typed arrays take a tenth of the memory
+    after = held(range(1, n + 2))       # where the token that starts here ends and the next begins
+    before = held(range(-1, n))         # where the previous token starts
+    pair = held(rank_of(piece[i:i + 2], -1) for i in range(n + 1))   # rank of the token here joined with the next
+    pair[n - 1] = -1
     for i, rank in enumerate(pair):
-        if rank is not None:
+        if rank >= 0:
             push(rank, i)
     while queue.top:
         rank, i = pop()
@@ -91,18 +99,18 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
             continue                    # the pair has changed since
         joined = after[i]
         end = after[i] = after[joined]
-        pair[joined] = None
+        pair[joined] = -1
         if end < n:
             before[end] = i
-            pair[i] = rank = rank_of(piece[i:after[end]])
-            if rank is not None:
+            pair[i] = rank = rank_of(piece[i:after[end]], -1)
+            if rank >= 0:
                 push(rank, i)
         else:
-            pair[i] = None
+            pair[i] = -1
         left = before[i]
         if left >= 0:
-            pair[left] = rank = rank_of(piece[left:end])
-            if rank is not None:
+            pair[left] = rank = rank_of(piece[left:end], -1)
+            if rank >= 0:
                 push(rank, left)
     ids, i = [], 0
     while i < n:
@@ -136,10 +144,23 @@ class ByteCoder:
         self._bytes = {rank: token for token, rank in ranks.items()}
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+        return b"".join(b"".join(map(self._pieces.__getitem__, self._split(part))) for part in _parts(text))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join(b"".join(map(self._bytes.__getitem__, np.frombuffer(ids[at:at + PART], "<u4").tolist()))
+                        for at in range(0, len(ids), PART))
+
+
+def _parts(text: str) -> Iterator[str]:
+    """``text`` in parts of about ``PART`` characters, cut only where a pre-token ends anyway.
+
+    White space after anything else always starts a new pre-token.
+    """
+    start = 0
+    while len(text) - start > PART and (cut := _WORD_END.search(text, start + PART)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -153,7 +174,7 @@ def _coder(content: bytes, pattern: str) -> ByteCoder:
 
 
 class BytePairs:
-    """Column functions over one rank file.
+    """Encodes tables of documents with one rank file.
 
     ``rank_file`` is read once, by the driver, and broadcast: a vocabulary is about a
     megabyte and does not grow with the data.
@@ -161,25 +182,39 @@ class BytePairs:
 
     def __init__(self, spark: SparkSession, rank_file: str | os.PathLike, pattern: str = SPLIT_PATTERN):
         with open(rank_file, "rb") as f:
-            ranks = spark.sparkContext.broadcast(f.read())
+            self._ranks = spark.sparkContext.broadcast(f.read())
+        self._pattern = pattern
 
-        def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            coder = _coder(ranks.value, pattern)
-            for batch in texts:
-                yield pa.array([coder.encode(x or "") for x in batch.to_pylist()], pa.binary())
+    def encode(self, docs: DataFrame, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+        """``docs`` with the packed token ids of the ``text`` column and, if named, the UTF-8 bytes decoded from them.
+
+        A null or empty text has no ids and decodes to no bytes. Columns that have the
+        results' names are replaced; all others, and repeated rows, stay as they are.
+        """
+        if decoded is None:
+            return self._with(docs, text, [ids], lambda coder, x: (coder.encode(x or ""),))
+        return self._with(docs, text, [ids, decoded], lambda coder, x: ((packed := coder.encode(x or "")), coder.decode(packed)))
+
+    def decode(self, docs: DataFrame, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+        """``docs`` with the UTF-8 bytes that a column of packed token ids stands for; null gives no bytes."""
+        return self._with(docs, ids, [decoded], lambda coder, x: (coder.decode(x or b""),))
+
+    def _with(self, docs: DataFrame, source: str, results: list[str],
+              work: Callable[[ByteCoder, str | bytes | None], tuple[bytes, ...]]) -> DataFrame:
+        kept, ranks, pattern = [c for c in docs.columns if c not in results], self._ranks, self._pattern
 
-        def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coder = _coder(ranks.value, pattern)
-            for batch in ids:
-                yield pa.array([coder.decode(x or b"") for x in batch.to_pylist()], pa.binary())
+            for part in chain.from_iterable(_small_batches(batch, source) for batch in batches):
+                columns = zip(*(work(coder, value) for value in part[source].to_pylist()))
+                yield pa.record_batch([part[c] for c in kept] + [pa.array(c, pa.binary()) for c in columns], [*kept, *results])
 
-        self._encode = F.arrow_udf(encode, "binary")
-        self._decode = F.arrow_udf(decode, "binary")
+        return docs.mapInArrow(run, T.StructType([docs.schema[c] for c in kept] + [T.StructField(c, T.BinaryType()) for c in results]))
 
-    def encode(self, text: Column | str) -> Column:
-        """Packed token ids of a text column; a null or empty text has none."""
-        return self._encode(text)
 
-    def decode(self, ids: Column | str) -> Column:
-        """UTF-8 bytes of a column of packed token ids; null decodes to no bytes."""
-        return self._decode(ids)
+def _small_batches(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` that hold about ``BATCH_BYTES`` of ``column``, or one row."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype("i8")
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)

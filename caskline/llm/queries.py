@@ -69,10 +69,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     coder = BytePairs(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = _table(spark, tables_dir, "documents").select("doc_id", coder.encode("text").alias("ids"))
-    return (encoded.withColumn("decoded", coder.decode("ids"))
-            .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    encoded = coder.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), ids="ids", decoded="decoded")
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

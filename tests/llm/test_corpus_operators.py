@@ -46,9 +46,20 @@ def test_byte_pairs_agree_with_the_library(spark, odd_docs):
         text = "".join(draw.choices("aab c\n\t é12'sthe  ing\x1c\x85日本🎉", k=draw.randint(0, 80)))
         ids = ours.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == theirs.encode_ordinary(text) and ours.decode(ids) == text.encode()
+    parts, byte_pairs.PART = byte_pairs.PART, 64
+    try:        # long texts are worked through in parts, and long pre-tokens in typed arrays
+        for text in ("word  \n\n two\t'll " * 40, "no-space" * 3_000, " " * 500 + "x" + " " * 500, "a b\u3000c \x1c d" * 50):
+            ids = ours.encode(text)
+            assert np.frombuffer(ids, "<u4").tolist() == theirs.encode_ordinary(text) and ours.decode(ids) == text.encode()
+    finally:
+        byte_pairs.PART = parts
     coder = byte_pairs.BytePairs(spark, path)
-    back = odd_docs.select("text", coder.encode("text").alias("ids")).withColumn("back", coder.decode("ids"))
-    assert back.where(F.col("back") != F.encode(F.coalesce("text", F.lit("")), "UTF-8")).count() == 0
+    coded = coder.encode(odd_docs, ids="copies", decoded="back")        # "copies" is there already
+    assert coded.columns == [c for c in odd_docs.columns if c != "copies"] + ["copies", "back"]
+    assert coded.count() == odd_docs.count() and coder.encode(odd_docs.limit(0)).count() == 0
+    again = coder.decode(coded, "copies", "again")
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    assert again.where((F.col("back") != text) | (F.col("again") != text)).count() == 0
 
 
 def test_personal_data_agrees_with_plain_patterns():
