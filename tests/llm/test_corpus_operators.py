@@ -203,3 +203,16 @@ def test_licences_however_they_are_wrapped(spark):
 def test_pipeline_round_trips(spark, odd_tables):
     out = corpus_pipeline.run(spark, odd_tables)
     assert out.where("NOT round_trip").count() == 0 and out.count() > 500
+
+
+def test_pipeline_keeps_one_copy_and_the_callers_columns(spark):
+    """Rows that repeat an id or have none are copies too; extra columns are named like results."""
+    text, other = _prose(1, 60), _prose(2, 60)
+    docs = _docs(spark, (1, text, "a"), (1, text, "a"), (None, text, "a"), (2, text, "b"), (1, other, "a"), (None, None, "a"))
+    docs = docs.withColumn("kept", F.lit("mine")).withColumn("n_lines", F.lit("theirs")).withColumn("Target", F.lit(None).cast("int"))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", text, other])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        out, none = stage(spark, docs, ""), stage(spark, docs.limit(0), "")
+        assert out.schema.simpleString() == docs.schema.simpleString() and none.count() == 0
+        assert {(r.size, r.copies, r.kept, r.n_lines) for r in out.collect()} == {("y", "x", "mine", "theirs")}
