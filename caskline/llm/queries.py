@@ -17,8 +17,11 @@ from caskline.llm.line_repeats import drop_repeated_lines
 from caskline.llm.near_copies import copy_classes
 from caskline.llm.outlier_rules import STATISTICS, judge, with_statistics
 from caskline.llm.personal_data import KINDS, personal_data
+from caskline.llm.phrases import collocations
 from caskline.llm.quality_votes import fit_quality, quality_score
 from caskline.llm.source_mix import mix_sources
+from caskline.llm.threshold_search import largest_products
+from caskline.llm.vector_codes import codebook_digest, compress_vectors
 from caskline.llm.vector_trees import nearest_vectors
 from caskline.sources.workspace import new_workspace
 
@@ -41,9 +44,13 @@ def quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
 
 
+def _vectors(spark: SparkSession, tables_dir: str, *others: str) -> DataFrame:
+    return _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), *others)
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
-    vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    vectors = _vectors(spark, tables_dir)
     return nearest_vectors(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
 
 
@@ -100,3 +107,23 @@ def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known licences and licence notices in the documents."""
     return find_licences(_table(spark, tables_dir, "documents"), known_digests(spark))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def largest_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth vector, in sixty-fourths."""
+    vectors = _vectors(spark, tables_dir)
+    return largest_products(vectors, vectors.where(F.col("id") % 20 == 0), k=20, scale=64)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all vectors, and how far they stray in all and for each label."""
+    codes, codebooks = compress_vectors(_vectors(spark, tables_dir, "label"), scale=4096)
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(by_label, codes["label"].eqNullSafe(by_label["_label"]))
+            .select(F.col("id").alias("vec_id"), "code", "error", "label_error",
+                    F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")))
