@@ -8,6 +8,7 @@ run would, and returns what the table holds afterwards.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,15 @@ from caskline.plans import load as L
 from caskline.plans import params, sales_sql
 from caskline.plans.tables import read
 from caskline.plans.views import register_views
+from caskline.sources import maintenance
 from caskline.sources.bookmarks import BookmarkStore
 from caskline.sources.month_table import MonthTable
 from caskline.sources.workspace import new_workspace
 
 
+log = logging.getLogger(__name__)
+
+
 def seeded(spark: SparkSession, tables_dir: str, label: str, with_history: bool = True):
     """(table, bookmarks) in a fresh workspace, seeded from the given tables."""
     root = new_workspace(spark, label)
@@ -160,6 +165,23 @@ def full_load(spark: SparkSession, feed: DataFrame, table: MonthTable, marks: Bo
     return {**got, "source_rows": source_rows}
 
 
+# Overlapping loads, so that months are rewritten and rows replaced more than once.
+REPEATED_LOADS = [(dt.date(2025, 4, 1), dt.date(2025, 5, 31), params.RUN_TS),
+                  (dt.date(2025, 5, 20), dt.date(2025, 6, 30), params.SECOND_RUN_TS),
+                  (dt.date(2025, 6, 25), params.WINDOW_UNTIL, params.SECOND_RUN_TS + dt.timedelta(days=1))]
+
+
+def compact_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table after several loads and the maintenance that follows them; nobody reads older versions."""
+    table, marks = seeded(spark, tables_dir, "compact")
+    for since, until, run_ts in REPEATED_LOADS:
+        L.load_window(spark, read(spark, tables_dir, "sale_records"), table, marks, since=since, until=until,
+                      run_ts=run_ts, read_bookmark=False)
+    report = maintenance.maintain(table, retention=dt.timedelta(0))
+    log.info("%s", report)
+    return _rows(table)
+
+
 def _loaded_sql(since: dt.date, until: dt.date) -> str:
     return sales_sql.upserted(sales_sql.collapsed(sales_sql.window_rows(since, until), params.RUN_TS),
                               params.RUN_TS)
@@ -171,6 +193,11 @@ SELECT * EXCLUDE (sale_month), strftime(sale_date, '%Y-%m') AS sale_month FROM s
 
 INCREMENTAL_LOAD_SQL = _loaded_sql(dt.date(2025, 7, 1), params.WINDOW_UNTIL)
 
+COMPACT_SALES_TABLE_SQL = "SELECT * EXCLUDE (sale_month) FROM sales_history"
+for _since, _until, _run_ts in REPEATED_LOADS:
+    COMPACT_SALES_TABLE_SQL = sales_sql.upserted(sales_sql.collapsed(sales_sql.window_rows(_since, _until), _run_ts), _run_ts,
+                                                 target=f"({COMPACT_SALES_TABLE_SQL})")
+
 BACKFILL_RANGE_SQL = _loaded_sql(params.WINDOW_SINCE, dt.date(2025, 6, 30))
 
 OVERLAP_WINDOW_RELOAD_SQL = _loaded_sql(dt.date(2025, 6, 24), params.WINDOW_UNTIL)

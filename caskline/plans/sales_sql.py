@@ -110,8 +110,8 @@ def window_rows(since: dt.date, until: dt.date, table: S.TableSpec = S.SALES) ->
             f"BETWEEN DATE '{since}' AND DATE '{until}')")
 
 
-def upserted(batch_sql: str, run_ts: dt.datetime, table: S.TableSpec = S.SALES) -> str:
-    """SELECT of sales_history after upserting the batch (a typed, one-row-per-key SELECT)."""
+def upserted(batch_sql: str, run_ts: dt.datetime, table: S.TableSpec = S.SALES, target: str = "sales_history") -> str:
+    """SELECT of ``target`` after upserting the batch (a typed, one-row-per-key SELECT)."""
     key = table.key.target
     cols = []
     for c in table.columns:
@@ -126,7 +126,7 @@ def upserted(batch_sql: str, run_ts: dt.datetime, table: S.TableSpec = S.SALES)
     cols.append(f"CASE WHEN b.{key} IS NOT NULL THEN b.{st} ELSE t.{st} END AS {st}")
     return f"""
 SELECT {', '.join(cols)}
-FROM sales_history t FULL OUTER JOIN ({batch_sql}) b ON t.{key} = b.{key}
+FROM {target} t FULL OUTER JOIN ({batch_sql}) b ON t.{key} = b.{key}
 """
 
 

@@ -50,6 +50,7 @@ class MonthTable:
         self.root = root.rstrip("/")
         self.table = table
         self.manifest = VersionedTable(spark, f"{self.root}/_manifest", _MANIFEST)
+        self.commits: set[str] = set()      # written through this object
 
     # ----- reading -------------------------------------------------------
     def live(self) -> dict:
@@ -124,13 +125,33 @@ class MonthTable:
         out = out.observe(obs, *metrics)
         if tagged:
             out = out.drop("_action")
-        (out.sortWithinPartitions(part, "commit", date)
-         .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-         .partitionBy(part, "commit").parquet(f"{self.root}/data"))
+        self._save(out, commit)
         got = dict(obs.get)
         got["months"] = [None if m == _NULL_PARTITION else m for m in got["months"]]
         return got
 
+    def _save(self, rows: DataFrame, commit: str) -> None:
+        part = self.table.partition_column
+        self.commits.add(commit)
+        (rows.sortWithinPartitions(part, "commit", self.table.date.target)
+         .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy(part, "commit").parquet(f"{self.root}/data"))
+
+    def rewrite_months(self, months: dict, live: dict, commit: str) -> None:
+        """Copy ``months`` ({month: files wanted}) as ``live`` names them to ``commit``, unchanged.
+
+        A month that is to have one file goes to one task. Larger ones are cut by date
+        and key, so a month can end up with a file or two more than wanted.
+        """
+        part, spec = self.table.partition_column, self.table
+        for several in (False, True):
+            chosen = {m: n for m, n in months.items() if (n > 1) == several}
+            if not chosen:
+                continue
+            rows = self.read(chosen, live).withColumn("commit", F.lit(commit))
+            self._save(rows.repartitionByRange(sum(chosen.values()), part, spec.date.target, spec.key.target) if several
+                       else rows.repartition(part), commit)
+
     def publish(self, live: dict) -> int:
         """Make ``live`` ({month: commit}) the current version."""
         items = sorted(live.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caskline.sources.workspace import list_names, path_exists
+from caskline.sources.workspace import list_names, modified_times, path_exists
 
 _MARK = "_row"   # 'data' rows carry content; one 'marker' row makes empty versions visible
 
@@ -39,9 +39,14 @@ class VersionedTable:
         """Highest version whose write finished (no data is read)."""
         return next((v for v in self._versions() if path_exists(self.spark, f"{self.path}/v={v}/_SUCCESS")), None)
 
-    def read(self) -> DataFrame:
-        """The current content (empty with the table's schema before the first write)."""
-        v = self.latest_version()
+    def published(self) -> dict[int, int]:
+        """{version: when its write finished, in milliseconds since 1970}, oldest first."""
+        found = modified_times(self.spark, f"{self.path}/v=*/_SUCCESS")
+        return dict(sorted((int(path.split("/")[-2][2:]), at) for path, at in found.items()))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The content of a version, by default the current one (empty before the first write)."""
+        v = self.latest_version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], self.schema)
         loose = T.StructType([T.StructField(f.name, f.dataType, True) for f in self.schema.fields]

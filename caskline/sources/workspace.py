@@ -66,3 +66,10 @@ def finished_writes(spark: SparkSession, path: str) -> list[str]:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
     found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
     return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
+def modified_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """{path: when it was last modified, in milliseconds since 1970} of what matches a glob pattern."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return {status.getPath().toString(): status.getModificationTime() for status in found or []}
