@@ -74,9 +74,9 @@ def normalize_records(raw: DataFrame, run_ts: dt.datetime, table: S.TableSpec =
     return to_typed(raw, [stamp(run_ts).alias(table.stamp_column)], table)
 
 
-def date_window_filter(raw: DataFrame, since: dt.date, until: dt.date,
+def date_window_filter(raw: DataFrame, since: dt.date | None, until: dt.date,
                        table: S.TableSpec = S.SALES) -> DataFrame:
-    """Raw records whose parsed date lies in the inclusive window [since, until].
+    """Raw records whose parsed date lies in the inclusive window [since, until]; from the first date without ``since``.
 
     The parsed-date test cannot reach the Parquet reader, so a looser test on
     the text goes with it: a date that parses starts with its four-digit year,
@@ -85,8 +85,8 @@ def date_window_filter(raw: DataFrame, since: dt.date, until: dt.date,
     """
     text = F.col(table.date.source)
     d = P.sale_date(text)
-    year_bounds = (text >= F.lit(f"{since.year:04d}")) & (text < F.lit(f"{until.year + 1:04d}"))
-    return raw.where(year_bounds & d.between(F.lit(since), F.lit(until)))
+    up_to = raw.where((text < F.lit(f"{until.year + 1:04d}")) & (d <= F.lit(until)))
+    return up_to if since is None else up_to.where((text >= F.lit(f"{since.year:04d}")) & (d >= F.lit(since)))
 
 
 def with_sale_month(df: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:

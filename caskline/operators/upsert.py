@@ -5,13 +5,9 @@ batch (a null overwrites) and keeps every other stored column, nulls included;
 its stamp becomes the run time. A new key inserts the whole batch row. Target
 rows without a batch key are untouched and nothing is ever deleted.
 
-Two physical forms produce the same rows:
-
-* broadcast form, for a batch whose row count is checked below a limit: the
-  target is scanned once with a broadcast hash left join against the batch, and
-  new keys are found by anti-joining the batch against the (batch-sized) set of
-  matched keys. The target is never shuffled.
-* shuffle form, for a batch of any size: one full outer join on the key.
+The target is on the outer side of a left join with the batch, so a batch that Spark measures
+as small is broadcast and the target isn't shuffled. New keys come from an anti join of the
+batch with the keys it has in common with the target.
 """
 
 from __future__ import annotations
@@ -70,6 +66,14 @@ def upsert(target: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES,
     return kept_or_updated.unionByName(inserted)
 
 
+def out_of_date(batch: DataFrame, target: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
+    """Rows of ``batch`` whose key the target lacks or holds with other values in the updated columns."""
+    key, compared = table.key.target, [c.target for c in table.updated]
+    stored = target.select(F.col(key), F.struct(*compared).alias("_stored"))
+    same = F.col("_stored").isNotNull() & F.struct(*compared).eqNullSafe(F.col("_stored"))
+    return batch.join(stored, key, "left").where(~same).select(*batch.columns)
+
+
 def upsert_rows(target: DataFrame, batch: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
     """The stored table after the upsert: one row per key, stored columns only."""
     return upsert(target, batch, table).drop("_action")

@@ -182,6 +182,24 @@ def compact_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rows(table)
 
 
+def audited_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day of the pending window, whether it passed its audit, and whether the load was published."""
+    table, marks = seeded(spark, tables_dir, "audited")
+    summary, days = L.load_audited(spark, read(spark, tables_dir, "sale_records"), table, marks, today=params.TODAY, run_ts=params.RUN_TS)
+    if days is None:
+        days = spark.createDataFrame([], "sale_date date, records bigint, avg_prior double, null_share double, passed boolean")
+    return days.withColumn("published", F.lit(summary is not None))
+
+
+def correction_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table in line with every delivery up to the bookmark."""
+    table, marks = seeded(spark, tables_dir, "sweep")
+    counts = L.sweep_corrections(spark, read(spark, tables_dir, "sale_records"), table, marks,
+                                 f"{new_workspace(spark, 'sweep')}/quarantine", run_ts=params.RUN_TS)
+    log.info("%s keys inserted, %s corrected", counts["inserted"], counts["updated"])
+    return _rows(table)
+
+
 def _loaded_sql(since: dt.date, until: dt.date) -> str:
     return sales_sql.upserted(sales_sql.collapsed(sales_sql.window_rows(since, until), params.RUN_TS),
                               params.RUN_TS)
@@ -223,3 +241,20 @@ SELECT CAST(0 AS BIGINT) AS inserted,
        (SELECT count(*) FROM {sales_sql.window_rows(params.WINDOW_SINCE, params.WINDOW_UNTIL)}) AS source_rows,
        CAST(0 AS BIGINT) AS changed_rows
 """
+
+AUDITED_LOAD_SQL = f"""
+WITH r AS (SELECT {sales_sql.sale_date('date')} AS d, coalesce(sale_dollars, '') = '' AS gone FROM sale_records),
+c AS (SELECT d, count(*) AS n, count(*) FILTER (WHERE gone) AS gone FROM r WHERE d IS NOT NULL GROUP BY d),
+a AS (SELECT c.d, c.n, c.gone / c.n AS share, (SELECT avg(p.n) FROM c p WHERE p.d BETWEEN c.d - 30 AND c.d - 1) AS prior
+      FROM c WHERE c.d BETWEEN DATE '2025-07-01' AND DATE '{params.WINDOW_UNTIL}'),
+p AS (SELECT *, NOT coalesce(n > 3 * prior, false) AND share <= 0.05 AS passed FROM a)
+SELECT d AS sale_date, n AS records, prior AS avg_prior, share AS null_share, passed, (SELECT bool_and(passed) FROM p) AS published FROM p
+"""
+
+_DELIVERED = sales_sql.collapsed(f"""(SELECT * FROM sale_records WHERE NOT {sales_sql.flagged()}
+    AND {sales_sql.sale_date('date')} <= (SELECT last_loaded_date FROM load_watermarks WHERE pipeline_name = '{S.DEFAULT_PIPELINE}'))""",
+                                 params.RUN_TS)
+CORRECTION_SWEEP_SQL = sales_sql.upserted(f"""
+SELECT n.* FROM ({_DELIVERED}) n LEFT JOIN sales_history o USING (invoice_item_number)
+WHERE o.invoice_item_number IS NULL OR {" OR ".join(f"n.{c.target} IS DISTINCT FROM o.{c.target}" for c in S.SALES.updated)}
+""", params.RUN_TS)

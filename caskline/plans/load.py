@@ -35,11 +35,13 @@ from pyspark.sql import functions as F
 from caskline import spec as S
 from caskline.operators import checks
 from caskline.operators.collapse import collapse_raw
+from caskline.operators.feed import audit_days
 from caskline.operators.normalize import date_window_filter, stamp, to_typed
-from caskline.operators.upsert import matched_key_months, upsert
+from caskline.operators.upsert import matched_key_months, out_of_date, upsert
 from caskline.plans.window import EPOCH, Window, resolve
 from caskline.sources.bookmarks import BookmarkStore
 from caskline.sources.month_table import MonthTable, new_commit_id
+from caskline.sources.pages import new_fields, page_records
 from caskline.sources.workspace import new_workspace
 
 log = logging.getLogger(__name__)
@@ -54,6 +56,10 @@ class StoppedRun(RuntimeError):
     """The run was told to stop at a given point."""
 
 
+class AuditFailed(ValueError):
+    """Days of the window look unusual; nothing was published."""
+
+
 class GapRejected(ValueError):
     """A forward-only pipeline was asked to load a window that would skip days."""
 
@@ -83,9 +89,19 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, table: MonthTable, ru
     Returns counts observed while writing: inserted and updated keys, months
     rewritten and the commit id.
     """
-    spec = table.table
+    # Columns the table has gained and this source doesn't deliver stay as they are.
+    absent = [field for field in table.table.raw_fields if field not in raw_batch.columns]
+    spec = table.table.keeping(absent)
+    raw_batch = raw_batch.withColumns({field: F.lit(None).cast("string") for field in absent})
     collapsed = collapse_raw(raw_batch, order, spec)
     typed = to_typed(collapsed, [stamp(run_ts).alias(spec.stamp_column)], spec)
+    return merge_typed(spark, typed, table, workspace, stop_at, spec)
+
+
+def merge_typed(spark: SparkSession, typed: DataFrame, table: MonthTable, workspace: str, stop_at: str | None = None,
+                spec: S.TableSpec | None = None) -> dict:
+    """Upsert typed rows, one for each key, into the table; publish a new version unless there are none."""
+    spec = spec or table.table
     batch = stage(spark, typed, f"{workspace}/batch")
 
     live = table.live()
@@ -118,13 +134,16 @@ def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmar
                 pipeline: str = S.DEFAULT_PIPELINE, since: dt.date | None = None,
                 until: dt.date | None = None, today: dt.date | None = None,
                 run_ts: dt.datetime | None = None, read_bookmark: bool = True,
-                overlap_days: int = 0, stop_at: str | None = None, policy: str = OVERWRITE) -> dict:
+                overlap_days: int = 0, stop_at: str | None = None, policy: str = OVERWRITE,
+                audit: Callable[[Window], None] | None = None) -> dict:
     """Load the raw feed's records dated inside the resolved window; returns the run summary.
 
     ``read_bookmark=False`` is a backfill: the window must be explicit and the
     bookmark is set to its end whatever it was. With ``policy=FORWARD_ONLY``
     the bookmark is always read, a window that would leave a gap after it is
     rejected before anything is read, and the bookmark only moves forwards.
+    ``audit`` is called with the window once the batch has passed its checks; if it
+    raises, table and bookmark stay as they are.
     """
     t0 = time.monotonic()
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -147,7 +166,8 @@ def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmar
         new_mark = max(base, window.until)
 
     workspace = new_workspace(spark, "load")
-    raw = stage(spark, date_window_filter(feed.select(*table.table.raw_fields, table.table.arrival_column),
+    fields = [field for field in table.table.raw_fields if field in feed.columns]
+    raw = stage(spark, date_window_filter(feed.select(*fields, table.table.arrival_column),
                                           window.since, window.until, table.table),
                 f"{workspace}/raw")
     health = checks.batch_health(raw, window.since, window.until, table.table)
@@ -155,6 +175,8 @@ def load_window(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmar
     if health.get("outside"):
         log.warning("%d records are outside the requested window (%s to %s)",
                     health["outside"], window.since, window.until)
+    if audit is not None:
+        audit(window)
     result = merge_batch(spark, raw, table, run_ts, workspace, stop_at=stop_at)
     _stop(stop_at, BEFORE_BOOKMARK)
     bookmarks.set(pipeline, new_mark, health["total"], run_ts)
@@ -175,7 +197,8 @@ def load_records(spark: SparkSession, records: DataFrame, table: MonthTable, boo
     t0 = time.monotonic()
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     workspace = new_workspace(spark, "load-records")
-    raw = stage(spark, records.select(*table.table.raw_fields, order.alias("_order")), f"{workspace}/raw")
+    fields = [field for field in table.table.raw_fields if field in records.columns]
+    raw = stage(spark, records.select(*fields, order.alias("_order")), f"{workspace}/raw")
     health = checks.batch_health(raw, table=table.table)
     checks.gate(health, table.table)
     result = merge_batch(spark, raw, table, run_ts, workspace, order=F.col("_order"), stop_at=stop_at)
@@ -204,6 +227,63 @@ def load_from_api(spark: SparkSession, fetch: Callable[[dt.date, dt.date], DataF
                                   F.struct("slice_date", "record_pos"), run_ts)
 
 
+def load_audited(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmarks: BookmarkStore,
+                 null_limit: float = 0.05, **options) -> tuple[dict | None, DataFrame | None]:
+    """Load a window only if each of its days looks normal: (run summary, days).
+
+    ``days`` tells for every day of the batch whether it passed (see ``audit_days``). If one
+    failed there is no summary, and table and bookmark are as before. A skipped window has
+    no days. ``options`` are those of ``load_window``.
+    """
+    audited: list[DataFrame] = []
+
+    def audit(window: Window) -> None:
+        days = stage(spark, audit_days(feed, window.since, window.until, null_limit, table=table.table), f"{new_workspace(spark, 'audit')}/days")
+        audited.append(days)
+        failed = [str(row.sale_date) for row in days.where(~F.col("passed")).orderBy("sale_date").collect()]
+        if failed:
+            raise AuditFailed(f"unusual row counts or too many missing dollars: {', '.join(failed)}")
+
+    try:
+        summary = load_window(spark, feed, table, bookmarks, audit=audit, **options)
+    except AuditFailed as failure:
+        log.error("nothing published: %s", failure)
+        summary = None
+    return summary, audited[0] if audited else None
+
+
+def load_pages(spark: SparkSession, landed: DataFrame, table: MonthTable, bookmarks: BookmarkStore, pipeline: str,
+               until: dt.date, run_ts: dt.datetime | None = None) -> dict:
+    """Load landed API pages whose records may carry new fields: each becomes a text column of the table.
+
+    Raises ``FieldsChanged`` before any write if the fields have changed in another way.
+    """
+    table.add_fields(new_fields(spark, landed, table.table))
+    records = page_records(landed, table.table, keep=("fetched_at",))
+    return load_records(spark, records, table, bookmarks, pipeline, until, F.struct("fetched_at", "page_id", "record_pos"), run_ts)
+
+
+def sweep_corrections(spark: SparkSession, feed: DataFrame, table: MonthTable, bookmarks: BookmarkStore, quarantine: str,
+                      pipeline: str = S.DEFAULT_PIPELINE, run_ts: dt.datetime | None = None) -> dict:
+    """Bring the table in line with all deliveries dated up to the bookmark; returns counts of keys.
+
+    Only keys that the table lacks, or whose updated columns differ from the latest delivery,
+    are merged, so a second sweep writes nothing. Records that break the key or contract
+    rules go to ``quarantine`` with their reasons. The bookmark stays where it is.
+    """
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    mark, spec = bookmarks.get(pipeline), table.table
+    if mark is None:
+        return {"inserted": 0, "updated": 0, "months_rewritten": 0}
+    absent = [field for field in spec.raw_fields if field not in feed.columns]
+    raw = feed.withColumns({field: F.lit(None).cast("string") for field in absent}).select(*spec.raw_fields, spec.arrival_column)
+    clean, flagged = checks.quarantine_split(date_window_filter(raw, None, mark, spec), spec)
+    flagged.write.parquet(quarantine)
+    delivered = to_typed(collapse_raw(clean, table=spec), [stamp(run_ts).alias(spec.stamp_column)], spec)
+    return merge_typed(spark, out_of_date(delivered, table.read(), spec.keeping(absent)), table, new_workspace(spark, "sweep"),
+                       spec=spec.keeping(absent))
+
+
 def summary_frame(spark: SparkSession, summary: dict) -> DataFrame:
     """The run summary as a one-row DataFrame."""
     return spark.createDataFrame(

@@ -16,6 +16,9 @@ Readers list only the folders the latest manifest names, so
   names its path instead of a commit for the months no load has rewritten;
 * a rerun writes a new commit id and never mixes with a stopped run's files.
 
+The table can grow by text columns. Their names are stored beside the manifest, so every
+later load keeps them; files written before read as null there.
+
 Rows are range-partitioned on (month, date) before the write, so a large month
 spreads over many tasks and every file is sorted by sale date, which lets
 Parquet row-group statistics prune date predicates inside a month.
@@ -38,6 +41,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MANIFEST = T.StructType([T.StructField("sale_month", T.StringType()),
                           T.StructField("commit", T.StringType())])
 
+_COLUMNS = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("name", T.StringType())])
+
 # Target rows per write task when the caller knows the row count; otherwise
 # the write uses spark.sql.shuffle.partitions tasks. Range partitioning on
 # (month, date, key) lets one huge month or date spread over many tasks.
@@ -48,10 +53,19 @@ class MonthTable:
     def __init__(self, spark: SparkSession, root: str, table: S.TableSpec = S.SALES):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = table
+        self._added = VersionedTable(spark, f"{self.root}/_columns", _COLUMNS)
+        self._fields = [] if self._added.latest_version() is None else [
+            row["name"] for row in self._added.read().orderBy("position").collect()]
+        self._fields_stored = len(self._fields)
+        self.table = table.with_fields(self._fields)
         self.manifest = VersionedTable(spark, f"{self.root}/_manifest", _MANIFEST)
         self.commits: set[str] = set()      # written through this object
 
+    def add_fields(self, names: list[str]) -> None:
+        """Further text columns, null in all rows so far. They are stored when the next version is published."""
+        self._fields = [*self._fields, *names]
+        self.table = self.table.with_fields(names)
+
     # ----- reading -------------------------------------------------------
     def live(self) -> dict:
         """{month or None: commit id} of the current version (bounded by the month count)."""
@@ -88,7 +102,9 @@ class MonthTable:
         """Rows of an adopted table that still count: those of the months no load has rewritten."""
         part = F.col(self.table.partition_column)
         named = part.isin([m for m in months if m is not None])
-        return self.spark.read.parquet(path).where(named | part.isNull() if None in months else named)
+        rows = self.spark.read.parquet(path)
+        rows = rows.withColumns({c.target: F.lit(None).cast(c.spark_type) for c in self.table.columns if c.target not in rows.columns})
+        return rows.where(named | part.isNull() if None in months else named)
 
     def keys(self, live: dict | None = None) -> DataFrame:
         """(key, month) of every current row; Parquet reads only the key column."""
@@ -154,6 +170,9 @@ class MonthTable:
 
     def publish(self, live: dict) -> int:
         """Make ``live`` ({month: commit}) the current version."""
+        if len(self._fields) > self._fields_stored:
+            self._added.write(self.spark.createDataFrame(list(enumerate(self._fields)), _COLUMNS))
+            self._fields_stored = len(self._fields)
         items = sorted(live.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))
         return self.manifest.write(self.spark.createDataFrame(items, _MANIFEST))
 

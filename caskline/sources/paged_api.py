@@ -7,6 +7,7 @@ through its day until a short page, retrying transient failures.
 
 Rules of one day's scan:
 
+* a filter on ``slice_date`` keeps the scan to the days it allows;
 * each request carries the day, the page size, the offset and the order;
 * a page shorter than the page size (an empty one included) ends the scan;
 * status 429, 5xx and transport errors are retried; any other 4xx fails the
@@ -34,8 +35,10 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterable
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, Filter, GreaterThan, GreaterThanOrEqual, In,
+                                    InputPartition, IsNotNull, LessThan, LessThanOrEqual)
 
 from caskline import spec as S
 
@@ -126,12 +129,31 @@ def fetch_day(transport, day: str, limit: int, max_attempts: int = 3, retry_dela
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
-        self.since = dt.date.fromisoformat(self.options["since"])
-        self.until = dt.date.fromisoformat(self.options["until"])
+        self.since = dt.date.fromisoformat(self.options.get("since", S.DATASET_EPOCH))
+        until = self.options.get("until")
+        self.until = dt.date.fromisoformat(until) if until else dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+        self.chosen: frozenset[dt.date] | None = None      # days that a filter names one by one
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Keep to the days that filters on ``slice_date`` allow; other filters are left to Spark."""
+        one_day = dt.timedelta(days=1)
+        for condition in filters:
+            value = getattr(condition, "value", None)
+            if getattr(condition, "attribute", None) != ("slice_date",):
+                yield condition
+            elif isinstance(condition, (EqualTo, In)):
+                days = frozenset(value if isinstance(condition, In) else [value])
+                self.chosen = days if self.chosen is None else self.chosen & days
+            elif isinstance(condition, (GreaterThan, GreaterThanOrEqual)):
+                self.since = max(self.since, value + one_day * isinstance(condition, GreaterThan))
+            elif isinstance(condition, (LessThan, LessThanOrEqual)):
+                self.until = min(self.until, value - one_day * isinstance(condition, LessThan))
+            elif not isinstance(condition, IsNotNull):      # a day is never null
+                yield condition
 
     def partitions(self):
-        days = (self.until - self.since).days + 1
-        return [_Day((self.since + dt.timedelta(days=i)).isoformat()) for i in range(max(days, 0))]
+        days = (self.since + dt.timedelta(days=i) for i in range((self.until - self.since).days + 1))
+        return [_Day(day.isoformat()) for day in days if self.chosen is None or day in self.chosen]
 
     def read(self, partition):
         opts = self.options
@@ -145,8 +167,8 @@ class PagedApiReader(DataSourceReader):
 
 
 class PagedApiDataSource(DataSource):
-    """Options: since, until (yyyy-MM-dd, inclusive), url or transport, page_size,
-    max_attempts, retry_delay, token, timeout."""
+    """Options: since, until (yyyy-MM-dd, inclusive; by default all days up to yesterday), url or
+    transport, page_size, max_attempts, retry_delay, token, timeout."""
 
     @classmethod
     def name(cls):
@@ -159,11 +181,16 @@ class PagedApiDataSource(DataSource):
         return PagedApiReader(self.options)
 
 
-def read_paged_api(spark, since: dt.date, until: dt.date, **options):
-    """The records of every day in [since, until] as a DataFrame (one partition per day)."""
+def read_paged_api(spark, since: dt.date | None = None, until: dt.date | None = None, **options):
+    """The records of every day in [since, until] as a DataFrame (one partition per day).
+
+    Filters on ``slice_date`` limit the days that are requested. Spark passes filters to
+    Python sources only with ``spark.sql.python.filterPushdown.enabled``, which this sets.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedApiDataSource)
-    reader = spark.read.format(PagedApiDataSource.name()).option("since", since.isoformat()) \
-        .option("until", until.isoformat())
-    for k, v in options.items():
-        reader = reader.option(k, str(v))
+    reader = spark.read.format(PagedApiDataSource.name())
+    for name, value in (("since", since and since.isoformat()), ("until", until and until.isoformat()), *options.items()):
+        if value is not None:
+            reader = reader.option(name, str(value))
     return reader.load()

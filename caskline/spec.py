@@ -7,7 +7,7 @@ for another table by passing another spec.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -80,6 +80,14 @@ class TableSpec:
     def kept(self) -> list[Column]:
         return [c for c in self.columns if c.on_match == KEEP]
 
+    def with_fields(self, names: list[str]) -> TableSpec:
+        """This table with further text columns, named like their fields, that a matching record updates."""
+        return replace(self, columns=(*self.columns, *(Column(name, name, TEXT, UPDATE) for name in names)))
+
+    def keeping(self, fields: list[str]) -> TableSpec:
+        """This table, but a matching record leaves the columns of ``fields`` alone."""
+        return replace(self, columns=tuple(replace(c, on_match=KEEP) if c.source in fields else c for c in self.columns))
+
     def by_source(self, name: str) -> Column:
         return next(c for c in self.columns if c.source == name)
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from caskline.plans import load as L
 from caskline.sources import paged_api as A
@@ -114,3 +115,19 @@ def test_load_from_the_api_and_a_page_that_fails(spark):
         L.load_from_api(spark, fetch, table, marks, "p", today=dt.date(2019, 1, 10))
     assert {r.invoice_item_number for r in table.read().collect()} == {"K0", "K1", "K2"}
     assert marks.get("p") == dt.date(2019, 1, 7)
+
+
+def test_date_filters_limit_the_days_requested(spark):
+    """Only three days are recorded; a request for any other fails."""
+    folder = tempfile.mkdtemp()
+    for day in (7, 8, 9):
+        _record(folder, f"2019-01-{day:02}", 0, 1, 200, _recs(2, day * 10))
+    records = A.read_paged_api(spark, transport=f"recorded:{folder}", page_size=5, sleep="none")
+    day = F.col("slice_date")
+    for allowed, days in ((day.between(dt.date(2019, 1, 7), dt.date(2019, 1, 8)), {7, 8}), (day == dt.date(2019, 1, 9), {9}),
+                          ((day > dt.date(2019, 1, 7)) & (day < dt.date(2019, 1, 10)) & (F.col("invoice_line_no") != "K80"), {8, 9}),
+                          (day.isin(dt.date(2019, 1, 7), dt.date(2019, 1, 9)) & (day >= dt.date(2019, 1, 8)), {9}),
+                          ((day == dt.date(2019, 1, 7)) & (day == dt.date(2019, 1, 8)), set())):
+        assert {r.slice_date.day for r in records.where(allowed).collect()} == days
+    with pytest.raises(Exception, match="404"):
+        records.where("invoice_line_no = 'K70'").collect()
