@@ -1,11 +1,11 @@
 """Byte-level BPE: text to token ids and back, with the ranks of a public vocabulary.
 
-A text is cut into pre-tokens by a split pattern and each pre-token is merged on
-its own. The next merge comes from a rank queue: one bucket of linked-list
-positions per merge rank, and a hierarchical bitmap over the ranks that finds the
-lowest non-empty bucket with two find-first-set steps. Entries whose pair has
-changed since they were queued are skipped when they come up. A merge so costs
-about the same in a pre-token of a million letters as in a short word.
+A text is cut into pre-tokens by a split pattern and each pre-token is merged on its own.
+The next merge comes from a rank queue: one bucket of linked-list positions per merge rank,
+and a hierarchical bitmap over the ranks that finds the lowest non-empty bucket with two
+find-first-set steps. Entries whose pair has changed since they were queued are skipped when
+they come up. A bucket is merged in one go, so a merge costs less the more alike pairs there
+are: in a pre-token of a million letters, or in the many pre-tokens of a batch of texts.
 
 Token ids travel as little-endian unsigned 32-bit integers in one binary value,
 the layout training jobs read from disk.
@@ -14,11 +14,10 @@ the layout training jobs read from disk.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,123 +31,165 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD_END = regex.compile(r"(?<=\S)(?=\s)")
 
-CACHED_PIECES = 400_000     # pre-tokens kept per worker before the cache starts anew
-CACHED_LENGTH = 48          # longer pre-tokens are rare and not kept
-LONG_PIECE = 10_000         # bytes from which a pre-token's links are held in typed arrays
+CACHED_PIECES, CACHED_CHARACTERS = 400_000, 8_000_000      # pre-tokens a worker keeps before it starts anew
 PART = 1 << 18              # characters of a text, or bytes of its ids, in work at a time
-BATCH_BYTES = 4 << 20       # text in one batch of results, unless a single text is longer
+BATCH_BYTES = 16 << 20      # text in one batch of results, unless a single text is longer
 
 
 class RankQueue:
-    """Positions queued by merge rank; the lowest rank, then the leftmost position, comes first.
+    """Positions in buckets by merge rank; the bucket of the lowest rank comes first.
 
-    Two levels of 256-bit words cover 65,536 ranks; a larger vocabulary only widens
-    the top word.
+    Two levels of words cover the ranks, 256 to a word: the lowest bit set in the top word
+    leads to the word whose lowest bit is the next rank.
     """
 
-    __slots__ = ("buckets", "top", "words")
-
     def __init__(self, n_ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.words = [0] * ((n_ranks >> 8) + 1)
         self.top = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heapq.heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        word = rank >> 8
-        self.words[word] |= 1 << (rank & 255)
-        self.top |= 1 << word
-
-    def pop(self) -> tuple[int, int]:
-        """The next (rank, position); the queue must not be empty."""
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Queue each position by its rank; a negative rank is none."""
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[start:end])
+            else:
+                self.buckets[rank] = [positions[start:end]]
+                self.words[rank >> 8] |= 1 << (rank & 255)
+                self.top |= 1 << (rank >> 8)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and its positions in order; the queue must not be empty."""
         word = (self.top & -self.top).bit_length() - 1
         bits = self.words[word]
-        lowest = bits & -bits
-        rank = (word << 8) + lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heapq.heappop(bucket)
-        del self.buckets[rank]
-        self.words[word] = bits = bits ^ lowest
+        rank = (word << 8) + (bits & -bits).bit_length() - 1
+        self.words[word] = bits = bits & (bits - 1)
         if not bits:
-            self.top ^= 1 << word
-        return rank, bucket[0]
-
-
-def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """Token ids of one pre-token. ``queue`` must be empty and is left empty."""
-    rank_of, push, pop = ranks.get, queue.push, queue.pop
-    if (whole := rank_of(piece)) is not None:
-        return [whole]
-    n = len(piece)
-    held = list if n < LONG_PIECE else partial(array, "i")      # typed arrays take a tenth of the memory
-    after = held(range(1, n + 2))       # where the token that starts here ends and the next begins
-    before = held(range(-1, n))         # where the previous token starts
-    pair = held(rank_of(piece[i:i + 2], -1) for i in range(n + 1))   # rank of the token here joined with the next
-    pair[n - 1] = -1
-    for i, rank in enumerate(pair):
-        if rank >= 0:
-            push(rank, i)
-    while queue.top:
-        rank, i = pop()
-        if pair[i] != rank:
-            continue                    # the pair has changed since
-        joined = after[i]
-        end = after[i] = after[joined]
-        pair[joined] = -1
-        if end < n:
-            before[end] = i
-            pair[i] = rank = rank_of(piece[i:after[end]], -1)
-            if rank >= 0:
-                push(rank, i)
-        else:
-            pair[i] = -1
-        left = before[i]
-        if left >= 0:
-            pair[left] = rank = rank_of(piece[left:end], -1)
-            if rank >= 0:
-                push(rank, left)
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i:after[i]]])
-        i = after[i]
-    return ids
+            self.top &= self.top - 1
+        return rank, np.unique(np.concatenate(self.buckets.pop(rank)))
+
+
+class Merger:
+    """Merges pre-tokens by the ranks of one vocabulary, many of them at once.
+
+    All pre-tokens lie in one linked list, with a gap after each. The next rank's bucket is
+    merged as a whole, from left to right where its pairs overlap. Pre-tokens don't touch, so
+    each sees its own merges in the order of their ranks.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.size = max(ranks.values(), default=0) + 1
+        self._of_byte = np.array([ranks.get(bytes([b]), self.size) for b in range(256)])
+        # Every way to put a token together from two others.
+        pairs = sorted((ranks[token[:i]] * (self.size + 1) + ranks[token[i:]], rank) for token, rank in ranks.items()
+                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self._pairs, self._ranks = np.array([*pairs, (np.iinfo(np.int64).max, -1)], np.int64).T.copy()
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left * (self.size + 1) + right
+        at = self._pairs.searchsorted(pair)
+        return np.where(self._pairs[at] == pair, self._ranks[at], -1)
+
+    def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all ``pieces`` in a row, and how many each has; no piece may be empty."""
+        ends = np.cumsum([len(piece) for piece in pieces])
+        n = int(ends[-1])
+        ids = np.append(self._of_byte[np.frombuffer(b"".join(pieces), np.uint8)], self.size)    # position n stands for a gap
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends - 1] = before[ends[:-1]] = after[n] = before[0] = n
+        pair = self._rank(ids, ids[after])       # rank of the token here joined with the next
+        alive, queue = np.ones(n + 1, bool), RankQueue(self.size)
+        queue.push(pair, np.arange(n + 1))
+        while queue.top:
+            rank, at = queue.pop()
+            at = at[pair[at] == rank]           # the others have changed since
+            if len(at) > 1 and (overlaps := after[at[:-1]] == at[1:]).any():
+                place = np.arange(len(at))
+                run = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, place))
+                at = at[(place - run) % 2 == 0]
+            if not len(at):
+                continue
+            joined = after[at]
+            end = after[joined]
+            ids[at], after[at], before[end], pair[joined], alive[joined] = rank, end, at, -1, False
+            changed = np.concatenate([at, before[at]])
+            pair[changed] = ranks = self._rank(ids[changed], ids[after[changed]])
+            queue.push(ranks, changed)
+        return ids[:n][alive[:n]], np.add.reduceat(alive[:n], np.append(0, ends[:-1]), dtype=np.int64)
 
 
 class _Pieces(dict):
-    """Packed ids by pre-token, merged on first use."""
+    """Numbers of pre-tokens, and the ids of those merged so far. New ones wait until ``merge``."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self._ranks, self._queue = ranks, RankQueue(max(ranks.values(), default=0) + 1)
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_piece(piece.encode(), self._ranks, self._queue), "<u4").tobytes()
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+        self._ranks, self._merger = ranks, Merger(ranks)
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self._waiting: list[bytes] = []
+        self.characters, self.ids, self.start = 0, np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self._waiting.append(piece.encode())
+        self.characters += len(piece)
+        return number
+
+    def merge(self) -> None:
+        if self._waiting:
+            whole = [self._ranks.get(piece) for piece in self._waiting]
+            ids, lengths = self._merger(self._waiting)
+            # A pre-token that is a token is never taken apart.
+            single = np.array([rank is not None for rank in whole])
+            kept = ~np.repeat(single, lengths)
+            first = np.cumsum(lengths) - lengths
+            kept[first[single]] = True
+            ids[first[single]] = [rank for rank in whole if rank is not None]
+            self.ids = np.concatenate([self.ids, ids[kept].astype("<u4")])
+            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.where(single, 1, lengths))])
+            self._waiting = []
+
+    def packed(self, numbers: array) -> bytes:
+        return _runs(self.ids, self.start, np.frombuffer(numbers, np.int32))
+
+
+def _runs(values: np.ndarray, start: np.ndarray, chosen: np.ndarray) -> bytes:
+    """The ``chosen`` runs of ``values`` one after another; run k lies from start[k] to start[k + 1]."""
+    first, length = start[chosen], start[chosen + 1] - start[chosen]
+    end = np.cumsum(length)
+    return values[np.repeat(first - end + length, length) + np.arange(end[-1] if len(end) else 0)].tobytes()
 
 
 class ByteCoder:
-    """Encodes and decodes single texts with one vocabulary."""
+    """Encodes and decodes texts with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._pieces = _Pieces(ranks)
         self._split = regex.compile(pattern).findall
-        self._bytes = {rank: token for token, rank in ranks.items()}
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(b"".join(map(self._pieces.__getitem__, self._split(part))) for part in _parts(text))
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self._bytes, self._start = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text. Their new pre-tokens are merged together, so pass many texts at once."""
+        if len(self._pieces) > CACHED_PIECES or self._pieces.characters > CACHED_CHARACTERS:
+            self._pieces.forget()
+        numbers = []
+        for text in texts:
+            numbers.append(array("i"))
+            for part in _parts(text):
+                numbers[-1].extend(map(self._pieces.__getitem__, self._split(part)))
+        self._pieces.merge()
+        return [self._pieces.packed(found) for found in numbers]
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(b"".join(map(self._bytes.__getitem__, np.frombuffer(ids[at:at + PART], "<u4").tolist()))
-                        for at in range(0, len(ids), PART))
+        return b"".join(_runs(self._bytes, self._start, np.frombuffer(ids[at:at + PART], "<u4")) for at in range(0, len(ids), PART))
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -192,21 +233,24 @@ class BytePairs:
         results' names are replaced; all others, and repeated rows, stay as they are.
         """
         if decoded is None:
-            return self._with(docs, text, [ids], lambda coder, x: (coder.encode(x or ""),))
-        return self._with(docs, text, [ids, decoded], lambda coder, x: ((packed := coder.encode(x or "")), coder.decode(packed)))
+            return self._with(docs, text, [ids], lambda coder, texts: [coder.encode([x or "" for x in texts])])
+
+        def both(coder: ByteCoder, texts: list[str | None]) -> list[list[bytes]]:
+            packed = coder.encode([x or "" for x in texts])
+            return [packed, [coder.decode(x) for x in packed]]
+        return self._with(docs, text, [ids, decoded], both)
 
     def decode(self, docs: DataFrame, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
         """``docs`` with the UTF-8 bytes that a column of packed token ids stands for; null gives no bytes."""
-        return self._with(docs, ids, [decoded], lambda coder, x: (coder.decode(x or b""),))
+        return self._with(docs, ids, [decoded], lambda coder, packed: [[coder.decode(x or b"") for x in packed]])
 
-    def _with(self, docs: DataFrame, source: str, results: list[str],
-              work: Callable[[ByteCoder, str | bytes | None], tuple[bytes, ...]]) -> DataFrame:
+    def _with(self, docs: DataFrame, source: str, results: list[str], work: Callable[[ByteCoder, list], list[list[bytes]]]) -> DataFrame:
         kept, ranks, pattern = [c for c in docs.columns if c not in results], self._ranks, self._pattern
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coder = _coder(ranks.value, pattern)
             for part in chain.from_iterable(_small_batches(batch, source) for batch in batches):
-                columns = zip(*(work(coder, value) for value in part[source].to_pylist()))
+                columns = work(coder, part[source].to_pylist())
                 yield pa.record_batch([part[c] for c in kept] + [pa.array(c, pa.binary()) for c in columns], [*kept, *results])
 
         return docs.mapInArrow(run, T.StructType([docs.schema[c] for c in kept] + [T.StructField(c, T.BinaryType()) for c in results]))

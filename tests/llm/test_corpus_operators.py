@@ -44,12 +44,12 @@ def test_byte_pairs_agree_with_the_library(spark, odd_docs):
     ours, draw = byte_pairs.ByteCoder(ranks), random.Random(3)
     for _ in range(500):
         text = "".join(draw.choices("aab c\n\t é12'sthe  ing\x1c\x85日本🎉", k=draw.randint(0, 80)))
-        ids = ours.encode(text)
+        [ids] = ours.encode([text])
         assert np.frombuffer(ids, "<u4").tolist() == theirs.encode_ordinary(text) and ours.decode(ids) == text.encode()
     parts, byte_pairs.PART = byte_pairs.PART, 64
     try:        # long texts are worked through in parts, and long pre-tokens in typed arrays
-        for text in ("word  \n\n two\t'll " * 40, "no-space" * 3_000, " " * 500 + "x" + " " * 500, "a b\u3000c \x1c d" * 50):
-            ids = ours.encode(text)
+        for text in ("word  \n\n two\t'll " * 40, "no-space" * 3_000, "a" * 10_001, "abab" * 999 + "b", " " * 500 + "x" + " " * 500, "a b\u3000c \x1c d" * 50):
+            [ids] = ours.encode([text])
             assert np.frombuffer(ids, "<u4").tolist() == theirs.encode_ordinary(text) and ours.decode(ids) == text.encode()
     finally:
         byte_pairs.PART = parts
