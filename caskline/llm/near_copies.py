@@ -10,10 +10,10 @@ copies when their weighted Jaccard similarity is at least 0.8.
 * First every document is held against one leader in each of its bands, which joins most
   families at little cost. A sketch of four bits a sample rules out most of these pairs
   inside the join; for the others the true similarity is computed from the shingles.
-* Then all candidates that still belong to different classes are compared completely. The
-  members of a band are dealt into parts, and every two parts that may hold such a pair
-  meet in a task of their own. Pairs within the largest class of a band need no comparing,
-  so a family costs as much as the documents in its bands that do not belong to it.
+* Then all candidates that still belong to different classes are compared completely, first
+  by their sketches, then the close ones by their shingles. The members of a band are dealt
+  into parts, and every two parts that may hold such a pair meet in a task of their own.
+  Pairs within the largest class of a band need no comparing.
 
 Exact copies (the same words) are one text to all of this and join at the end.
 
@@ -43,7 +43,7 @@ SKETCH_BITS = 4         # of each sample
 SKETCH_DIFFERENCES = 28     # samples of 64 that may differ: at the least similarity 12 do, with a deviation of 3
 FREQUENCY_BUCKETS = 1 << 16     # shingles that share a bucket share their document frequency
 BLOCK_BYTES = 1 << 20           # text handled at a time
-PART_TEXTS, PART_BYTES = 256, 1 << 22       # of a band's members and their shingles that meet another part at once
+PART_TEXTS = 2048               # of a band's members that meet another part at once
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -220,38 +220,25 @@ def weighted_jaccard(a: bytes, b: bytes, idf: np.ndarray) -> float:
     return float(common / every) if every else 0.0
 
 
-def _linked(idf, similarity: float) -> object:
-    """Links between the classes in two parts of a band (the same part twice: within it)."""
+def _close_pairs():
+    """Pairs of different classes whose sketches are close, between two parts of a band (the same part twice: within it)."""
 
-    def link(table: pa.Table) -> pa.Table:
-        band, low, high = (table[name][0].as_py() for name in ("band", "low", "high"))
+    def close(table: pa.Table) -> pa.Table:
         table = table.take(pa.array(np.argsort(table["part"].to_numpy(), kind="stable"))).combine_chunks()
-        others = 0 if low == high else int((table["part"].to_numpy() == low).sum())      # where the second part begins
-        root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
-        bands = np.array(table["bands"].to_pylist(), np.int64)
-        packed = [np.frombuffer(shingles, np.uint32) for shingles in table["shingles"].to_pylist()]
-        hashes, times, starts = _counted(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
-        weight, (names, name) = idf.value[_bucket(hashes)], np.unique(hashes, return_inverse=True)
-        total, own, left, right = np.add.reduceat(times * weight, starts[:-1]), np.zeros(len(names), np.int64), [], []
+        part, low, high = table["part"].to_numpy(), table["low"][0].as_py(), table["high"][0].as_py()
+        others = 0 if low == high else int((part == low).sum())     # where the second part begins
+        root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_BITS).T.copy()
+        left, right = [], []
         for x in range(others or len(root)):
             y = max(x + 1, others)
-            # A pair that shares several bands is compared in the one with the least key.
-            open_ = np.flatnonzero(root[y:] != root[x])
-            open_ = open_[~((bands[y + open_] == bands[x]) & (bands[x] < band)).any(axis=1)]
-            if not len(open_):
-                continue
-            mine, theirs = slice(starts[x], starts[x + 1]), slice(starts[y], None)
-            own[name[mine]] = times[mine]
-            common = np.add.reduceat(np.minimum(times[theirs], own[name[theirs]]) * weight[theirs], starts[y:-1] - starts[y])
-            own[name[mine]] = 0
-            alike = y + open_[(common / (total[x] + total[y:] - common))[open_] >= similarity]
-            classes, first = np.unique(root[alike], return_index=True)
-            left += [x] * len(first)
-            right += alike[first].tolist()
-            root[np.isin(root, classes)] = root[x]
-        texts = table["text_id"]
-        return pa.table({"a": texts.take(pa.array(left, pa.int64())), "b": texts.take(pa.array(right, pa.int64()))})
-    return link
+            differing = np.bitwise_or.reduce(sketch[:, y:] ^ sketch[:, x:x + 1])
+            near = y + np.flatnonzero((np.bitwise_count(differing) <= SKETCH_DIFFERENCES) & (root[y:] != root[x]))
+            left.append(np.full(len(near), x))
+            right.append(near)
+        texts = table["text_id"].combine_chunks()
+        return pa.table({name: texts.take(pa.array(np.concatenate(side).astype(np.int64))) for name, side in (("a", left), ("b", right))})
+    return close
 
 
 def _differences(a: str, b: str) -> Column:
@@ -296,9 +283,9 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     candidates = spark.read.parquet(f"{path}/candidates")
     (documents.join(candidates, (documents["doc_id"] == candidates["text_id"]) & (documents["digest"] == candidates["digest"]),
                     "left_semi")
-     .select(F.col("doc_id").alias("text_id"), "shingles", "sketch", "bands").write.parquet(f"{path}/shingles"))
+     .select(F.col("doc_id").alias("text_id"), "shingles", "sketch").write.parquet(f"{path}/shingles"))
     shingles = spark.read.parquet(f"{path}/shingles")
-    shared.join(shingles.select("text_id", "sketch", F.length("shingles").alias("size")), "text_id").write.parquet(f"{path}/members")
+    shared.join(shingles.select("text_id", "sketch"), "text_id").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
 
     # The same leader in as many bands as possible.
@@ -308,34 +295,39 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
      .where((F.col("text_id") != F.col("leader.text_id")) & (_differences("sketch", "leader.sketch") <= SKETCH_DIFFERENCES))
      .select(F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"))
      .distinct().write.parquet(f"{path}/pairs"))
-    # Each text's shingles go to its pairs.
-    sides = spark.read.parquet(f"{path}/pairs").select(F.explode(F.array("a", "b")).alias("text_id"), "a", "b")
-    (shingles.select("text_id", "shingles").join(sides, "text_id").groupBy("a", "b")
-     .agg(F.min_by("shingles", "text_id").alias("x"), F.max_by("shingles", "text_id").alias("y"))
-     .where(similar("x", "y") >= similarity).select("a", "b").write.parquet(f"{path}/links/turn=0"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs that are near copies. Each text's shingles go to its pairs."""
+        sides = pairs.select(F.explode(F.array("a", "b")).alias("text_id"), "a", "b")
+        return (shingles.select("text_id", "shingles").join(sides, "text_id").groupBy("a", "b")
+                .agg(F.min_by("shingles", "text_id").alias("x"), F.max_by("shingles", "text_id").alias("y"))
+                .where(similar("x", "y") >= similarity).select("a", "b"))
+
+    linked(spark.read.parquet(f"{path}/pairs")).write.parquet(f"{path}/links/turn=0")
     connected_components(spark.read.parquet(f"{path}/links/turn=0")).write.parquet(f"{path}/families")
     families = spark.read.parquet(f"{path}/families")
     (members.join(families, F.col("text_id") == F.col("node"), "left")
-     .select("text_id", "band", "size", F.coalesce("root", "text_id").alias("root")).write.parquet(f"{path}/rooted"))
+     .select("text_id", "band", "sketch", F.coalesce("root", "text_id").alias("root")).write.parquet(f"{path}/rooted"))
     rooted = spark.read.parquet(f"{path}/rooted")
 
     # The largest class of each band, and into how many parts its members and all others are dealt.
-    def parts(texts: Column, size: Column) -> Column:
-        return F.greatest(F.ceil(texts / PART_TEXTS), F.ceil(size / PART_BYTES)).cast("int")
-
-    largest = F.max(F.struct("n", "root", "size"))
-    (rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
-     .groupBy("band").agg(largest.alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size")).where("n > most.n")
-     .select("band", F.col("most.root").alias("main"), parts(F.col("most.n"), F.col("most.size")).alias("main_parts"),
-             parts(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("other_parts"))
+    def parts(texts: Column) -> Column:
+        return F.ceil(texts / PART_TEXTS).cast("int")
+
+    (rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+     .groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+     .select("band", F.col("most.root").alias("main"), parts(F.col("most.n")).alias("main_parts"),
+             parts(F.col("n") - F.col("most.n")).alias("other_parts"))
      .write.parquet(f"{path}/mixed"))
     in_main, place = F.col("root") == F.col("main"), F.xxhash64("text_id")
     dealt = (rooted.join(spark.read.parquet(f"{path}/mixed"), "band")
              .withColumn("part", F.when(in_main, F.col("other_parts") + F.pmod(place, "main_parts")).otherwise(F.pmod(place, "other_parts")))
              .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1 + F.when(in_main, 0).otherwise(F.col("main_parts")))))
-             .select("text_id", "band", "root", "part", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")))
-    (dealt.join(shingles.select("text_id", "shingles", "bands"), "text_id").groupBy("band", "low", "high")
-     .applyInArrow(_linked(idf, similarity), f"a {id_type}, b {id_type}").write.parquet(f"{path}/links/turn=1"))
+             .select("text_id", "band", "root", "sketch", "part", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")))
+    close = dealt.groupBy("band", "low", "high").applyInArrow(_close_pairs(), f"a {id_type}, b {id_type}")
+    (close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+     .join(spark.read.parquet(f"{path}/pairs"), ["a", "b"], "left_anti").write.parquet(f"{path}/close"))
+    linked(spark.read.parquet(f"{path}/close")).write.parquet(f"{path}/links/turn=1")
     connected_components(spark.read.parquet(f"{path}/links").select("a", "b")).write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
     named = texts.select("digest", F.col("text_id").alias("class_id"))
