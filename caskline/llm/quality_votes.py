@@ -82,14 +82,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     At most ``sample_rows`` labels are used, those with the smallest hashes of their
     doc_id, so the driver holds as much for any corpus, and only their texts are moved.
-    Labels of other values don't count. At least one labelled document is needed.
+    Labels of other values don't count. Without any labelled document every text scores 0.
     """
     sample = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     rows = chosen.select(F.arrow_udf(_profiles, "binary")("text").alias("profile"), "quality").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        return QualityVotes.fit(np.zeros((1, BUCKETS), np.float32), np.zeros(1))
     profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.float32).reshape(-1, BUCKETS)
     return QualityVotes.fit(profiles, rows["quality"].to_numpy())
 

@@ -136,6 +136,13 @@ def test_quality_votes_on_held_out_labels(spark, tables):
     assert model.score(np.stack([empty]))[0] == 0
 
 
+def test_quality_votes_without_labels(spark, odd_docs):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for docs in (odd_docs, odd_docs.limit(0)):
+        scored = docs.select(quality_votes.quality_score(spark, quality_votes.fit_quality(docs, labels), "text").alias("score"))
+        assert scored.count() == docs.count() and {r.score for r in scored.collect()} <= {0.0}
+
+
 def test_trees_find_what_brute_force_finds(spark):
     draw = np.random.default_rng(2)
     vectors = np.round(draw.normal(size=(600, 8)), 2)
