@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from caskline import spec as S
 from caskline.operators import checks as C
-from caskline.operators.collapse import collapse_raw
-from caskline.operators.normalize import stamp, to_typed
+from caskline.operators.collapse import collapse_duplicate_keys, collapse_raw
+from caskline.operators.normalize import date_window_filter, stamp, to_typed
 from caskline.plans import load as L
 from caskline.plans import params, sales_sql
 from caskline.plans.tables import read
@@ -200,6 +200,16 @@ def correction_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rows(table)
 
 
+def warehouse_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse's sales table after the window's batch was staged and merged."""
+    warehouse, _ = seeded(spark, tables_dir, "warehouse")
+    raw = date_window_filter(read(spark, tables_dir, "sale_records"), params.WINDOW_SINCE, params.WINDOW_UNTIL)
+    clean = raw.where(~C.is_flagged())
+    counts = L.export_batch(spark, collapse_duplicate_keys(clean, params.RUN_TS), warehouse, f"{new_workspace(spark, 'export')}/batch")
+    log.info("%s keys inserted, %s updated", counts["inserted"], counts["updated"])
+    return _rows(warehouse)
+
+
 def _loaded_sql(since: dt.date, until: dt.date) -> str:
     return sales_sql.upserted(sales_sql.collapsed(sales_sql.window_rows(since, until), params.RUN_TS),
                               params.RUN_TS)
@@ -251,6 +261,10 @@ p AS (SELECT *, NOT coalesce(n > 3 * prior, false) AND share <= 0.05 AS passed F
 SELECT d AS sale_date, n AS records, prior AS avg_prior, share AS null_share, passed, (SELECT bool_and(passed) FROM p) AS published FROM p
 """
 
+WAREHOUSE_EXPORT_SQL = sales_sql.upserted(sales_sql.collapsed(
+    f"(SELECT * FROM {sales_sql.window_rows(params.WINDOW_SINCE, params.WINDOW_UNTIL)} WHERE NOT {sales_sql.flagged()})",
+    params.RUN_TS), params.RUN_TS)
+
 _DELIVERED = sales_sql.collapsed(f"""(SELECT * FROM sale_records WHERE NOT {sales_sql.flagged()}
     AND {sales_sql.sale_date('date')} <= (SELECT last_loaded_date FROM load_watermarks WHERE pipeline_name = '{S.DEFAULT_PIPELINE}'))""",
                                  params.RUN_TS)

@@ -42,6 +42,7 @@ from caskline.plans.window import EPOCH, Window, resolve
 from caskline.sources.bookmarks import BookmarkStore
 from caskline.sources.month_table import MonthTable, new_commit_id
 from caskline.sources.pages import new_fields, page_records
+from caskline.sources.staged_files import read_staged, stage_files
 from caskline.sources.workspace import new_workspace
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,10 @@ class AuditFailed(ValueError):
     """Days of the window look unusual; nothing was published."""
 
 
+class RepeatedKeys(ValueError):
+    """A batch holds several rows for a key, so a merge could not tell which one to keep."""
+
+
 class GapRejected(ValueError):
     """A forward-only pipeline was asked to load a window that would skip days."""
 
@@ -284,6 +289,30 @@ def sweep_corrections(spark: SparkSession, feed: DataFrame, table: MonthTable, b
                        spec=spec.keeping(absent))
 
 
+def export_batch(spark: SparkSession, batch: DataFrame, warehouse: MonthTable, delivery: str) -> dict:
+    """Deliver a typed batch to a warehouse table: stage it whole in the new folder ``delivery``, then merge it once.
+
+    Until all of the batch is staged and merged, readers see the warehouse as it was. If
+    only the merge failed, ``merge_delivery`` completes it from the staged files.
+    """
+    stage_files(batch.select(*warehouse.table.stored_columns), delivery)
+    return merge_delivery(spark, warehouse, delivery)
+
+
+def merge_delivery(spark: SparkSession, warehouse: MonthTable, delivery: str) -> dict:
+    """Merge a staged delivery into the warehouse table by key; doing so again changes no row. Returns counts of keys.
+
+    Like a SQL MERGE, it refuses a batch with several rows for a key. Rows without a key match
+    nothing, so they are refused too.
+    """
+    spec = warehouse.table
+    staged, key = read_staged(spark, delivery, warehouse.read().select(*spec.stored_columns).schema), spec.key.target
+    refused = staged.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).limit(5).collect()
+    if refused:
+        raise RepeatedKeys(f"several rows for a key, or none given: {', '.join(str(row[0]) for row in refused)}")
+    return merge_typed(spark, staged, warehouse, new_workspace(spark, "delivery"))
+
+
 def summary_frame(spark: SparkSession, summary: dict) -> DataFrame:
     """The run summary as a one-row DataFrame."""
     return spark.createDataFrame(
