@@ -3,7 +3,8 @@
 Each document gets a vector of rates: characters a word, symbols, repeated lines and
 repeated phrases. For every language and source a minimum-covariance-determinant
 estimate describes the compact three quarters of the documents; it is unmoved by the
-rest, however bad they are. A document is rejected when its Mahalanobis distance from
+rest, however bad they are. The fewer documents a group has, the more its estimate is
+drawn towards that of its language, and of all documents. A document is rejected when its Mahalanobis distance from
 that centre is beyond what a regular document ever reaches, or when it fails one of
 two fixed rules: fewer than 20 words, or more than 30 % of its words in repeated
 eight-word phrases.
@@ -28,8 +29,7 @@ MAX_REPEATED_PERCENT = 30
 CORE = 0.75                 # share of a group that the estimate describes
 STEPS = 3                   # concentration steps; the determinant settles within two or three
 TAIL = 1e-7                 # share of regular documents beyond the cut, were their rates normal
-MIN_GROUP = 200             # smaller groups are fitted together, by language, then all in one
-MIN_FIT = 40                # documents below which nothing is fitted and only the fixed rules apply
+STRENGTH = 100              # documents that a wider group's estimate counts as in a narrower one's
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _BLANK = r"[\x20\x09-\x0D]"
@@ -38,6 +38,7 @@ _BLANK = r"[\x20\x09-\x0D]"
 # show no symbol or repeated line at all, a single one is no outlier.
 RATES = ("chars", "symbols", "lines", "phrases")
 LEAST_DEVIATION = (0.05, 0.02, 0.03, 0.03)
+WIDE_DEVIATION = (0.3, 0.2, 0.2, 0.2)       # what is expected before any document is seen
 _PRIOR_WORDS, _PRIOR_CHARS = 50, 5      # added to every document, so that short ones don't stray by chance
 
 
@@ -111,15 +112,11 @@ def chi_square_quantile(share: float, freedom: int) -> float:
     return high
 
 
-def _fit_groups(sizes: DataFrame) -> DataFrame:
-    """(lang, source, group) from (lang, source, documents): small groups share one of their language, or one of all."""
-    small = F.when(F.col("documents") < MIN_GROUP, F.col("documents"))
-    by_lang = F.sum(small).over(Window.partitionBy("lang"))
-    level = F.when(F.col("documents") >= MIN_GROUP, 0).when(by_lang >= MIN_GROUP, 1).otherwise(2)
-    return sizes.withColumn("level", level).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        F.to_json(F.struct("level", F.when(F.col("level") < 2, F.col("lang")).alias("lang"),
-                           F.when(F.col("level") < 1, F.col("source")).alias("source"))).alias("_group"))
+def _scopes(sizes: DataFrame) -> DataFrame:
+    """(lang, source, scopes) from distinct (lang, source): the names of the groups, from narrow to wide, that a document counts in."""
+    names = (F.struct("lang", "source"), F.struct("lang"), F.struct(F.lit(True).alias("all")))
+    return sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+                        F.array(*(F.to_json(name, {"ignoreNullFields": "false"}) for name in names)).alias("_scopes"))
 
 
 def _distance(rates: dict[str, Column]) -> Column:
@@ -130,8 +127,8 @@ def _distance(rates: dict[str, Column]) -> Column:
     return sum((row * row for row in rows), F.lit(0.0))
 
 
-def _whitened(moments: DataFrame) -> DataFrame:
-    """Rows of the inverse Cholesky factor (_wij) of each group's covariance matrix (_cij)."""
+def _whitened(moments: DataFrame, *keep: str) -> DataFrame:
+    """Rows of the inverse Cholesky factor (_wij) of each row's covariance matrix (_cij)."""
     d = range(len(RATES))
     for i in d:
         for j in range(i + 1):
@@ -141,63 +138,92 @@ def _whitened(moments: DataFrame) -> DataFrame:
         for j in range(i + 1):
             right = F.lit(1.0) if i == j else -sum((F.col(f"_l{i}{k}") * F.col(f"_w{k}{j}") for k in range(j, i)), F.lit(0.0))
             moments = moments.withColumn(f"_w{i}{j}", right / F.col(f"_l{i}{i}"))
-    return moments.select("_group", *(f"_m{i}" for i in d), *(f"_w{i}{j}" for i in d for j in range(i + 1)))
+    return moments.select(*keep, *(f"_m{i}" for i in d), *(f"_w{i}{j}" for i in d for j in range(i + 1)))
 
 
-def fit_estimates(rates: DataFrame, path: str) -> DataFrame:
-    """The estimate of each group of (_group, *RATES); every step is stored under ``path``.
+def fit_moments(rates: DataFrame, path: str) -> DataFrame:
+    """(_group, n, centre _mi, covariance _cij) of each group of (_group, *RATES); every step is stored under ``path``.
 
     The start is the median and interquartile range of each rate. A concentration step
     then takes mean and covariance of the CORE share of documents nearest so far, which
     never raises the determinant.
     """
     spark, d = rates.sparkSession, len(RATES)
-    quartiles = rates.groupBy("_group").agg(F.count(F.lit(1)).alias("n"), *(
+    quartiles = rates.groupBy("_group").agg(*(
         F.percentile_approx(rate, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, rate in enumerate(RATES)))
-    start = quartiles.where(F.col("n") >= MIN_FIT).select("_group", *(F.col(f"q{i}")[1].alias(f"_m{i}") for i in range(d)), *(
+    start = quartiles.select("_group", *(F.col(f"q{i}")[1].alias(f"_m{i}") for i in range(d)), *(
         (1 / F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_DEVIATION[i])) if i == j else F.lit(0.0))
         .alias(f"_w{i}{j}") for i in range(d) for j in range(i + 1)))
     start.write.parquet(f"{path}/0")
     # Covariance within the core is smaller than that of all regular documents, by this factor.
     within = chi_square_cdf(chi_square_quantile(CORE, d), d + 2) / CORE
     for step in range(1, STEPS + 1):
-        distances = (rates.join(spark.read.parquet(f"{path}/{step - 1}"), "_group")
+        distances = (rates.join(_whitened(spark.read.parquet(f"{path}/{step - 1}"), "_group") if step > 1
+                                else spark.read.parquet(f"{path}/0"), "_group")
                      .select("_group", *RATES, _distance({rate: F.col(rate) for rate in RATES}).alias("distance")))
         # Stored before the join, or a large group's documents would be joined where its reach was found.
         (distances.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("reach"))
          .write.parquet(f"{path}/reach/{step}"))
         core = distances.join(spark.read.parquet(f"{path}/reach/{step}"), "_group").where("distance <= reach")
-        moments = core.groupBy("_group").agg(
-            *(F.avg(rate).alias(f"_m{i}") for i, rate in enumerate(RATES)),
+        (core.groupBy("_group").agg(
+            F.count(F.lit(1)).alias("n"), *(F.avg(rate).alias(f"_m{i}") for i, rate in enumerate(RATES)),
             *((F.covar_pop(RATES[i], RATES[j]) / within + (LEAST_DEVIATION[i] ** 2 if i == j else 0.0)).alias(f"_c{i}{j}")
               for i in range(d) for j in range(i + 1)))
-        _whitened(moments).write.parquet(f"{path}/{step}")
+         .write.parquet(f"{path}/{step}"))
     return spark.read.parquet(f"{path}/{STEPS}")
 
 
+def _drawn_estimates(scopes: DataFrame, moments: DataFrame) -> DataFrame:
+    """(_lang, _source, centre, whitening rows): each group's estimate, drawn towards that of its language and of all.
+
+    An estimate from n documents counts n / (n + STRENGTH) and the wider one the rest, so
+    its influence grows smoothly with the group. Where the two centres differ, the spread
+    between them counts too. All documents together are drawn towards WIDE_DEVIATION.
+    """
+    d, drawn = range(len(RATES)), scopes
+    pairs = [(i, j) for i in d for j in range(i + 1)]
+    for scope in (2, 1, 0):
+        own = moments.select(F.col("_group").alias("_g"), F.col("n").alias("_n"), *(F.col(f"_m{i}").alias(f"_a{i}") for i in d),
+                             *(F.col(f"_c{i}{j}").alias(f"_b{i}{j}") for i, j in pairs))
+        drawn = drawn.join(own, F.col("_scopes")[scope] == F.col("_g"))
+        share = F.col("_n") / (F.col("_n") + STRENGTH)
+        if scope == 2:
+            wider = {f"_m{i}": F.col(f"_a{i}") for i in d} | {
+                f"_c{i}{j}": F.lit(WIDE_DEVIATION[i] ** 2 if i == j else 0.0) for i, j in pairs}
+        else:
+            wider = {name: F.col(name) for name in (*(f"_m{i}" for i in d), *(f"_c{i}{j}" for i, j in pairs))}
+        apart = {i: F.col(f"_a{i}") - wider[f"_m{i}"] for i in d}
+        drawn = drawn.select("_lang", "_source", "_scopes", *(
+            (wider[f"_m{i}"] + share * apart[i]).alias(f"_m{i}") for i in d), *(
+            (share * F.col(f"_b{i}{j}") + (1 - share) * wider[f"_c{i}{j}"] + share * (1 - share) * apart[i] * apart[j]).alias(f"_c{i}{j}")
+            for i, j in pairs))
+    return _whitened(drawn, "_lang", "_source")
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """``docs``, which carry STATISTICS, with ``base_failed``, ``distance`` and ``kept``.
 
     ``docs`` is read once for every step of the fit, so pass a stored table. Documents
     that fail a fixed rule are no part of the fit. Null languages and sources are
-    values of their own. ``distance`` is null where a group is too small for a fit; such
-    documents are kept if they pass the fixed rules. Repeated rows count each. Columns
+    values of their own. ``distance`` is null where all documents of a group fail the fixed
+    rules. Repeated rows count each. Columns
     of ``docs`` named like the added ones are replaced.
     """
     path = new_workspace(docs.sparkSession, "outlier-fit")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     docs = docs.withColumn("base_failed", failed)
     regular = docs.where(~F.col("base_failed"))
-    _fit_groups(regular.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("documents"))).write.parquet(f"{path}/groups")
-    groups = docs.sparkSession.read.parquet(f"{path}/groups")
+    _scopes(regular.select("lang", "source").distinct()).write.parquet(f"{path}/scopes")
+    scopes = docs.sparkSession.read.parquet(f"{path}/scopes")
 
-    def grouped(frame: DataFrame) -> DataFrame:
+    def grouped(frame: DataFrame, groups: DataFrame) -> DataFrame:
         return frame.join(groups, frame["lang"].eqNullSafe(groups["_lang"])
                           & frame["source"].eqNullSafe(groups["_source"]), "left").drop("_lang", "_source")
 
-    estimates = fit_estimates(grouped(regular).select("_group", *(x.alias(name) for name, x in _rates().items())),
-                              f"{path}/steps")
+    moments = fit_moments(grouped(regular, scopes).select(F.explode("_scopes").alias("_group"), *(x.alias(name) for name, x in _rates().items())),
+                          f"{path}/steps")
+    _drawn_estimates(scopes, moments).write.parquet(f"{path}/estimates")
     cut = chi_square_quantile(1 - TAIL, len(RATES))
-    judged = grouped(docs).join(estimates, "_group", "left").withColumn("distance", _distance(_rates()))
+    judged = grouped(docs, docs.sparkSession.read.parquet(f"{path}/estimates")).withColumn("distance", _distance(_rates()))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cut)
     return judged.withColumn("kept", kept).select(*(c for c in docs.columns if c not in ("distance", "kept")), "distance", "kept")
