@@ -12,7 +12,9 @@ Kinds of spans:
 * ``card``: 13 to 19 digits, single blanks or hyphens between them, with a valid Luhn check digit;
 * ``phone``: plus sign and 9 to 15 digits with blanks, dots, brackets or hyphens;
 * ``account``: an IBAN with valid check digits, or 6 to 18 digits, after a word such as "account" or "IBAN";
-* ``login``: a URL that carries a user name before its host.
+* ``login``: a URL that carries a user name before its host;
+* ``secret``: the value assigned to a name such as "token" or "api_key", with letters and digits:
+  16 characters or more, or 8 in quotes.
 
 Within a kind, spans do not overlap and the leftmost wins; a candidate that fails
 its validation is passed over whole. Spans of different kinds may overlap.
@@ -29,11 +31,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "account", "login")
+KINDS = ("email", "ip", "card", "phone", "account", "login", "secret")
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"     # code points, end exclusive
 
 ACCOUNT_CUES = ("account", "acct", "iban", "konto", "compte", "cuenta")
 
+SECRET_CUES = ("token", "password", "passwd", "secret", "api_key", "api-key", "apikey", "access_key")
+
 _LOCAL_CHARS = string.ascii_letters + string.digits + "._%+-"
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
@@ -44,6 +48,7 @@ _ACCOUNT = re.compile(r"(?:[ ]?(?i:number|no\.?|nr\.?))?[ ]?[:#=]?[ ]?"
                       r"(?:([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)|([0-9]{6,18}))(?![A-Za-z0-9])")
 _SCHEME_CHARS = string.ascii_letters + string.digits + "+.-"
 _LOGIN = re.compile(r"://[^\s/?#@]+@[A-Za-z0-9.-]*[A-Za-z0-9]")
+_SECRET = re.compile(r"""[\w-]{0,32}["']?[ ]?[:=][ ]?(?:"([^\s"]{8,})"|'([^\s']{8,})'|([A-Za-z0-9_+/=.-]{16,}))""", re.ASCII)
 
 _LOOK_BACK = 64     # first guess at how far a value reaches to the left of its anchor
 
@@ -115,8 +120,16 @@ def _login(text: str, at: int, free: int) -> tuple[int, int, bool]:
     return _run_start(_SCHEME_CHARS, text, free, at), found.end(), True
 
 
+def _secret(text: str, at: int, free: int) -> tuple[int, int, bool]:
+    found = _SECRET.match(text, at)
+    if not found:
+        return at, at, False
+    start, end = found.span(found.lastindex)
+    return start, end, bool(re.search("[0-9]", found[found.lastindex]) and re.search("[A-Za-z]", found[found.lastindex]))
+
+
 _PARSERS: dict[str, Callable[[str, int, int], tuple[int, int, bool]]] = {
-    "email": _email, "ip": _ip, "card": _card, "phone": _phone, "account": _account, "login": _login}
+    "email": _email, "ip": _ip, "card": _card, "phone": _phone, "account": _account, "login": _login, "secret": _secret}
 
 
 def _anchors() -> ahocorasick.Automaton:
@@ -124,8 +137,8 @@ def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for word, kinds in {"@": ("email",), "+": ("phone",), "://": ("login",),
                         **dict.fromkeys("0123456789", ("ip", "card")),
-                        **{form: ("account",) for cue in ACCOUNT_CUES
-                           for form in (cue, cue.upper(), cue.capitalize())}}.items():
+                        **{form: (kind,) for kind, cues in (("account", ACCOUNT_CUES), ("secret", SECRET_CUES))
+                           for cue in cues for form in (cue, cue.upper(), cue.capitalize())}}.items():
         found.add_word(word, (len(word), kinds))
     found.make_automaton()
     return found
