@@ -8,12 +8,15 @@ texts builds two Bloom filters, of line hashes seen once and of those seen twice
 each task fills its own pair and the pairs are merged by segment of the bit range.
 In a second pass only lines in the twice-seen filter leave their task. They are
 then counted exactly, by a 128-bit hash, which also settles which document keeps
-the line. The filters decide what is shuffled, never the result: a corpus too large
-for them only shuffles more hashes.
+the line. Texts are shuffled only if they may lose a line, by a third filter of such
+documents; the others pass where they are read. The filters grow with the corpus up to
+a fixed size. They decide what is shuffled, never the result: a corpus too large for
+them only shuffles more.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -29,7 +32,7 @@ from caskline.sources.workspace import new_workspace
 BLANKS = " \t\n\v\f\r"
 MIN_CHARS = 40              # shorter keys are never removed
 MIN_DOCUMENTS = 5           # documents that must share a key
-FILTER_BITS = 1 << 27       # 16 MB for each filter: about one false suspect in 25 over 5 million lines
+MAX_FILTER_BITS = 1 << 29   # 64 MB for a filter
 SEGMENT_BITS = 1 << 21      # unit in which the filters of tasks are merged
 
 
@@ -76,11 +79,13 @@ def _merge_segment(segment_bits: int):
     return merge
 
 
-def twice_seen_filter(texts: DataFrame, min_chars: int = MIN_CHARS, bits: int = FILTER_BITS) -> np.ndarray:
-    """The packed filter of long line keys that more than one row of the one-column frame ``texts`` holds.
+def filter_size(items: float) -> int:
+    """Bits for a filter of so many items: at least eight for each up to MAX_FILTER_BITS, a power of two."""
+    return min(MAX_FILTER_BITS, 1 << max(15, math.ceil(math.log2(8 * items + 1))))
 
-    It has ``bits`` bits whatever the size of the corpus.
-    """
+
+def twice_seen_filter(texts: DataFrame, min_chars: int, bits: int) -> np.ndarray:
+    """The packed filter, of ``bits`` bits, of long line keys that more than one row of the one-column frame ``texts`` holds."""
     segment_bits = min(bits, SEGMENT_BITS)
     merged = (texts.mapInArrow(_filter_positions(min_chars, bits, segment_bits),
                                "segment int, once array<int>, twice array<int>")
@@ -93,9 +98,15 @@ def twice_seen_filter(texts: DataFrame, min_chars: int = MIN_CHARS, bits: int =
 
 
 def repeated_line_owners(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
-                         bits: int = FILTER_BITS) -> DataFrame:
-    """(doc_id, keys): per document, the hashes of the line keys it must lose."""
+                         bits: int | None = None) -> DataFrame:
+    """(doc_id, keys), stored: per document, the hashes of the line keys it must lose.
+
+    ``bits`` is the size of the line filters, by default that for as many lines as the
+    corpus would have if a quarter of its text were lines of ``min_chars``.
+    """
     spark = docs.sparkSession
+    if bits is None:
+        bits = filter_size((docs.agg(F.sum(F.length("text"))).first()[0] or 0) / (4 * max(min_chars, 1)))
     texts = docs.select("text", "doc_id")
     seen_twice = spark.sparkContext.broadcast(twice_seen_filter(texts.select("text"), min_chars, bits))
 
@@ -120,8 +131,26 @@ def repeated_line_owners(docs: DataFrame, min_chars: int = MIN_CHARS, min_docume
     (found.groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
      .where(F.col("documents") >= min_documents).select("key", "keeper").write.parquet(f"{path}/repeated"))
     repeated = spark.read.parquet(f"{path}/repeated")
-    return (found.join(repeated, "key").where(F.col("doc_id") < F.col("keeper"))
-            .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+    (found.join(repeated, "key").where(F.col("doc_id") < F.col("keeper"))
+     .groupBy("doc_id").agg(F.collect_set("key").alias("keys")).write.parquet(f"{path}/lost"))
+    return spark.read.parquet(f"{path}/lost")
+
+
+def _may_be_among(ids: DataFrame) -> Column:
+    """Whether the doc_id of a row may be one of those in ``ids``; never false for one that is."""
+    bits = filter_size(ids.count())
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    segments = (ids.select((at + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("segment"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")))
+    packed = np.zeros(bits // 8, np.uint8)
+    for segment, held in segments.toLocalIterator():        # each has 4096 bytes
+        packed[(segment - 1) * 4096:segment * 4096] = np.frombuffer(held, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(packed)
+
+    def test(positions: pa.Array) -> pa.Array:
+        where = positions.to_numpy()
+        return pa.array((shared.value[where >> 3] >> (where & 7).astype(np.uint8) & 1).astype(bool))
+    return F.arrow_udf(test, "boolean")(at)
 
 
 def _drop_lines(min_chars: int):
@@ -140,7 +169,7 @@ def _drop_lines(min_chars: int):
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
-                        bits: int = FILTER_BITS) -> DataFrame:
+                        bits: int | None = None) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``, and ``n_lines`` (before) and ``n_dropped`` added.
 
     Keys of at least ``min_chars`` code points found in at least ``min_documents``
@@ -151,12 +180,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     towards the documents but keeps its lines. Columns of ``docs`` named like the
     added ones are replaced.
     """
-    lost = repeated_line_owners(docs, min_chars, min_documents, bits).select(
-        F.col("doc_id").alias("_lost_id"), F.col("keys").alias("_lost_keys"))
-    kept = (docs.join(lost.hint("shuffle_hash"), docs["doc_id"] == F.col("_lost_id"), "left")
-            .withColumn("_kept", _drop_lines(min_chars)("text", "_lost_keys")))
-    return (kept.withColumn("n_lines", count_lines("text")).withColumn("n_dropped", F.col("_kept.n_dropped"))
-            .withColumn("text", F.col("_kept.text")).drop("_kept", "_lost_id", "_lost_keys"))
+    owners = repeated_line_owners(docs, min_chars, min_documents, bits)
+    marked = docs.withColumn("n_lines", count_lines("text")).withColumn("_loses", _may_be_among(owners.select("doc_id")))
+    whole = marked.where(~F.col("_loses")).drop("_loses").withColumn("n_dropped", F.lit(0).cast("long"))
+    lost = owners.select(F.col("doc_id").alias("_lost_id"), F.col("keys").alias("_lost_keys"))
+    cut = (marked.where("_loses").drop("_loses").join(lost.hint("shuffle_hash"), F.col("doc_id") == F.col("_lost_id"), "left")
+           .withColumn("_kept", _drop_lines(min_chars)("text", "_lost_keys")))
+    return whole.unionByName(cut.withColumn("n_dropped", F.col("_kept.n_dropped")).withColumn("text", F.col("_kept.text"))
+                             .drop("_kept", "_lost_id", "_lost_keys"))
 
 
 def count_lines(text: str) -> Column:
