@@ -19,7 +19,7 @@ from caskline.llm.outlier_rules import STATISTICS, judge, with_statistics
 from caskline.llm.personal_data import KINDS, personal_data
 from caskline.llm.phrases import collocations
 from caskline.llm.quality_votes import fit_quality, quality_score
-from caskline.llm.source_mix import mix_sources
+from caskline.llm.source_mix import by_length, count_words, mix_sources
 from caskline.llm.threshold_search import largest_products
 from caskline.llm.vector_codes import codebook_digest, compress_vectors
 from caskline.llm.vector_trees import nearest_vectors
@@ -68,8 +68,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words of each document that a mix by source weights takes."""
-    mixed = mix_sources(_table(spark, tables_dir, "documents"))
+    """Words of each document that a mix by source weights takes, longer documents preferred."""
+    mixed = mix_sources(_table(spark, tables_dir, "documents"), preference=by_length(count_words("text")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

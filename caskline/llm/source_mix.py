@@ -58,6 +58,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
             .select("source", "source_size", "target"))
 
 
+def by_length(size: Column) -> Column:
+    """Preference for documents in which more can be learned from context: the logarithm of their words."""
+    return F.log2(size + 2)
+
+
 def _odds(preference: Column, seed: int) -> Column:
     """Random odds of a document over its preference."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)

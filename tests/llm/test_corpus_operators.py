@@ -76,10 +76,31 @@ def test_personal_data_agrees_with_plain_patterns():
                  if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
         assert [s for s in personal_data.find_spans(text, anchors) if s[0] in personal_data.KINDS[:4]] == want
     assert personal_data.luhn_valid("4111111111111111") and not personal_data.luhn_valid("4111111111111112")
+    for text, value in (('a token = "9f86d081884c7d65" b', "9f86d081884c7d65"), ("DB_PASSWORD: 'hunter2hunter2'", "hunter2hunter2"),
+                        ("api_key=abcdefgh12345678", "abcdefgh12345678"), ("secret: something-without-digits", None), ("tokens: 12 and more", None)):
+        found = [text[a:b] for kind, a, b in personal_data.find_spans(text, anchors) if kind == "secret"]       # made-up credentials
+        assert found == ([value] if value else [])
+    assert not personal_data.find_spans("token=" * 100_000, anchors)
     text = "IBAN: DE89 3704 0044 0532 0130 00"      # the published example number
     assert personal_data.find_spans(text, anchors)[0] == ("account", 6, len(text))
 
 
+def _compare_with_plain_counting(spark):
+    """Made-up texts of few different lines, some repeated within a text."""
+    draw = random.Random(8)
+    lines = [_prose(i, 12) for i in range(60)] + ["short", ""]
+    texts = {i: "\n".join(draw.choices(lines, k=draw.randint(0, 4)) + [_prose(1000 + i, 12)]) for i in range(400)}
+    holders = defaultdict(set)
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            holders[line].add(i)
+    gone = {line: max(ids) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5}
+    want = {i: "\n".join(line for line in text.split("\n") if gone.get(line, i) == i) for i, text in texts.items()}
+    for bits in (None, 1 << 10):        # a filter far too small changes nothing
+        got = line_repeats.drop_repeated_lines(_docs(spark, *((i, text, "a") for i, text in texts.items())), bits=bits)
+        assert {r.doc_id: r.text for r in got.collect()} == want
+
+
 def test_repeated_lines_keep_one_owner(spark, odd_docs):
     line = "A line that is long enough to be compared with others"
     docs = _docs(spark, *((i, f"own {i}\n  {line.upper() if i % 2 else line}\t", "a") for i in range(6)), (9, None, "a"))
@@ -87,6 +108,7 @@ def test_repeated_lines_keep_one_owner(spark, odd_docs):
     assert got[5] == (f"own 5\n  {line.upper()}\t", 2, 0) and got[9] == (None, 1, 0)
     assert all(got[i] == (f"own {i}", 2, 1) for i in range(5))
     assert line_repeats.drop_repeated_lines(odd_docs).count() == odd_docs.count()
+    _compare_with_plain_counting(spark)
     assert line_repeats.drop_repeated_lines(odd_docs.limit(0)).count() == 0
 
 
@@ -98,6 +120,10 @@ def test_mix_meets_its_targets(spark, odd_docs):
         taken=("taken", "sum"), target=("target", "first"), size=("source_size", "first"))
     assert abs(by.target.sum() - 1.5 * by["size"].sum()) < 1 and (by.target <= 2 * by["size"]).all()
     assert ((by.taken - by.target).abs() <= 60).all()
+    mixed_sizes = _docs(spark, *((i, _prose(i, 6 if i // 4 % 2 else 300), f"s{i % 4}") for i in range(800)))
+    longer = source_mix.mix_sources(mixed_sizes, preference=source_mix.by_length(source_mix.count_words("text"))).toPandas()
+    partly = longer[longer.source == "s1"]
+    assert partly[partly["size"] == 300].copies.mean() > partly[partly["size"] == 6].copies.mean() + 0.1
     favoured = source_mix.mix_sources(docs, preference=F.when(F.col("doc_id") < 400, 20.0).otherwise(1.0)).toPandas()
     odd = favoured[favoured.source == "s1"]
     assert odd[odd.doc_id < 400].copies.mean() > odd[odd.doc_id >= 400].copies.mean()
@@ -125,6 +151,8 @@ def test_outlier_rules_reject_symbols_and_repeats(spark, odd_docs):
     assert all(judged[i].kept for i in range(300))
     odd = outlier_rules.judge(outlier_rules.with_statistics(odd_docs)).collect()
     assert len(odd) == odd_docs.count() and [r.kept for r in odd if r.doc_id == 4] == [True, True]
+    few = [r for r in judged.values() if r.doc_id < 5]      # an estimate from few documents is held close to what is usual
+    assert all(r.kept for r in outlier_rules.judge(spark.createDataFrame(few).drop("base_failed", "distance", "kept")).collect())
 
 
 def test_quality_votes_on_held_out_labels(spark, tables):
