@@ -19,7 +19,7 @@ from caskline.llm.line_repeats import drop_repeated_lines
 from caskline.llm.near_copies import copy_classes
 from caskline.llm.outlier_rules import judge, with_statistics
 from caskline.llm.queries import VOCABULARY
-from caskline.llm.source_mix import mix_sources
+from caskline.llm.source_mix import by_length, count_words, mix_sources
 from caskline.sources.workspace import new_workspace
 
 
@@ -71,8 +71,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, once or twice."""
-    mixed = mix_sources(_set_aside(docs)).where("copies > 0")
+    """Documents as often as the mix of sources takes them: not at all, once or twice; longer ones more often."""
+    mixed = mix_sources(_set_aside(docs), preference=by_length(count_words("text"))).where("copies > 0")
     return _restored(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
