@@ -101,8 +101,7 @@ def run_request_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forward_only_bookmark_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.run_request_replay(read(spark, tables_dir, "run_requests"),
-                                read(spark, tables_dir, "load_watermarks"), forward_only=True)
+    return B.forward_only_replay(read(spark, tables_dir, "run_requests"), read(spark, tables_dir, "load_watermarks"))
 
 
 def _replay_sql(forward_only: bool) -> str:

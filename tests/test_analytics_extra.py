@@ -175,7 +175,7 @@ def test_request_replay(spark):
     assert got[5] == ("success", d(2020, 1, 5), d(2020, 1, 7), d(2019, 12, 2), d(2020, 1, 7))
     assert got[6] == ("success", d(2012, 1, 1), d(2020, 1, 7), None, d(2020, 1, 7))
     assert got[7] == ("skipped", d(2020, 1, 9), d(2020, 1, 1), d(2020, 1, 7), d(2020, 1, 7))
-    fwd = {r.request_id: (r.status, r.bookmark_after) for r in B.run_request_replay(req, wm, True).collect()}
+    fwd = {r.request_id: (r.status, r.bookmark_after) for r in B.forward_only_replay(req, wm).collect()}
     assert fwd[4] == ("success", d(2020, 1, 5))
     assert fwd[5] == ("success", d(2020, 1, 7))
     assert fwd[6] == ("success", d(2020, 1, 7))
