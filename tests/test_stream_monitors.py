@@ -1,6 +1,7 @@
 """Streaming monitors over several landed files, and pages deep in a window. All rows are made up."""
 
 import datetime as dt
+from pathlib import Path
 
 from caskline.operators.feed import ordered_page
 from caskline.sources.batches import BatchStore
@@ -32,6 +33,18 @@ def test_monitors_over_files_that_land_one_after_another(spark):
         ("", six), ("K1", six), ("K1", late), ("K2", six)]
 
 
+def test_a_named_table_may_be_one_file_or_a_folder(spark):
+    root, at = new_workspace(spark, "t-named"), dt.datetime(2019, 1, 7)
+    rows = _landed(spark, *((f"K{i % 3}", "2019-01-05", at) for i in range(6)))
+    rows.repartition(2).write.parquet(f"{root}/folder/sales.parquet")
+    _landed(spark, ("other", None, at)).write.parquet(f"{root}/folder/other.parquet")
+    rows.coalesce(1).write.parquet(f"{root}/file")
+    part = next(Path(f"{root}/file").glob("part-*.parquet"))
+    for folder, name in (("folder", "sales.parquet"), ("file", part.name)):
+        distinct = feeds.exact_dedupe(spark, f"{root}/{folder}", f"{root}/work-{folder}", name_glob=name)
+        assert sorted(r.invoice_line_no for r in distinct.read().collect()) == ["K0", "K1", "K2"]
+
+
 def test_a_repeated_batch_is_stored_once(spark):
     store = BatchStore(spark, new_workspace(spark, "t-batches"))
     assert store.is_empty()
