@@ -6,6 +6,7 @@ import pytest
 
 from caskline import spec as S
 from caskline.operators import checks as C
+from caskline.operators.feed import conflicting_key_versions
 
 FIELDS = S.SALES.raw_fields + ["landed_at"]
 LANDED = dt.datetime(2019, 1, 8, 6, 0)
@@ -69,3 +70,12 @@ def test_quarantine_reasons(spark):
     assert [r.reasons for r in flagged.collect()] == ["pack:not_integer,sale_dollars:not_decimal"]
     bad = C.bad_number_quarantine(df).collect()
     assert [r.reason for r in bad] == ["pack,sale_dollars"]
+
+
+def test_only_keys_that_came_twice_are_compared(spark):
+    """Made-up rows; those of other keys must not reach the aggregates over all fields."""
+    given = [("once", "1"), ("same", "1"), ("same", "1"), ("other", "1"), ("other", None), ("", "1"), ("", "2")]
+    raw = _raw(spark, [{"invoice_line_no": key, "city": city} for key, city in given])
+    found = conflicting_key_versions(raw)
+    assert [(r.invoice_line_no, r.versions, r.rows, r.changed_fields) for r in found.collect()] == [("other", 2, 2, "city")]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
