@@ -79,9 +79,10 @@ def stratified_sample(sales: DataFrame, stratum: str, key: str, fraction: float,
     Each row gets a pseudo-random number u in [0, 1) from a hash of its key
     and the seed, and a stratum keeps its rows with the smallest u. To avoid
     sorting a whole stratum in one task, u is cut into ``buckets`` ranges:
-    bucket counts per stratum (a small aggregate) show which buckets are taken
-    whole and which single bucket straddles the cut; only that bucket's rows
-    are ranked.
+    bucket counts per stratum (a small aggregate) show in which bucket the last
+    chosen row lies. The buckets before it are taken whole; only its own rows
+    are ranked. That is one small row per stratum, which is broadcast, so the
+    rows that aren't chosen never leave their tasks.
     """
     h = F.xxhash64(F.col(key), F.lit(seed))
     u = (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
@@ -91,19 +92,14 @@ def stratified_sample(sales: DataFrame, stratum: str, key: str, fraction: float,
     cum = (counts.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
            .withColumn("_n", F.sum("_c").over(Window.partitionBy(stratum)))
            .withColumn("_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long")))
-    plan = cum.select(stratum, "_b", "_k", (F.col("_hi") - F.col("_c")).alias("_before"),
-                      F.when(F.col("_hi") <= F.col("_k"), F.lit("all"))
-                      .when(F.col("_hi") - F.col("_c") < F.col("_k"), F.lit("cut"))
-                      .otherwise(F.lit("none")).alias("_take"))
-    plan = plan.where(F.col("_take") != "none")
-    joined = rows.join(plan, rows[stratum].eqNullSafe(plan[stratum]) & (rows["_b"] == plan["_b"]))
-    joined = joined.drop(plan[stratum]).drop(plan["_b"])
-    whole = joined.where(F.col("_take") == "all")
-    cut = joined.where(F.col("_take") == "cut")
-    rank = Window.partitionBy(stratum, "_b").orderBy("_u", key)
-    cut = cut.withColumn("_r", F.row_number().over(rank)) \
-        .where(F.col("_r") <= F.col("_k") - F.col("_before")).drop("_r")
-    return whole.unionByName(cut).drop("_u", "_b", "_k", "_before", "_take")
+    last = F.min(F.struct("_b", (F.col("_k") - F.col("_hi") + F.col("_c")).alias("_left")))
+    plan = (cum.where(F.col("_hi") >= F.col("_k")).groupBy(F.col(stratum).alias("_stratum")).agg(last.alias("_last"))
+            .select("_stratum", F.col("_last._b").alias("_cut"), F.col("_last._left").alias("_left")))
+    joined = rows.join(F.broadcast(plan), F.col(stratum).eqNullSafe(F.col("_stratum")) & (F.col("_b") <= F.col("_cut")))
+    rank = Window.partitionBy(stratum).orderBy("_u", key)
+    cut = (joined.where(F.col("_b") == F.col("_cut")).withColumn("_r", F.row_number().over(rank))
+           .where(F.col("_r") <= F.col("_left")).drop("_r"))
+    return joined.where(F.col("_b") < F.col("_cut")).unionByName(cut).drop("_u", "_b", "_stratum", "_cut", "_left")
 
 
 def sample_fraction_ok(fraction: float) -> None:

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from caskline.operators import graph as G
@@ -132,6 +133,22 @@ def test_stratified_sample_exact_counts_and_reproducible(spark, tables):
     assert a.count() == a.select("invoice_item_number").distinct().count()
 
 
+@pytest.mark.parametrize("fraction", [0.001, 0.3, 1.0])
+def test_a_sample_moves_only_the_rows_around_its_cut(spark, fraction):
+    """Made-up rows: with joins by shuffle as the default, the rows still stay where they are."""
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("key"), F.when(F.col("id") % 7 > 0, F.col("id") % 3).alias("kind"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = K.stratified_sample(rows, "kind", "key", fraction, 7, buckets=16)
+        got = sample.collect()
+        assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    sizes = Counter(r.kind for r in rows.collect())
+    assert Counter(r.kind for r in got) == {kind: math.ceil(n * fraction) for kind, n in sizes.items()} and len({r.key for r in got}) == len(got)
+
+
 def test_forecast_follows_a_linear_trend(spark):
     """Made-up weekly sales rising by 10 a week are extended exactly."""
     start = dt.date(2024, 1, 1)
