@@ -17,6 +17,10 @@ copies when their weighted Jaccard similarity is at least 0.8.
 
 Exact copies (the same words) are one text to all of this and join at the end.
 
+Shingles take about as much room as the texts, and most texts share no band with another.
+So the first reading of the corpus keeps only the band keys, and shingles are made in a
+second one, for the texts that will be compared.
+
 The inverse document frequency is smoothed by twice the size of the corpus. Its weights
 stay within a third of each other, so a family of near copies that fills a large part
 of the corpus is still recognised by what its members share.
@@ -43,6 +47,7 @@ SKETCH_BITS = 4         # of each sample
 SKETCH_DIFFERENCES = 28     # samples of 64 that may differ: at the least similarity 12 do, with a deviation of 3
 FREQUENCY_BUCKETS = 1 << 16     # shingles that share a bucket share their document frequency
 BLOCK_BYTES = 1 << 20           # text handled at a time
+CHOICE_BITS = 1 << 25           # of the bitmap by which the second reading passes over most other texts
 PART_TEXTS, PART_BYTES = 256, 1 << 22       # of a band's members and their shingles that meet another part at once
 
 _BLANK = np.zeros(256, bool)
@@ -177,14 +182,20 @@ class WeightedSampler:
         return out
 
 
-def _described(idf) -> object:
-    """Per document: a digest of its words, its shingles, a key for each band, and the sketch of its samples."""
-    schema = pa.schema([("digest", pa.binary()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64())),
-                        ("sketch", pa.list_(pa.int64()))])
+def _described(idf, chosen=None) -> object:
+    """Per document: a digest of its words and a key for each band.
+
+    With ``chosen``, a broadcast bitmap, only for the documents whose ``place`` is set in it, and
+    with their shingles and the sketch of their samples.
+    """
+    names = ["doc_id", "digest", "bands"] + ["shingles", "sketch"] * (chosen is not None)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, sampler = Shingler(), WeightedSampler()
         for batch in batches:
+            if chosen is not None:
+                place = batch.column("place").to_numpy()
+                batch = batch.filter(pa.array((chosen.value[place >> 6] >> (place & 63) & 1).astype(bool)))
             at = 0
             for block in _blocks(batch.column("text")):
                 hashes, starts = shingler(block)
@@ -203,14 +214,29 @@ def _described(idf) -> object:
                 for row, key, bits in zip(some, keys.view(np.int64), sketch, strict=True):
                     bands[row], sketches[row] = key, bits
                 digests = [xxhash.xxh3_128_digest(" ".join((text or "").lower().split())) for text in block]
-                yield pa.record_batch([batch.column("doc_id").slice(at, len(block)), pa.array(digests, pa.binary()),
-                                       pa.array([hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)],
-                                                pa.binary()),
-                                       pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))], names=["doc_id", *schema.names])
+                columns = [batch.column("doc_id").slice(at, len(block)), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+                if chosen is not None:
+                    columns += [pa.array([hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.binary()),
+                                pa.array(sketches, pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, names=names)
                 at += len(block)
     return describe
 
 
+def _place(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(CHOICE_BITS))
+
+
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """The places of all ``text_id`` as bits of CHOICE_BITS / 64 words, whatever their number."""
+    place = _place("text_id")
+    words = (ids.groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")).toArrow())
+    bitmap = np.zeros(CHOICE_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
+
+
 def weighted_jaccard(a: bytes, b: bytes, idf: np.ndarray) -> float:
     """Similarity of two packed, sorted lists of shingles."""
     (x, n), (y, m) = (np.unique(np.frombuffer(side, np.uint32), return_counts=True) for side in (a, b))
@@ -271,15 +297,14 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     spark, path = docs.sparkSession, new_workspace(docs.sparkSession, "near-copies")
     idf = spark.sparkContext.broadcast(inverse_document_frequency(docs))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    (docs.select("doc_id", "text").mapInArrow(_described(idf), f"doc_id {id_type}, digest binary, shingles binary, "
-                                              "bands array<long>, sketch array<long>")
-     .write.parquet(f"{path}/documents"))
+    described = f"doc_id {id_type}, digest binary, bands array<long>"
+    docs.select("doc_id", "text").mapInArrow(_described(idf), described).write.parquet(f"{path}/documents")
     documents = spark.read.parquet(f"{path}/documents")
     documents.groupBy("digest").agg(F.min("doc_id").alias("text_id")).write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts").where("text_id IS NOT NULL")
     first = documents.join(texts, (documents["doc_id"] == texts["text_id"]) & (documents["digest"] == texts["digest"]), "left_semi")
-    (first.where("bands IS NOT NULL").select(F.col("doc_id").alias("text_id"), F.explode("bands").alias("band"))
-     .distinct().write.parquet(f"{path}/bands"))
+    (first.where("bands IS NOT NULL").select(F.col("doc_id").alias("text_id"), F.posexplode("bands").alias("number", "band"))
+     .select("text_id", "band", (F.col("number") < BANDS).alias("wide")).distinct().write.parquet(f"{path}/bands"))
     bands = spark.read.parquet(f"{path}/bands")
     # Small sides of joins are stored first: Spark then knows their size, and splits the bands and
     # digests that many rows share instead of joining them where they were counted.
@@ -289,13 +314,15 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     similar = F.arrow_udf(lambda a, b: pa.array([weighted_jaccard(x, y, idf.value) for x, y in
                                                  zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64()), "double")
-    # Only texts that share a band are ever compared: their shingles are picked out once.
+    # Only texts that share a band are ever compared. The bitmap may let others through; the join does not.
     shared = spark.read.parquet(f"{path}/shared")
     (shared.select("text_id").distinct().join(texts, "text_id").select("text_id", "digest")
      .write.parquet(f"{path}/candidates"))
     candidates = spark.read.parquet(f"{path}/candidates")
-    (documents.join(candidates, (documents["doc_id"] == candidates["text_id"]) & (documents["digest"] == candidates["digest"]),
-                    "left_semi")
+    chosen = spark.sparkContext.broadcast(_bitmap(candidates))
+    compared = (docs.select("doc_id", "text", _place("doc_id").alias("place"))
+                .mapInArrow(_described(idf, chosen), f"{described}, shingles binary, sketch array<long>"))
+    (compared.join(candidates, (compared["doc_id"] == candidates["text_id"]) & (compared["digest"] == candidates["digest"]), "left_semi")
      .select(F.col("doc_id").alias("text_id"), "shingles", "sketch", "bands").write.parquet(f"{path}/shingles"))
     shingles = spark.read.parquet(f"{path}/shingles")
     shared.join(shingles.select("text_id", "sketch", F.length("shingles").alias("size")), "text_id").write.parquet(f"{path}/members")
@@ -315,7 +342,8 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
      .where(similar("x", "y") >= similarity).select("a", "b").write.parquet(f"{path}/links/turn=0"))
     connected_components(spark.read.parquet(f"{path}/links/turn=0")).write.parquet(f"{path}/families")
     families = spark.read.parquet(f"{path}/families")
-    (members.join(families, F.col("text_id") == F.col("node"), "left")
+    # Texts that share a narrow band also share a wide one, so these are enough.
+    (members.where("wide").join(families, F.col("text_id") == F.col("node"), "left")
      .select("text_id", "band", "size", F.coalesce("root", "text_id").alias("root")).write.parquet(f"{path}/rooted"))
     rooted = spark.read.parquet(f"{path}/rooted")
 
@@ -334,7 +362,7 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
              .withColumn("part", F.when(in_main, F.col("other_parts") + F.pmod(place, "main_parts")).otherwise(F.pmod(place, "other_parts")))
              .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1 + F.when(in_main, 0).otherwise(F.col("main_parts")))))
              .select("text_id", "band", "root", "part", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")))
-    (dealt.join(shingles.select("text_id", "shingles", "bands"), "text_id").groupBy("band", "low", "high")
+    (dealt.join(shingles.select("text_id", "shingles", F.slice("bands", 1, BANDS).alias("bands")), "text_id").groupBy("band", "low", "high")
      .applyInArrow(_linked(idf, similarity), f"a {id_type}, b {id_type}").write.parquet(f"{path}/links/turn=1"))
     connected_components(spark.read.parquet(f"{path}/links").select("a", "b")).write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")

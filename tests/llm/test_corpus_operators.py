@@ -218,6 +218,15 @@ def test_one_pair_joins_two_families(spark):
     assert {r.class_id for r in near_copies.copy_classes(docs).collect()} == {0}
 
 
+def test_texts_without_candidates_leave_no_shingles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_copies, "new_workspace", lambda spark, label: str(tmp_path / label))
+    texts = [_prose(seed, 5_000) for seed in range(100, 120)]
+    docs = _docs(spark, *((i, text, "a") for i, text in enumerate([*texts, texts[0] + " more"])))
+    assert {r.doc_id: r.class_id for r in near_copies.copy_classes(docs).collect()} == {i: i % 20 for i in range(21)}
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert stored < sum(map(len, texts)) / 4
+
+
 def test_licences_by_canonical_text(spark):
     text = "The MIT Licence (MIT)\nCopyright (c) 2001 Made Up\n" + licence_digests.KNOWN_LICENCES[0][1].upper().replace(",", " ,")
     docs = _docs(spark, (1, text, "a"), (2, "Some words.\n* licensed under the Apache Licence version 2.0", "a"), (3, None, "a"))
