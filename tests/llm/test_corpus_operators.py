@@ -7,6 +7,7 @@ import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -62,6 +63,12 @@ def test_byte_pairs_agree_with_the_library(spark, odd_docs):
     assert again.where((F.col("back") != text) | (F.col("again") != text)).count() == 0
 
 
+def test_byte_pairs_work_on_few_megabytes_at_a_time():
+    batch = pa.record_batch({"text": ["made up " * 1_000] * 2_500})
+    parts = list(byte_pairs._small_batches(batch, "text"))
+    assert sum(part.num_rows for part in parts) == batch.num_rows and max(part["text"].nbytes for part in parts) < 5 << 20
+
+
 def test_personal_data_agrees_with_plain_patterns():
     """Made-up strings of digits and signs."""
     anchors, draw = personal_data._anchors(), random.Random(5)
