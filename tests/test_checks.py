@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from caskline import spec as S
 from caskline.operators import checks as C
@@ -79,3 +80,11 @@ def test_only_keys_that_came_twice_are_compared(spark):
     found = conflicting_key_versions(raw)
     assert [(r.invoice_line_no, r.versions, r.rows, r.changed_fields) for r in found.collect()] == [("other", 2, 2, "city")]
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_short_test_of_a_row_agrees_with_its_list_of_breaches(spark):
+    odd = [None, "", " ", "5", "-5", "+5", " 5 ", "1|2", "|", "-", "1.", "1.5", ".5", "1.005", "1e3", "99999999.995", "9999999999", "99999999999", "5\n"]
+    fields = [c.source for c in S.SALES.columns if c.conversion in (S.INTEGER, S.DECIMAL)]
+    df = _raw(spark, [{f: text} for f in fields for text in odd] + [{fields[0]: a, fields[1]: b} for a in odd for b in odd])
+    assert df.where(C.is_flagged() != (F.size(C.breach_list()) > 0)).count() == 0
+    assert 0 < df.where(C.is_flagged()).count() < df.count()
