@@ -2,9 +2,11 @@
 
 Every month closes at an instant of its own, so "as known at close" is a different state of
 the feed for each. Reading the feed once is enough: what matters of a key's deliveries is the
-last one before each closing. These are at most one a month, found by an aggregate that
-combines before the shuffle; a record was the state of its key at all closings from its own
-period up to that of the next record.
+last one before each closing. These are at most one a month; a record was the state of its
+key at all closings from its own period up to that of the next record.
+
+Any field can break a tie, so finding the last record sorts whole records. They are spread by
+key first, over more tasks the more records there are, so a task's share stays the same.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from caskline.operators.checks import missing_key
 from caskline.operators.collapse import arrival_order
 
 CLOSING_DAY = 11        # of the following month, at 00:00 UTC
+RECORDS_PER_TASK = 250_000
 
 
 def _month_number(date: Column) -> Column:
@@ -40,7 +43,9 @@ def restated_months(raw: DataFrame, table: S.TableSpec = S.SALES) -> DataFrame:
     key, dollars = table.key.source, next(c for c in table.columns if c.target == "sale_dollars")
     last = F.max_by(F.struct(F.col(table.date.source).alias("date"), F.col(dollars.source).alias("dollars")), arrival_order(table))
     following = F.lead("closing").over(Window.partitionBy(key).orderBy("closing"))
-    states = (raw.where(~missing_key(table)).groupBy(key, first_closing(table.arrival_column).alias("closing")).agg(last.alias("last"))
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // RECORDS_PER_TASK))
+    records = raw.where(~missing_key(table)).select(*table.raw_fields, table.arrival_column).repartition(tasks, key)
+    states = (records.groupBy(key, first_closing(table.arrival_column).alias("closing")).agg(last.alias("last"))
               .withColumn("next", following)
               .select(key, "closing", "next", P.sale_date("last.date").alias("date"),
                       P.decimal_value("last.dollars", dollars.precision, dollars.scale).alias("dollars"))

@@ -71,3 +71,9 @@ def test_months_before_and_after_their_closing(spark):
                                 feeds.RAW_SCHEMA)
     got = {r.sale_month: (float(r.dollars_at_close), float(r.dollars_now), r.restated_lines) for r in restated_months(raw).collect()}
     assert got == {"2020-01": (1 + 3 + 5 + 6 + 7, 1 + 3 + 4, 4), "2020-02": (5, 5, 0), "2020-03": (8, 0, 1), "2020-04": (0, 8, 1)}
+
+
+def test_whole_records_are_sorted_only_within_their_share_of_the_keys(spark):
+    plan = restated_months(spark.createDataFrame([], feeds.RAW_SCHEMA).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    scanned = plan.split("Exchange hashpartitioning(invoice_line_no")[-1]
+    assert "Aggregate" in plan and "Aggregate" not in scanned and "Sort" not in scanned
